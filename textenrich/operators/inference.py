@@ -60,10 +60,10 @@ def model_labels(words: Column, load_model: Callable[[], Model]) -> Column:
     return run(words)
 
 
-def tag_sentences(sentence_rows: DataFrame, load_model: Callable[[], Model]) -> DataFrame:
+def tag_sentences(sents: DataFrame, load_model: Callable[[], Model]) -> DataFrame:
     """Add ``tokens``, an ``array<struct<pos, sent, text, label>>``, to rows of
     ``sent, start, words`` using the model's labels."""
-    labelled = sentence_rows.withColumn("_labels", model_labels(F.col("words"), load_model))
+    labelled = sents.withColumn("_labels", model_labels(F.col("words"), load_model))
     tokens = F.transform(
         "words",
         lambda w, j: F.struct(

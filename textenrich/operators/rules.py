@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textenrich.operators.tokens import sentence_arrays
+from textenrich.operators.tokens import sentence_rows
 from textenrich.schemas import OUTSIDE, TEXT_QUALIFIER
 
 # English number words that make up number runs.
@@ -175,14 +175,14 @@ def _token_label(words: Column, j: Column, run_label: Column) -> Column:
     return expr
 
 
-def sentence_rule_labels(sentence_rows: DataFrame) -> DataFrame:
+def sentence_rule_labels(sents: DataFrame) -> DataFrame:
     """Add ``labels``, one rule label per word, to rows of ``sent, start, words``."""
     words = F.col("words")
     changed = F.transform(
         words,
         lambda w, j: F.when((j == 0) | (is_number(w) != is_number(F.get(words, j - 1))), j).otherwise(-1),
     )
-    staged = sentence_rows.withColumn("_changes", F.filter(changed, lambda j: j >= 0))
+    staged = sents.withColumn("_changes", F.filter(changed, lambda j: j >= 0))
     staged = staged.withColumn("_runs", _run_labels(words, F.col("_changes")))
     zipped = F.arrays_zip(F.col("words").alias("w"), F.col("_runs").alias("r"))
     labels = F.transform(zipped, lambda z, j: _token_label(words, j, z["r"]))
@@ -191,7 +191,7 @@ def sentence_rule_labels(sentence_rows: DataFrame) -> DataFrame:
 
 def rule_labelled_tokens(docs: DataFrame, text_col: str = TEXT_QUALIFIER, key: str = "row_key") -> DataFrame:
     """Non-``O`` rule-labelled tokens: ``key, pos, sent, text, label``."""
-    sents = sentence_arrays(docs, text_col, key).select(key, F.inline("sentences"))
+    sents = sentence_rows(docs, text_col, key)
     labelled = sentence_rule_labels(sents)
     toks = F.transform(
         F.arrays_zip(F.col("words").alias("w"), F.col("labels").alias("l")),
@@ -207,7 +207,7 @@ def rule_labelled_tokens(docs: DataFrame, text_col: str = TEXT_QUALIFIER, key: s
 
 def rule_tagged_tokens(docs: DataFrame, text_col: str = TEXT_QUALIFIER, key: str = "row_key") -> DataFrame:
     """Every token with its rule label or ``O``: ``key, pos, sent, text, label``."""
-    sents = sentence_arrays(docs, text_col, key).select(key, F.inline("sentences"))
+    sents = sentence_rows(docs, text_col, key)
     labelled = sentence_rule_labels(sents)
     toks = F.transform(
         F.arrays_zip(F.col("words").alias("w"), F.col("labels").alias("l")),

@@ -23,6 +23,20 @@ def sentence_arrays(docs: DataFrame, text_col: str = TEXT_QUALIFIER, key: str =
     return starts.select(key, sentences(F.col("_toks"), F.col("_starts")).alias("sentences"))
 
 
+def sentence_rows(docs: DataFrame, text_col: str = TEXT_QUALIFIER, key: str = "row_key") -> DataFrame:
+    """One row per sentence: ``key, sent, start, words``.
+
+    ``inline_outer`` plus an explicit filter is used instead of ``inline``:
+    for a plain generator over a column, the optimizer infers a
+    ``size(sentences) > 0`` filter and pushes it below the projection that
+    builds the array, which substitutes the whole sentence expression (the
+    tokenizer included) into the filter and evaluates it once per sentence.
+    An outer generator infers nothing, so each text is tokenized once.
+    """
+    arrays = sentence_arrays(docs, text_col, key)
+    return arrays.select(key, F.inline_outer("sentences")).where(F.col("start").isNotNull())
+
+
 def token_rows(
     docs: DataFrame, text_col: str = TEXT_QUALIFIER, key: str = "row_key", lookahead: int = 0
 ) -> DataFrame:

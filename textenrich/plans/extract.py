@@ -20,7 +20,7 @@ from textenrich.operators.inference import Model, tag_sentences
 from textenrich.operators.rules import rule_labelled_tokens
 from textenrich.operators.spans import distinct_entities, drop_outside, merge_spans, render_mentions
 from textenrich.operators.tagging import longest_phrase, name_matches, phrase_table
-from textenrich.operators.tokens import sentence_arrays, token_rows
+from textenrich.operators.tokens import sentence_rows, token_rows
 from textenrich.schemas import TEXT_QUALIFIER
 
 # Precedence of labels when several taggers label one token: gazetteer names
@@ -103,7 +103,7 @@ def model_tagged_sentences(
     docs: DataFrame, load_model: Callable[[], Model], text_col: str = TEXT_QUALIFIER, key: str = "row_key"
 ) -> DataFrame:
     """One row per sentence with model-labelled ``tokens``."""
-    sents = sentence_arrays(docs, text_col, key).select(key, F.inline("sentences"))
+    sents = sentence_rows(docs, text_col, key)
     return tag_sentences(sents, load_model).select(key, "tokens")
 
 
