@@ -34,10 +34,26 @@ from textenrich.sources.tables import load_table
 WINDOW = "1 hour"
 
 
+def as_glob(path: str) -> str:
+    """``path`` as a glob pattern that matches only itself.
+
+    Spark's file stream source requires a folder unless its path is a glob,
+    so a table stored as a single file is passed as a pattern instead; a
+    folder of appended files is matched the same way.
+    """
+    head, last = path.rstrip("/")[:-1], path.rstrip("/")[-1]
+    return f"{head}[{last}]"
+
+
+def stream_table(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
+    """Read the Parquet files at ``path`` (one file or a folder that files are
+    appended to) as a stream, ``max_files`` files per micro-batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(as_glob(path))
+
+
 def _stream_of(spark: SparkSession, base: str, name: str, max_files: int = 1) -> DataFrame:
     schema = load_table(spark, base, name).schema
-    path = f"{base.rstrip('/')}/{name}.parquet"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+    return stream_table(spark, f"{base.rstrip('/')}/{name}.parquet", schema, max_files)
 
 
 # ---------------------------------------------------------------- feed volume
@@ -101,15 +117,28 @@ def stream_feed_volume(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _append_new(batch: DataFrame, sink: str, keys: list[str]) -> None:
-    """Append the rows of ``batch`` whose ``keys`` the Parquet sink lacks."""
+    """Append the rows of ``batch`` whose ``keys`` the Parquet sink lacks.
+
+    A replayed micro-batch finds its rows already written and adds nothing.
+    The sink is probed only for the batch's own keys: they are broadcast when
+    their count is proven small, so the sink is scanned without a shuffle.
+    """
     spark = batch.sparkSession
+    batch = batch.persist()
     try:
-        existing = spark.read.parquet(sink).select(*keys).distinct()
-        batch = batch.join(existing, keys, "left_anti")
-    except Exception as exc:  # the sink folder does not exist before the first write
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-    batch.write.mode("append").parquet(sink)
+        try:
+            stored = spark.read.parquet(sink)
+        except Exception as exc:  # the sink folder does not exist before the first write
+            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                raise
+            stored = None
+        if stored is not None:
+            wanted = batch.select(*keys).distinct()
+            existing = stored.select(*keys).join(small_side(wanted), keys, "left_semi").distinct()
+            batch = batch.join(existing, keys, "left_anti")
+        batch.write.mode("append").parquet(sink)
+    finally:
+        batch.unpersist()
 
 
 def _first_records(batch: DataFrame) -> DataFrame:
