@@ -171,3 +171,61 @@ def stored_entity_maps(spark: SparkSession, base: str, store: str = ARTICLES) ->
     return per_family.groupBy("row_key").agg(
         F.map_from_entries(F.collect_list(F.struct("family", "mentions"))).alias("entities")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their own names) for the
+# default store 'articles'.  Tests compare the reports above with these.
+_STORED_ENTITIES_SQL = """
+WITH ents AS (
+    SELECT DISTINCT row_key, family, qualifier
+    FROM cells
+    WHERE store = 'articles' AND family <> 'orig'
+      AND family IN (SELECT family FROM column_families WHERE store = 'articles')
+)
+"""
+
+ENTITY_COUNTS_BY_LABEL_SQL = _STORED_ENTITIES_SQL + """
+SELECT family, count(*) AS cells, count(DISTINCT row_key) AS documents,
+       count(DISTINCT qualifier) AS mentions
+FROM ents GROUP BY family
+"""
+
+ENTITY_DOCUMENT_FREQUENCY_SQL = _STORED_ENTITIES_SQL + """
+SELECT family, qualifier, count(*) AS documents FROM ents GROUP BY family, qualifier
+"""
+
+TOP_MENTIONS_PER_LABEL_SQL = _STORED_ENTITIES_SQL + """
+, freq AS (SELECT family, qualifier, count(*) AS documents FROM ents GROUP BY family, qualifier)
+SELECT family, rank, qualifier, documents FROM (
+    SELECT family, qualifier, documents,
+           CAST(row_number() OVER (PARTITION BY family ORDER BY documents DESC, qualifier ASC) AS INTEGER) AS rank
+    FROM freq
+) WHERE rank <= 10
+"""
+
+ENTITIES_BY_SITE_SQL = _STORED_ENTITIES_SQL + """
+, urls AS (
+    SELECT row_key, value AS url FROM (
+        SELECT row_key, value, row_number() OVER (
+            PARTITION BY row_key ORDER BY version DESC, (value IS NOT NULL) DESC, value DESC) AS r
+        FROM cells WHERE store = 'articles' AND family = 'orig' AND qualifier = 'url'
+    ) WHERE r = 1
+), sites AS (
+    SELECT row_key,
+           CASE WHEN strpos(url, '://') > 0 THEN lower(regexp_extract(url, '^.*?://([^/?#:]*)', 1)) END AS site
+    FROM urls
+)
+SELECT s.site, e.family, count(DISTINCT e.row_key) AS documents, count(DISTINCT e.qualifier) AS mentions
+FROM ents e LEFT JOIN sites s ON s.row_key = e.row_key
+GROUP BY s.site, e.family
+"""
+
+ENTITY_COOCCURRENCE_SQL = _STORED_ENTITIES_SQL + """
+SELECT a.family AS family_a, a.qualifier AS mention_a, b.family AS family_b, b.qualifier AS mention_b,
+       count(*) AS documents
+FROM ents a JOIN ents b
+  ON a.row_key = b.row_key
+ AND (a.family < b.family OR (a.family = b.family AND a.qualifier < b.qualifier))
+GROUP BY a.family, a.qualifier, b.family, b.qualifier
+HAVING count(*) >= 2
+"""

@@ -114,3 +114,59 @@ def store_documents(
     if target is not None:
         ops.append_cells(out, target)
     return out
+
+
+# Reference SQL (DuckDB, tables as views under their own names) for the
+# default store 'articles' and family 'orig'.  The newest cell is the highest
+# version, then a non-null value, then the larger value.
+_NEWEST_ORIG_SQL = """
+WITH newest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY row_key, qualifier ORDER BY version DESC, (value IS NOT NULL) DESC, value DESC) AS r
+        FROM cells WHERE store = 'articles' AND family = 'orig'
+    ) WHERE r = 1
+)
+"""
+
+SCAN_FAMILY_SQL = _NEWEST_ORIG_SQL + """
+SELECT store, row_key, family, qualifier, value, version FROM newest
+"""
+
+DOCUMENTS_FROM_CELLS_SQL = _NEWEST_ORIG_SQL + """
+SELECT k.row_key, t.value AS title, u.value AS url, x.value AS cleaned_text
+FROM (SELECT DISTINCT row_key FROM newest) k
+LEFT JOIN newest t ON t.row_key = k.row_key AND t.qualifier = 'title'
+LEFT JOIN newest u ON u.row_key = k.row_key AND u.qualifier = 'url'
+LEFT JOIN newest x ON x.row_key = k.row_key AND x.qualifier = 'cleaned_text'
+"""
+
+REQUIRE_TEXT_SQL = "SELECT * FROM (" + DOCUMENTS_FROM_CELLS_SQL + ") WHERE cleaned_text IS NOT NULL"
+
+ROWS_WITHOUT_TEXT_SQL = _NEWEST_ORIG_SQL + """
+SELECT 'articles' AS store, k.row_key, bool_or(k.family = 'orig') AS has_orig
+FROM cells k
+WHERE k.store = 'articles'
+  AND NOT EXISTS (SELECT 1 FROM newest n
+                  WHERE n.row_key = k.row_key AND n.qualifier = 'cleaned_text' AND n.value IS NOT NULL)
+GROUP BY k.row_key
+"""
+
+COMPACT_CELLS_SQL = """
+WITH declared AS (
+    SELECT c.*, f.max_versions
+    FROM cells c JOIN (SELECT DISTINCT store, family, max_versions FROM column_families) f
+      ON c.store = f.store AND c.family = f.family
+), one_per_version AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY store, row_key, family, qualifier, version
+            ORDER BY (value IS NOT NULL) DESC, value DESC) AS r
+        FROM declared
+    ) WHERE r = 1
+), ranked AS (
+    SELECT *, dense_rank() OVER (PARTITION BY store, row_key, family, qualifier ORDER BY version DESC) AS vr
+    FROM one_per_version
+)
+SELECT store, row_key, family, qualifier, value, version FROM ranked WHERE vr <= max_versions
+"""

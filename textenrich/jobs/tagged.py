@@ -150,3 +150,59 @@ def tagger_agreement(spark: SparkSession, base: str, tagger_a: str = "ner-std-3"
     return both_tagged.join(counts, "row_key", "left").select(
         "row_key", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("both", "only_a", "only_b")]
     )
+
+
+# Reference SQL (DuckDB, tables as views under their own names).  Spans are
+# gaps and islands over each sentence's tokens in pos order: a token starts a
+# span when it is first in its sentence or its label differs from the
+# previous token's.
+_TAGGING_TOKENS_SQL = """
+WITH latest AS (
+    SELECT * FROM (
+        SELECT row_key, tagger, tagged_at, tokens, row_number() OVER (
+            PARTITION BY row_key, tagger ORDER BY tagged_at DESC, len(tokens) DESC) AS r
+        FROM tagged_tokens
+    ) WHERE r = 1
+), toks AS (
+    SELECT row_key, tagger, t.pos AS pos, t.sent AS sent, t.text AS text, coalesce(t.label, 'O') AS label
+    FROM (SELECT row_key, tagger, unnest(tokens) AS t FROM latest)
+), marked AS (
+    SELECT *, CASE WHEN lag(label) OVER w IS NULL OR lag(label) OVER w <> label THEN 1 ELSE 0 END AS starts
+    FROM toks WINDOW w AS (PARTITION BY row_key, tagger, sent ORDER BY pos)
+), numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY row_key, tagger, sent ORDER BY pos) AS span
+    FROM marked
+), spans AS (
+    SELECT row_key, tagger, sent, min(pos) AS pos, min(label) AS label,
+           list(text ORDER BY pos) AS parts,
+           string_agg(CASE WHEN pos = first_pos OR text = ',' THEN text ELSE ' ' || text END, '' ORDER BY pos)
+               AS mention
+    FROM (SELECT *, min(pos) OVER (PARTITION BY row_key, tagger, sent, span) AS first_pos FROM numbered)
+    GROUP BY row_key, tagger, sent, span
+)
+"""
+
+LATEST_TAGGING_SQL = """
+SELECT row_key, tagger, tagged_at, n_tokens FROM (
+    SELECT row_key, tagger, tagged_at, CAST(len(tokens) AS INTEGER) AS n_tokens, row_number() OVER (
+        PARTITION BY row_key, tagger ORDER BY tagged_at DESC, len(tokens) DESC) AS r
+    FROM tagged_tokens
+) WHERE r = 1
+"""
+
+MERGE_SPANS_SQL = _TAGGING_TOKENS_SQL + """
+SELECT row_key, tagger, sent, pos, label, parts FROM spans
+"""
+
+RENDER_MENTIONS_SQL = _TAGGING_TOKENS_SQL + """
+SELECT row_key, tagger, sent, pos, label, mention FROM spans
+"""
+
+DROP_OUTSIDE_SQL = _TAGGING_TOKENS_SQL + """
+SELECT row_key, tagger, sent, pos, label, mention FROM spans WHERE label <> 'O'
+"""
+
+DISTINCT_ENTITIES_SQL = _TAGGING_TOKENS_SQL + """
+SELECT row_key, tagger, label, mention, min(pos) AS first_pos
+FROM spans WHERE label <> 'O' GROUP BY row_key, tagger, label, mention
+"""
