@@ -166,15 +166,19 @@ def load_batch(batch: DataFrame, sink: str, store: str) -> None:
     _append_new(cells, sink, ["row_key"])
 
 
+def start_load_scrapes(feed: DataFrame, sink: str, checkpoint: str, store: str = ARTICLES) -> StreamingQuery:
+    """Start the streaming load of a feed stream into orig cells at ``sink``."""
+    return (
+        feed.writeStream.foreachBatch(lambda df, _id: load_batch(df, sink, store))
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
+
+
 def stream_load_scrapes(spark: SparkSession, base: str, store: str = ARTICLES) -> DataFrame:
     """Streaming load of the feed into orig cells with content keys."""
     sink, ckpt = scratch_path(spark, "stream-load"), scratch_path(spark, "stream-load-ckpt")
-    query = (
-        _stream_of(spark, base, "scrape_feed")
-        .writeStream.foreachBatch(lambda df, _id: load_batch(df, sink, store))
-        .option("checkpointLocation", ckpt)
-        .start()
-    )
+    query = start_load_scrapes(_stream_of(spark, base, "scrape_feed"), sink, ckpt, store)
     query.processAllAvailable()
     query.stop()
     return spark.read.parquet(sink).select(*CELL_COLUMNS)
@@ -186,16 +190,19 @@ def feed_entities_batch(batch: DataFrame, gazetteer: DataFrame, sink: str) -> No
     _append_new(extract_entities(records, gazetteer), sink, ["row_key"])
 
 
+def start_extract_feed_entities(feed: DataFrame, gazetteer: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Start streaming entity extraction from a feed stream into ``sink``."""
+    return (
+        feed.writeStream.foreachBatch(lambda df, _id: feed_entities_batch(df, gazetteer, sink))
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
+
+
 def stream_extract_feed_entities(spark: SparkSession, base: str) -> DataFrame:
     """Streaming entity extraction from the raw feed, keyed by content key."""
     sink, ckpt = scratch_path(spark, "stream-feed-entities"), scratch_path(spark, "stream-feed-entities-ckpt")
-    gaz = common.gazetteer(spark, base)
-    query = (
-        _stream_of(spark, base, "scrape_feed")
-        .writeStream.foreachBatch(lambda df, _id: feed_entities_batch(df, gaz, sink))
-        .option("checkpointLocation", ckpt)
-        .start()
-    )
+    query = start_extract_feed_entities(_stream_of(spark, base, "scrape_feed"), common.gazetteer(spark, base), sink, ckpt)
     query.processAllAvailable()
     query.stop()
     schema = "row_key string, label string, mention string, first_pos int"
@@ -233,16 +240,23 @@ def enrich_batch(batch: DataFrame, gazetteer: DataFrame, column_families: DataFr
     _append_new(cells, sink, ["row_key", "family", "qualifier", "version"])
 
 
+def start_enrich_table(
+    cells: DataFrame, gazetteer: DataFrame, column_families: DataFrame, sink: str, checkpoint: str, store: str = ARTICLES
+) -> StreamingQuery:
+    """Start streaming enrichment of a stream of appended cells."""
+    return (
+        cells.writeStream.foreachBatch(lambda df, _id: enrich_batch(df, gazetteer, column_families, sink, store))
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
+
+
 def stream_enrich_table(spark: SparkSession, base: str, store: str = ARTICLES) -> DataFrame:
     """Streaming enrichment of appended text cells."""
     sink, ckpt = scratch_path(spark, "stream-enrich"), scratch_path(spark, "stream-enrich-ckpt")
-    gaz = common.gazetteer(spark, base)
-    families = common.column_families(spark, base)
-    query = (
-        _stream_of(spark, base, "cells")
-        .writeStream.foreachBatch(lambda df, _id: enrich_batch(df, gaz, families, sink, store))
-        .option("checkpointLocation", ckpt)
-        .start()
+    query = start_enrich_table(
+        _stream_of(spark, base, "cells"), common.gazetteer(spark, base), common.column_families(spark, base),
+        sink, ckpt, store,
     )
     query.processAllAvailable()
     query.stop()
@@ -250,4 +264,3 @@ def stream_enrich_table(spark: SparkSession, base: str, store: str = ARTICLES) -
         return spark.read.parquet(sink).select(*CELL_COLUMNS)
     except Exception:
         return spark.createDataFrame([], "store string, row_key string, family string, qualifier string, value string, version bigint")
-
