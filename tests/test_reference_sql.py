@@ -3,7 +3,7 @@
 import pytest
 
 from comparison import data_dir, diff, duck, rows_of_spark, rows_of_sql
-from textenrich.jobs import reports, store, tagged
+from textenrich.jobs import feed, reports, store, tagged
 
 CASES = [
     (reports.entity_counts_by_label, reports.ENTITY_COUNTS_BY_LABEL_SQL),
@@ -21,6 +21,13 @@ CASES = [
     (tagged.render_mentions, tagged.RENDER_MENTIONS_SQL),
     (tagged.drop_outside, tagged.DROP_OUTSIDE_SQL),
     (tagged.distinct_entities, tagged.DISTINCT_ENTITIES_SQL),
+    (feed.read_scrapes, feed.READ_SCRAPES_SQL),
+    (feed.quarantine_scrape_lines, feed.QUARANTINE_SCRAPE_LINES_SQL),
+    (feed.feed_volume_by_crawl, feed.FEED_VOLUME_BY_CRAWL_SQL),
+    (feed.assign_content_keys, feed.ASSIGN_CONTENT_KEYS_SQL),
+    (feed.duplicate_scrapes, feed.DUPLICATE_SCRAPES_SQL),
+    (feed.latest_scrape_per_url, feed.LATEST_SCRAPE_PER_URL_SQL),
+    (feed.html_records_in_feed, feed.HTML_RECORDS_IN_FEED_SQL),
 ]
 
 

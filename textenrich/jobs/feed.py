@@ -151,3 +151,71 @@ def html_records_in_feed(spark: SparkSession, base: str) -> DataFrame:
     return records.where(looks_like_html(F.col("cleaned_text"))).select(
         "line_id", "url", F.length("cleaned_text").cast("int").alias("html_chars")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their own names).  A record is
+# a line that is valid JSON whose value is an object; fields are read by name
+# as strings, non-string values as their JSON text.
+_FEED_RECORDS_SQL = """
+WITH parsed AS (
+    SELECT *,
+           CASE WHEN trim(line, ' \t\n\r') = '' THEN 'blank'
+                WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN 'record'
+                ELSE 'malformed' END AS status
+    FROM scrape_feed
+), records AS (
+    SELECT line_id, received_at,
+           json_extract_string(line, '$.title') AS title,
+           json_extract_string(line, '$.url') AS url,
+           json_extract_string(line, '$.cleaned_text') AS cleaned_text
+    FROM parsed WHERE status = 'record'
+), keyed AS (
+    SELECT *, sha256(
+        CASE WHEN title IS NULL THEN 'N' ELSE 'S' || octet_length(encode(title)) || ':' || title END ||
+        CASE WHEN url IS NULL THEN 'N' ELSE 'S' || octet_length(encode(url)) || ':' || url END ||
+        CASE WHEN cleaned_text IS NULL THEN 'N'
+             ELSE 'S' || octet_length(encode(cleaned_text)) || ':' || cleaned_text END) AS row_key
+    FROM records
+)
+"""
+
+READ_SCRAPES_SQL = _FEED_RECORDS_SQL + """
+SELECT line_id, title, url, cleaned_text FROM records
+"""
+
+QUARANTINE_SCRAPE_LINES_SQL = _FEED_RECORDS_SQL + """
+SELECT line_id, crawl_id, site, received_at, line, status AS reason FROM parsed WHERE status <> 'record'
+"""
+
+FEED_VOLUME_BY_CRAWL_SQL = _FEED_RECORDS_SQL + """
+SELECT p.crawl_id, p.site, count(*) AS lines,
+       count(*) FILTER (WHERE p.status = 'record') AS records,
+       count(*) FILTER (WHERE p.status = 'blank') AS blank,
+       count(*) FILTER (WHERE p.status = 'malformed') AS malformed,
+       count(*) FILTER (WHERE r.cleaned_text IS NOT NULL AND r.cleaned_text <> '') AS with_text
+FROM parsed p LEFT JOIN records r ON r.line_id = p.line_id
+GROUP BY p.crawl_id, p.site
+"""
+
+ASSIGN_CONTENT_KEYS_SQL = _FEED_RECORDS_SQL + """
+SELECT line_id, row_key, title, url, cleaned_text FROM keyed
+"""
+
+DUPLICATE_SCRAPES_SQL = _FEED_RECORDS_SQL + """
+SELECT row_key, count(*) AS copies, min(line_id) AS first_line_id, min(received_at) AS first_received_at
+FROM keyed GROUP BY row_key HAVING count(*) >= 2
+"""
+
+LATEST_SCRAPE_PER_URL_SQL = _FEED_RECORDS_SQL + """
+SELECT url, line_id, received_at, title, cleaned_text, copies FROM (
+    SELECT *, count(*) OVER (PARTITION BY url) AS copies,
+           row_number() OVER (PARTITION BY url ORDER BY received_at DESC, line_id DESC) AS r
+    FROM records WHERE url IS NOT NULL
+) WHERE r = 1
+"""
+
+HTML_RECORDS_IN_FEED_SQL = _FEED_RECORDS_SQL + """
+SELECT line_id, url, CAST(length(cleaned_text) AS INTEGER) AS html_chars
+FROM records
+WHERE regexp_matches(cleaned_text, '(?i)<(html|head|body|article|div|p)[>\\s]')
+"""
