@@ -3,7 +3,7 @@
 import pytest
 
 from comparison import data_dir, diff, duck, rows_of_spark, rows_of_sql
-from textenrich.jobs import feed, reports, store, tagged
+from textenrich.jobs import extraction, feed, reports, store, tagged
 
 CASES = [
     (reports.entity_counts_by_label, reports.ENTITY_COUNTS_BY_LABEL_SQL),
@@ -28,6 +28,10 @@ CASES = [
     (feed.duplicate_scrapes, feed.DUPLICATE_SCRAPES_SQL),
     (feed.latest_scrape_per_url, feed.LATEST_SCRAPE_PER_URL_SQL),
     (feed.html_records_in_feed, feed.HTML_RECORDS_IN_FEED_SQL),
+    (extraction.tokenize, extraction.TOKENIZE_SQL),
+    (extraction.split_sentences, extraction.SPLIT_SENTENCES_SQL),
+    (extraction.tag_names, extraction.TAG_NAMES_SQL),
+    (extraction.extract_entities, extraction.EXTRACT_ENTITIES_SQL),
 ]
 
 

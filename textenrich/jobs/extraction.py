@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textenrich.functions.html import article_text
+from textenrich.functions.text import TOKEN_PATTERN
 from textenrich.jobs import common
+from textenrich.jobs import store as store_sql
 from textenrich.operators import rules
 from textenrich.operators.inference import Model, shape_labeller
 from textenrich.operators.tagging import tag_names as label_names
@@ -109,3 +111,88 @@ def extract_entities_with_model(
 def extract_article(spark: SparkSession, base: str, store: str = PAGES_RAW) -> DataFrame:
     """Article text of each stored HTML page."""
     return _docs(spark, base, store).select("row_key", article_text(F.col(TEXT_QUALIFIER)).alias("article"))
+
+
+# Reference SQL (DuckDB, tables as views under their own names) for the
+# default store 'articles'.  Tokens come from the same pattern (valid in RE2);
+# sentences are a running sum of sentence starts; a phrase matches where the
+# document's token list sliced at a token equals the phrase's tokens and the
+# last token lies in the same sentence.
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+_TOKENS_SQL = (
+    "WITH docs AS (" + store_sql.REQUIRE_TEXT_SQL + "), "
+    "tok AS (SELECT row_key, regexp_extract_all(cleaned_text, " + _sql_literal(TOKEN_PATTERN) + ") AS tokens "
+    "FROM docs)"
+)
+
+_SENTENCES_SQL = _TOKENS_SQL + """
+, idx AS (SELECT row_key, tokens, unnest(generate_series(1, len(tokens))) AS i FROM tok)
+, marked AS (
+    SELECT row_key, CAST(i - 1 AS INTEGER) AS pos, tokens[i] AS text,
+           CASE WHEN i > 1 AND tokens[i - 1] IN ('.', '!', '?') AND tokens[i] NOT IN ('.', '!', '?')
+                THEN 1 ELSE 0 END AS starts
+    FROM idx
+)
+, toks AS (
+    SELECT row_key, pos, CAST(sum(starts) OVER (PARTITION BY row_key ORDER BY pos) AS INTEGER) AS sent, text
+    FROM marked
+)
+"""
+
+_NAMES_SQL = _SENTENCES_SQL + """
+, doc_lists AS (SELECT row_key, list(text ORDER BY pos) AS words, list(sent ORDER BY pos) AS sents
+                FROM toks GROUP BY row_key)
+, phrases AS (
+    SELECT DISTINCT regexp_extract_all(phrase, """ + _sql_literal(TOKEN_PATTERN) + """) AS ptoks, label
+    FROM gazetteer WHERE label IS NOT NULL
+)
+, hits AS (
+    SELECT t.row_key, t.pos AS start, len(p.ptoks) AS n, p.label
+    FROM toks t
+    JOIN phrases p ON len(p.ptoks) > 0 AND p.ptoks[1] = t.text
+    JOIN doc_lists d ON d.row_key = t.row_key
+    WHERE list_slice(d.words, t.pos + 1, t.pos + len(p.ptoks)) = p.ptoks
+      AND d.sents[t.pos + len(p.ptoks)] = t.sent
+)
+, covered AS (SELECT row_key, start + unnest(generate_series(0, n - 1)) AS pos, start, n, label FROM hits)
+, winners AS (
+    SELECT row_key, pos, label FROM (
+        SELECT *, row_number() OVER (PARTITION BY row_key, pos ORDER BY n DESC, start ASC, label ASC) AS r
+        FROM covered
+    ) WHERE r = 1
+)
+, named AS (
+    SELECT t.row_key, t.pos, t.sent, t.text, coalesce(w.label, 'O') AS label
+    FROM toks t LEFT JOIN winners w ON w.row_key = t.row_key AND w.pos = t.pos
+)
+"""
+
+TOKENIZE_SQL = _TOKENS_SQL + " SELECT row_key, tokens FROM tok"
+
+SPLIT_SENTENCES_SQL = _SENTENCES_SQL + """
+SELECT row_key, pos, sent, text, 'O' AS label FROM toks
+"""
+
+TAG_NAMES_SQL = _NAMES_SQL + """
+SELECT row_key, pos, sent, text, label FROM named
+"""
+
+EXTRACT_ENTITIES_SQL = _NAMES_SQL + """
+, starts AS (
+    SELECT *, CASE WHEN lag(label) OVER w IS NULL OR lag(label) OVER w <> label THEN 1 ELSE 0 END AS s
+    FROM named WINDOW w AS (PARTITION BY row_key, sent ORDER BY pos)
+)
+, numbered AS (SELECT *, sum(s) OVER (PARTITION BY row_key, sent ORDER BY pos) AS span FROM starts)
+, spans AS (
+    SELECT row_key, min(label) AS label, min(pos) AS pos,
+           string_agg(CASE WHEN pos = first_pos OR text = ',' THEN text ELSE ' ' || text END, '' ORDER BY pos)
+               AS mention
+    FROM (SELECT *, min(pos) OVER (PARTITION BY row_key, sent, span) AS first_pos FROM numbered)
+    GROUP BY row_key, sent, span
+)
+SELECT row_key, label, mention, CAST(min(pos) AS INTEGER) AS first_pos
+FROM spans WHERE label <> 'O' GROUP BY row_key, label, mention
+"""
