@@ -3,7 +3,7 @@
 import pytest
 
 from comparison import data_dir, diff, duck, rows_of_spark, rows_of_sql
-from textenrich.jobs import extraction, feed, reports, store, tagged
+from textenrich.jobs import enrichment, extraction, feed, reports, store, tagged
 
 CASES = [
     (reports.entity_counts_by_label, reports.ENTITY_COUNTS_BY_LABEL_SQL),
@@ -32,6 +32,10 @@ CASES = [
     (extraction.split_sentences, extraction.SPLIT_SENTENCES_SQL),
     (extraction.tag_names, extraction.TAG_NAMES_SQL),
     (extraction.extract_entities, extraction.EXTRACT_ENTITIES_SQL),
+    (enrichment.enrich_table, enrichment.ENRICH_TABLE_SQL),
+    (enrichment.enrich_to_sink, enrichment.ENRICH_TO_SINK_SQL),
+    (enrichment.stale_entity_cells, enrichment.STALE_ENTITY_CELLS_SQL),
+    (enrichment.documents_to_enrich, enrichment.DOCUMENTS_TO_ENRICH_SQL),
 ]
 
 

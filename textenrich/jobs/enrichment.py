@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from textenrich.functions.html import article_text
 from textenrich.jobs import common
+from textenrich.jobs import extraction as extraction_sql
 from textenrich.operators.cells import (
     append_cells,
     cells_of,
@@ -249,3 +250,64 @@ def clean_html_store(
         F.lit(version).cast("long").alias("version"),
     ).select(*CELL_COLUMNS)
     return _finish(out, target)
+
+
+# Reference SQL (DuckDB, tables as views under their own names) for the
+# default stores and a version one above every stored cell.
+def _enrich_sql(target: str) -> str:
+    return (
+        "WITH ents AS (" + extraction_sql.EXTRACT_ENTITIES_SQL + "), "
+        + f"""
+newest AS (
+    SELECT row_key, family, qualifier, value FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY row_key, family, qualifier ORDER BY version DESC, (value IS NOT NULL) DESC, value DESC) AS r
+        FROM cells WHERE store = '{target}' AND family <> 'orig'
+    ) WHERE r = 1
+)
+SELECT DISTINCT '{target}' AS store, e.row_key, e.label AS family, e.mention AS qualifier, '' AS value,
+       (SELECT max(version) + 1 FROM cells) AS version
+FROM ents e
+WHERE e.label IN (SELECT family FROM column_families WHERE store = '{target}')
+  AND NOT EXISTS (SELECT 1 FROM newest n
+                  WHERE n.row_key = e.row_key AND n.family = e.label AND n.qualifier = e.mention AND n.value = '')
+"""
+    )
+
+
+ENRICH_TABLE_SQL = _enrich_sql(ARTICLES)
+
+ENRICH_TO_SINK_SQL = _enrich_sql(ENTITIES_OUT)
+
+STALE_ENTITY_CELLS_SQL = (
+    "WITH ents AS (" + extraction_sql.EXTRACT_ENTITIES_SQL + "), "
+    + """
+stored AS (
+    SELECT row_key, family, qualifier, max(version) AS version
+    FROM cells
+    WHERE store = 'articles' AND family <> 'orig'
+      AND family IN (SELECT family FROM column_families WHERE store = 'articles')
+    GROUP BY row_key, family, qualifier
+)
+SELECT 'articles' AS store, s.row_key, s.family, s.qualifier, s.version
+FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM ents e
+                  WHERE e.row_key = s.row_key AND e.label = s.family AND e.mention = s.qualifier)
+"""
+)
+
+DOCUMENTS_TO_ENRICH_SQL = """
+WITH texts AS (
+    SELECT row_key, version, value FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY row_key ORDER BY version DESC, (value IS NOT NULL) DESC, value DESC) AS r
+        FROM cells WHERE store = 'articles' AND family = 'orig' AND qualifier = 'cleaned_text'
+    ) WHERE r = 1 AND value IS NOT NULL
+), enriched AS (
+    SELECT row_key, max(version) AS last_enriched FROM cells
+    WHERE store = 'articles' AND family <> 'orig' GROUP BY row_key
+)
+SELECT t.row_key, t.version AS text_version, e.last_enriched
+FROM texts t LEFT JOIN enriched e ON e.row_key = t.row_key
+WHERE e.last_enriched IS NULL OR t.version > e.last_enriched
+"""
