@@ -36,6 +36,7 @@ CASES = [
     (enrichment.enrich_to_sink, enrichment.ENRICH_TO_SINK_SQL),
     (enrichment.stale_entity_cells, enrichment.STALE_ENTITY_CELLS_SQL),
     (enrichment.documents_to_enrich, enrichment.DOCUMENTS_TO_ENRICH_SQL),
+    (extraction.validate_gazetteer, extraction.VALIDATE_GAZETTEER_SQL),
 ]
 
 

@@ -14,7 +14,9 @@ from textenrich.jobs import store as store_sql
 from textenrich.operators import rules
 from textenrich.operators.inference import Model, shape_labeller
 from textenrich.operators.tagging import tag_names as label_names
-from textenrich.operators.tagging import longest_phrase, phrase_table
+from textenrich.operators.tagging import gazetteer_rejects, longest_phrase, phrase_table
+from textenrich.operators.tagging import validate_gazetteer as usable_gazetteer
+from textenrich.sources.tables import TableSpec, write_table
 from textenrich.operators.tokens import split_sentences as number_sentences
 from textenrich.operators.tokens import token_rows, tokenize as token_arrays
 from textenrich.plans import extract as plan
@@ -113,6 +115,16 @@ def extract_article(spark: SparkSession, base: str, store: str = PAGES_RAW) -> D
     return _docs(spark, base, store).select("row_key", article_text(F.col(TEXT_QUALIFIER)).alias("article"))
 
 
+def validate_gazetteer(spark: SparkSession, base: str, rejects: TableSpec | None = None) -> DataFrame:
+    """Usable gazetteer entries ``(phrase, label, conflict)`` with phrases
+    normalised to their tokens joined by one space.  With ``rejects`` the
+    dropped rows are appended there with their reason."""
+    gaz = common.gazetteer(spark, base)
+    if rejects is not None:
+        write_table(gazetteer_rejects(gaz), rejects, mode="append")
+    return usable_gazetteer(gaz)
+
+
 # Reference SQL (DuckDB, tables as views under their own names) for the
 # default store 'articles'.  Tokens come from the same pattern (valid in RE2);
 # sentences are a running sum of sentence starts; a phrase matches where the
@@ -196,3 +208,13 @@ EXTRACT_ENTITIES_SQL = _NAMES_SQL + """
 SELECT row_key, label, mention, CAST(min(pos) AS INTEGER) AS first_pos
 FROM spans WHERE label <> 'O' GROUP BY row_key, label, mention
 """
+
+VALIDATE_GAZETTEER_SQL = """
+WITH g AS (
+    SELECT regexp_extract_all(phrase, """ + _sql_literal(TOKEN_PATTERN) + """) AS toks, label
+    FROM gazetteer WHERE label IS NOT NULL
+), entries AS (
+    SELECT DISTINCT array_to_string(toks, ' ') AS phrase, label FROM g WHERE len(toks) > 0
+)
+SELECT phrase, label, count(*) OVER (PARTITION BY phrase) > 1 AS conflict FROM entries
+"""
