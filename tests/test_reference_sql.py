@@ -37,6 +37,14 @@ CASES = [
     (enrichment.stale_entity_cells, enrichment.STALE_ENTITY_CELLS_SQL),
     (enrichment.documents_to_enrich, enrichment.DOCUMENTS_TO_ENRICH_SQL),
     (extraction.validate_gazetteer, extraction.VALIDATE_GAZETTEER_SQL),
+    (tagged.merge_entity_maps, tagged.MERGE_ENTITY_MAPS_SQL),
+    (tagged.entity_cells, tagged.ENTITY_CELLS_SQL),
+    (tagged.keep_declared_families, tagged.KEEP_DECLARED_FAMILIES_SQL),
+    (tagged.dropped_entity_labels, tagged.DROPPED_ENTITY_LABELS_SQL),
+    (tagged.upsert_cells, tagged.UPSERT_CELLS_SQL),
+    (tagged.entity_cells_from_tagged_tokens, tagged.UPSERT_CELLS_SQL),
+    (tagged.tagger_agreement, tagged.TAGGER_AGREEMENT_SQL),
+    (tagged.validate_tagged_tokens, tagged.VALIDATE_TAGGED_TOKENS_SQL),
 ]
 
 

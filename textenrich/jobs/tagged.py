@@ -206,3 +206,99 @@ DISTINCT_ENTITIES_SQL = _TAGGING_TOKENS_SQL + """
 SELECT row_key, tagger, label, mention, min(pos) AS first_pos
 FROM spans WHERE label <> 'O' GROUP BY row_key, tagger, label, mention
 """
+
+# Distinct entities of every tagging, then the cells of the merged maps at a
+# version one above every stored cell, for store 'articles'.
+_ENTITY_CELLS_SQL = _TAGGING_TOKENS_SQL + """
+, ents AS (SELECT DISTINCT row_key, label, mention FROM spans WHERE label <> 'O')
+, ecells AS (
+    SELECT 'articles' AS store, row_key, label AS family, mention AS qualifier, '' AS value,
+           (SELECT max(version) + 1 FROM cells) AS version
+    FROM ents
+)
+, declared AS (
+    SELECT * FROM ecells e
+    WHERE EXISTS (SELECT 1 FROM column_families f WHERE f.store = e.store AND f.family = e.family)
+)
+"""
+
+MERGE_ENTITY_MAPS_SQL = _TAGGING_TOKENS_SQL + """
+, ents AS (SELECT DISTINCT row_key, label, mention FROM spans WHERE label <> 'O')
+, per_label AS (SELECT row_key, label, list_sort(list(mention)) AS mentions FROM ents GROUP BY row_key, label)
+SELECT k.row_key, coalesce(m.entities, MAP()) AS entities
+FROM (SELECT DISTINCT row_key FROM latest) k
+LEFT JOIN (SELECT row_key, map_from_entries(list(struct_pack(k := label, v := mentions))) AS entities
+           FROM per_label GROUP BY row_key) m ON m.row_key = k.row_key
+"""
+
+ENTITY_CELLS_SQL = _ENTITY_CELLS_SQL + """
+SELECT store, row_key, family, qualifier, value, version FROM ecells
+"""
+
+KEEP_DECLARED_FAMILIES_SQL = _ENTITY_CELLS_SQL + """
+SELECT store, row_key, family, qualifier, value, version FROM declared
+"""
+
+DROPPED_ENTITY_LABELS_SQL = _ENTITY_CELLS_SQL + """
+SELECT family, count(*) AS cells, count(DISTINCT row_key) AS documents
+FROM ecells e
+WHERE NOT EXISTS (SELECT 1 FROM column_families f WHERE f.store = 'articles' AND f.family = e.family)
+GROUP BY family
+"""
+
+UPSERT_CELLS_SQL = _ENTITY_CELLS_SQL + """
+, newest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY store, row_key, family, qualifier
+            ORDER BY version DESC, (value IS NOT NULL) DESC, value DESC) AS r
+        FROM cells WHERE store = 'articles'
+    ) WHERE r = 1
+)
+SELECT d.store, d.row_key, d.family, d.qualifier, d.value, d.version
+FROM declared d
+WHERE NOT EXISTS (SELECT 1 FROM newest n
+                  WHERE n.store = d.store AND n.row_key = d.row_key AND n.family = d.family
+                    AND n.qualifier = d.qualifier AND n.value IS NOT DISTINCT FROM d.value)
+"""
+
+TAGGER_AGREEMENT_SQL = _TAGGING_TOKENS_SQL + """
+, pair AS (
+    SELECT row_key FROM latest WHERE tagger IN ('ner-std-3', 'ner-geo-1')
+    GROUP BY row_key HAVING count(DISTINCT tagger) = 2
+)
+, found AS (
+    SELECT row_key, mention, bool_or(tagger = 'ner-std-3') AS in_a, bool_or(tagger = 'ner-geo-1') AS in_b
+    FROM spans WHERE label <> 'O' AND tagger IN ('ner-std-3', 'ner-geo-1')
+    GROUP BY row_key, mention
+)
+SELECT p.row_key,
+       count(*) FILTER (WHERE f.in_a AND f.in_b) AS both,
+       count(*) FILTER (WHERE f.in_a AND NOT f.in_b) AS only_a,
+       count(*) FILTER (WHERE f.in_b AND NOT f.in_a) AS only_b
+FROM pair p LEFT JOIN found f ON f.row_key = p.row_key
+GROUP BY p.row_key
+"""
+
+VALIDATE_TAGGED_TOKENS_SQL = """
+WITH rows AS (SELECT row_number() OVER () AS id, * FROM tagged_tokens)
+, toks AS (
+    SELECT id, i, tokens[i] AS t, CASE WHEN i > 1 THEN tokens[i - 1] END AS p
+    FROM (SELECT id, tokens, unnest(generate_series(1, len(tokens))) AS i FROM rows)
+)
+, checks AS (
+    SELECT id,
+           bool_or(t.pos IS DISTINCT FROM i - 1) AS bad_pos,
+           bool_or(CASE WHEN i = 1 THEN t.sent IS DISTINCT FROM 0
+                        ELSE coalesce(NOT (t.sent >= p.sent AND t.sent <= p.sent + 1), true) END) AS bad_sent,
+           bool_or(t.text IS NULL OR t.text = '') AS bad_text,
+           bool_or(t.label IS NULL OR t.label = '') AS bad_label
+    FROM toks GROUP BY id
+)
+SELECT r.row_key, r.tagger, r.tagged_at, CAST(len(r.tokens) AS INTEGER) AS n_tokens,
+       list_filter([CASE WHEN bad_pos THEN 'pos' END, CASE WHEN bad_sent THEN 'sent' END,
+                    CASE WHEN bad_text THEN 'text' END, CASE WHEN bad_label THEN 'label' END],
+                   lambda x: x IS NOT NULL) AS problems
+FROM rows r JOIN checks c ON c.id = r.id
+WHERE bad_pos OR bad_sent OR bad_text OR bad_label
+"""

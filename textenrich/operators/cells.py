@@ -99,7 +99,7 @@ def entity_cells_of_store(cells: DataFrame, column_families: DataFrame, store: s
 def keep_declared_families(cells: DataFrame, column_families: DataFrame) -> DataFrame:
     """Keep cells whose (store, family) is declared, compared exactly."""
     declared = column_families.select("store", "family").distinct()
-    return cells.join(small_side(declared), ["store", "family"], "left_semi")
+    return cells.join(small_side(declared), ["store", "family"], "left_semi").select(*CELL_COLUMNS)
 
 
 def upsert_cells(cells: DataFrame, batch: DataFrame, store: str | None = None) -> DataFrame:
