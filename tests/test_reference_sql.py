@@ -4,6 +4,7 @@ import pytest
 
 from comparison import data_dir, diff, duck, rows_of_spark, rows_of_sql
 from textenrich.jobs import enrichment, extraction, feed, reports, store, tagged
+from textenrich.streaming import jobs as streaming
 
 CASES = [
     (reports.entity_counts_by_label, reports.ENTITY_COUNTS_BY_LABEL_SQL),
@@ -45,6 +46,21 @@ CASES = [
     (tagged.entity_cells_from_tagged_tokens, tagged.UPSERT_CELLS_SQL),
     (tagged.tagger_agreement, tagged.TAGGER_AGREEMENT_SQL),
     (tagged.validate_tagged_tokens, tagged.VALIDATE_TAGGED_TOKENS_SQL),
+    (extraction.tag_with_model, extraction.TAG_WITH_MODEL_SQL),
+    (extraction.extract_entities_with_model, extraction.EXTRACT_ENTITIES_WITH_MODEL_SQL),
+    (enrichment.enrich_table_with_model, enrichment.ENRICH_TABLE_WITH_MODEL_SQL),
+    (enrichment.enrich_table_incremental, enrichment.ENRICH_TABLE_INCREMENTAL_SQL),
+    (reports.stored_entity_maps, reports.STORED_ENTITY_MAPS_SQL),
+    (store.store_documents, store.STORE_DOCUMENTS_SQL),
+    (store.copy_table, store.COPY_TABLE_SQL),
+    (feed.load_scrapes_content_keys, feed.LOAD_SCRAPES_CONTENT_KEYS_SQL),
+]
+
+STREAM_CASES = [
+    (streaming.stream_feed_volume, streaming.STREAM_FEED_VOLUME_SQL),
+    (streaming.stream_load_scrapes, streaming.STREAM_LOAD_SCRAPES_SQL),
+    (streaming.stream_extract_feed_entities, streaming.STREAM_EXTRACT_FEED_ENTITIES_SQL),
+    (streaming.stream_enrich_table, streaming.STREAM_ENRICH_TABLE_SQL),
 ]
 
 
@@ -55,3 +71,11 @@ def test_matches_reference_sql(spark, scale, query, sql):
     got = rows_of_spark(query(spark, base))
     want = rows_of_sql(duck(base), sql)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("query,sql", STREAM_CASES, ids=[q.__name__ for q, _ in STREAM_CASES])
+def test_stream_over_whole_table_matches_reference_sql(spark, query, sql):
+    base = data_dir("sf0.001")
+    got = rows_of_spark(query(spark, base))
+    want = rows_of_sql(duck(base), sql)
+    assert got == want, diff(got, want)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from textenrich.functions.html import article_text
 from textenrich.jobs import common
 from textenrich.jobs import extraction as extraction_sql
+from textenrich.jobs import store as store_sql
 from textenrich.operators.cells import (
     append_cells,
     cells_of,
@@ -254,9 +255,9 @@ def clean_html_store(
 
 # Reference SQL (DuckDB, tables as views under their own names) for the
 # default stores and a version one above every stored cell.
-def _enrich_sql(target: str) -> str:
+def _enrich_sql(target: str, entities: str = extraction_sql.EXTRACT_ENTITIES_SQL) -> str:
     return (
-        "WITH ents AS (" + extraction_sql.EXTRACT_ENTITIES_SQL + "), "
+        "WITH ents AS (" + entities + "), "
         + f"""
 newest AS (
     SELECT row_key, family, qualifier, value FROM (
@@ -311,3 +312,13 @@ SELECT t.row_key, t.version AS text_version, e.last_enriched
 FROM texts t LEFT JOIN enriched e ON e.row_key = t.row_key
 WHERE e.last_enriched IS NULL OR t.version > e.last_enriched
 """
+
+ENRICH_TABLE_WITH_MODEL_SQL = _enrich_sql(ARTICLES, extraction_sql.EXTRACT_ENTITIES_WITH_MODEL_SQL)
+
+ENRICH_TABLE_INCREMENTAL_SQL = _enrich_sql(
+    ARTICLES,
+    extraction_sql.entities_sql(extraction_sql.names_sql(
+        "SELECT row_key, cleaned_text FROM (" + store_sql.REQUIRE_TEXT_SQL + ") "
+        "WHERE row_key IN (SELECT row_key FROM (" + DOCUMENTS_TO_ENRICH_SQL + "))"
+    )),
+)

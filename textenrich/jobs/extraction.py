@@ -134,13 +134,44 @@ def _sql_literal(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
-_TOKENS_SQL = (
-    "WITH docs AS (" + store_sql.REQUIRE_TEXT_SQL + "), "
-    "tok AS (SELECT row_key, regexp_extract_all(cleaned_text, " + _sql_literal(TOKEN_PATTERN) + ") AS tokens "
-    "FROM docs)"
+def tokens_sql(docs_sql: str) -> str:
+    """CTEs ``docs`` (the given query of ``row_key, cleaned_text``) and ``tok``."""
+    return (
+        "WITH docs AS (" + docs_sql + "), "
+        "tok AS (SELECT row_key, regexp_extract_all(cleaned_text, " + _sql_literal(TOKEN_PATTERN) + ") AS tokens "
+        "FROM docs)"
+    )
+
+
+def sentences_sql(docs_sql: str) -> str:
+    """Adds ``toks``: one row per token with ``pos``, ``sent`` and ``text``."""
+    return tokens_sql(docs_sql) + _SENTENCES_TAIL
+
+
+def names_sql(docs_sql: str) -> str:
+    """Adds ``named``: every token with its gazetteer label or ``O``."""
+    return sentences_sql(docs_sql) + _NAMES_TAIL
+
+
+def shapes_sql(docs_sql: str) -> str:
+    """Adds ``named``: every token with its shape label (NUMBER for a leading
+    digit, MISC for a leading upper-case letter, else O)."""
+    return sentences_sql(docs_sql) + """
+, named AS (
+    SELECT row_key, pos, sent, text,
+           CASE WHEN regexp_matches(text, '^[0-9]') THEN 'NUMBER'
+                WHEN regexp_matches(text, '^\\p{Lu}') THEN 'MISC' ELSE 'O' END AS label
+    FROM toks
 )
+"""
+
 
-_SENTENCES_SQL = _TOKENS_SQL + """
+def entities_sql(labelled_sql: str) -> str:
+    """Distinct entities from the ``named`` tokens of ``labelled_sql``."""
+    return labelled_sql + _ENTITIES_TAIL
+
+
+_SENTENCES_TAIL = """
 , idx AS (SELECT row_key, tokens, unnest(generate_series(1, len(tokens))) AS i FROM tok)
 , marked AS (
     SELECT row_key, CAST(i - 1 AS INTEGER) AS pos, tokens[i] AS text,
@@ -154,7 +185,7 @@ _SENTENCES_SQL = _TOKENS_SQL + """
 )
 """
 
-_NAMES_SQL = _SENTENCES_SQL + """
+_NAMES_TAIL = """
 , doc_lists AS (SELECT row_key, list(text ORDER BY pos) AS words, list(sent ORDER BY pos) AS sents
                 FROM toks GROUP BY row_key)
 , phrases AS (
@@ -182,17 +213,19 @@ _NAMES_SQL = _SENTENCES_SQL + """
 )
 """
 
-TOKENIZE_SQL = _TOKENS_SQL + " SELECT row_key, tokens FROM tok"
+_ARTICLE_DOCS_SQL = "SELECT row_key, cleaned_text FROM (" + store_sql.REQUIRE_TEXT_SQL + ")"
+
+TOKENIZE_SQL = tokens_sql(_ARTICLE_DOCS_SQL) + " SELECT row_key, tokens FROM tok"
 
-SPLIT_SENTENCES_SQL = _SENTENCES_SQL + """
+SPLIT_SENTENCES_SQL = sentences_sql(_ARTICLE_DOCS_SQL) + """
 SELECT row_key, pos, sent, text, 'O' AS label FROM toks
 """
 
-TAG_NAMES_SQL = _NAMES_SQL + """
+TAG_NAMES_SQL = names_sql(_ARTICLE_DOCS_SQL) + """
 SELECT row_key, pos, sent, text, label FROM named
 """
 
-EXTRACT_ENTITIES_SQL = _NAMES_SQL + """
+_ENTITIES_TAIL = """
 , starts AS (
     SELECT *, CASE WHEN lag(label) OVER w IS NULL OR lag(label) OVER w <> label THEN 1 ELSE 0 END AS s
     FROM named WINDOW w AS (PARTITION BY row_key, sent ORDER BY pos)
@@ -209,6 +242,15 @@ SELECT row_key, label, mention, CAST(min(pos) AS INTEGER) AS first_pos
 FROM spans WHERE label <> 'O' GROUP BY row_key, label, mention
 """
 
+EXTRACT_ENTITIES_SQL = entities_sql(names_sql(_ARTICLE_DOCS_SQL))
+
+TAG_WITH_MODEL_SQL = shapes_sql(_ARTICLE_DOCS_SQL) + """
+SELECT row_key, pos, sent, text, label FROM named
+"""
+
+EXTRACT_ENTITIES_WITH_MODEL_SQL = entities_sql(shapes_sql(_ARTICLE_DOCS_SQL))
+
+
 VALIDATE_GAZETTEER_SQL = """
 WITH g AS (
     SELECT regexp_extract_all(phrase, """ + _sql_literal(TOKEN_PATTERN) + """) AS toks, label

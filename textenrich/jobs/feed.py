@@ -219,3 +219,20 @@ SELECT line_id, url, CAST(length(cleaned_text) AS INTEGER) AS html_chars
 FROM records
 WHERE regexp_matches(cleaned_text, '(?i)<(html|head|body|article|div|p)[>\\s]')
 """
+
+def _record_cells_sql(keyed: str, version: str) -> str:
+    """Orig cells of the non-null fields of the ``keyed`` records."""
+    return f"""
+SELECT 'articles' AS store, row_key, 'orig' AS family, qualifier, value, {version} AS version
+FROM (UNPIVOT (SELECT * FROM {keyed}) ON title, url, cleaned_text INTO NAME qualifier VALUE value)
+"""
+
+
+LOAD_SCRAPES_CONTENT_KEYS_SQL = _FEED_RECORDS_SQL + """
+, fields AS (SELECT row_key, title, url, cleaned_text FROM keyed)
+, new_cells AS (SELECT DISTINCT * FROM (""" + _record_cells_sql("fields", "(SELECT max(version) + 1 FROM cells)") + """))
+SELECT * FROM new_cells n
+WHERE NOT EXISTS (SELECT 1 FROM cells c
+                  WHERE c.store = n.store AND c.row_key = n.row_key AND c.family = n.family
+                    AND c.qualifier = n.qualifier AND c.value = n.value)
+"""

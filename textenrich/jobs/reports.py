@@ -229,3 +229,9 @@ FROM ents a JOIN ents b
 GROUP BY a.family, a.qualifier, b.family, b.qualifier
 HAVING count(*) >= 2
 """
+
+STORED_ENTITY_MAPS_SQL = _STORED_ENTITIES_SQL + """
+SELECT row_key, map_from_entries(list(struct_pack(k := family, v := mentions))) AS entities
+FROM (SELECT row_key, family, list_sort(list(qualifier)) AS mentions FROM ents GROUP BY row_key, family)
+GROUP BY row_key
+"""

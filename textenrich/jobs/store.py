@@ -170,3 +170,16 @@ WITH declared AS (
 )
 SELECT store, row_key, family, qualifier, value, version FROM ranked WHERE vr <= max_versions
 """
+
+STORE_DOCUMENTS_SQL = """
+SELECT 'docs' AS store, row_key, 'orig' AS family, qualifier, value, (SELECT max(version) + 1 FROM cells) AS version
+FROM (
+    UNPIVOT (SELECT CAST(doc_id AS VARCHAR) AS row_key, text, lang, source, CAST(n_chars AS VARCHAR) AS n_chars
+             FROM documents)
+    ON text, lang, source, n_chars INTO NAME qualifier VALUE value
+)
+"""
+
+COPY_TABLE_SQL = """
+SELECT store, row_key, family, qualifier, value, version FROM cells WHERE store = 'articles'
+"""

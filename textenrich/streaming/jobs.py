@@ -23,6 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textenrich.functions.keys import content_key
 from textenrich.jobs import common
+from textenrich.jobs import extraction as extraction_sql
+from textenrich.jobs import feed as feed_sql
 from textenrich.operators.cells import declared_families
 from textenrich.functions.ordering import small_side
 from textenrich.plans.extract import extract_entities
@@ -157,7 +159,7 @@ def load_batch(batch: DataFrame, sink: str, store: str) -> None:
     records = _first_records(batch)
     long = records.select(
         "row_key",
-        (F.unix_micros("received_at") / 1000).cast("long").alias("version"),
+        F.unix_millis("received_at").alias("version"),
         *SCRAPE_FIELDS,
     ).unpivot(["row_key", "version"], list(SCRAPE_FIELDS), "qualifier", "value")
     cells = long.where(F.col("value").isNotNull()).select(
@@ -264,3 +266,35 @@ def stream_enrich_table(spark: SparkSession, base: str, store: str = ARTICLES) -
         return spark.read.parquet(sink).select(*CELL_COLUMNS)
     except Exception:
         return spark.createDataFrame([], "store string, row_key string, family string, qualifier string, value string, version bigint")
+
+
+# Reference SQL (DuckDB, tables as views under their own names): what each
+# stream holds once it has read its whole table, written as a batch query.
+STREAM_FEED_VOLUME_SQL = feed_sql._FEED_RECORDS_SQL + """
+SELECT date_trunc('hour', received_at) AS window_start, site, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'record') AS records
+FROM parsed GROUP BY date_trunc('hour', received_at), site
+"""
+
+STREAM_LOAD_SCRAPES_SQL = feed_sql._FEED_RECORDS_SQL + """
+, firsts AS (
+    SELECT row_key, epoch_us(received_at) // 1000 AS first_ms, title, url, cleaned_text FROM (
+        SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY received_at, line_id) AS r FROM keyed
+    ) WHERE r = 1
+)
+""" + feed_sql._record_cells_sql("firsts", "first_ms")
+
+STREAM_EXTRACT_FEED_ENTITIES_SQL = extraction_sql.entities_sql(extraction_sql.names_sql(
+    "SELECT DISTINCT row_key, cleaned_text FROM (" + feed_sql._FEED_RECORDS_SQL + " SELECT * FROM keyed) "
+    "WHERE cleaned_text IS NOT NULL"
+))
+
+STREAM_ENRICH_TABLE_SQL = """
+SELECT DISTINCT 'articles' AS store, split_part(row_key, '#', 1) AS row_key, label AS family, mention AS qualifier,
+       '' AS value, CAST(split_part(row_key, '#', 2) AS BIGINT) + 1 AS version
+FROM (""" + extraction_sql.entities_sql(extraction_sql.names_sql(
+    "SELECT DISTINCT row_key || '#' || CAST(version AS VARCHAR) AS row_key, value AS cleaned_text FROM cells "
+    "WHERE store = 'articles' AND family = 'orig' AND qualifier = 'cleaned_text' AND value IS NOT NULL"
+)) + """)
+WHERE label IN (SELECT family FROM column_families WHERE store = 'articles')
+"""
