@@ -14,7 +14,7 @@ from textenrich.jobs import store as store_sql
 from textenrich.operators import rules
 from textenrich.operators.inference import Model, shape_labeller
 from textenrich.operators.tagging import tag_names as label_names
-from textenrich.operators.tagging import gazetteer_rejects, longest_phrase, phrase_table
+from textenrich.operators.tagging import best_label_per_token, gazetteer_rejects, longest_phrase, phrase_table
 from textenrich.operators.tagging import validate_gazetteer as usable_gazetteer
 from textenrich.sources.tables import TableSpec, write_table
 from textenrich.operators.tokens import split_sentences as number_sentences
@@ -71,12 +71,8 @@ def label_tokens(spark: SparkSession, base: str, store: str = ARTICLES) -> DataF
     then amounts, dates and times by precedence."""
     docs = _docs(spark, base, store)
     gaz = common.gazetteer(spark, base)
-    labelled = plan.all_labelled(docs, gaz, TEXT_QUALIFIER, "row_key").select("row_key", "pos", F.col("label").alias("_l"))
-    toks = token_rows(docs)
-    return toks.join(labelled, ["row_key", "pos"], "left").select(
-        "row_key", F.col("pos").cast("int"), F.col("sent").cast("int"), "text",
-        F.coalesce("_l", F.lit(OUTSIDE)).alias("label"),
-    )
+    labelled = plan.all_labelled(docs, gaz, TEXT_QUALIFIER, "row_key")
+    return best_label_per_token(labelled, token_rows(docs), "row_key").select(*TOKEN_COLUMNS)
 
 
 def tag_with_model(

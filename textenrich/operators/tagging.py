@@ -99,12 +99,27 @@ def name_matches(tokens: DataFrame, phrases: DataFrame, key: str = "row_key") ->
     )
 
 
+def best_label_per_token(labelled: DataFrame, tokens: DataFrame, key: str = "row_key") -> DataFrame:
+    """Every token of ``tokens`` with the label of ``labelled`` at its
+    position, or ``O``.  ``labelled`` must have at most one row per position.
+
+    The two inputs are unioned and reduced per (key, pos) instead of joined:
+    both are partitioned by ``key`` already, so no token is shuffled again.
+    """
+    cols = [key, F.col("pos").cast("int").alias("pos"), F.col("sent").cast("int").alias("sent"), "text"]
+    found = labelled.select(*cols, "label", F.lit(0).alias("_rank"))
+    plain = tokens.select(*cols, F.lit(OUTSIDE).alias("label"), F.lit(1).alias("_rank"))
+    best = F.min(F.struct("_rank", "label", "sent", "text"))
+    return (
+        found.unionByName(plain)
+        .groupBy(key, "pos")
+        .agg(best.alias("_b"))
+        .select(key, "pos", F.col("_b.sent").alias("sent"), F.col("_b.text").alias("text"),
+                F.col("_b.label").alias("label"))
+    )
+
+
 def tag_names(tokens: DataFrame, gazetteer: DataFrame, key: str = "row_key") -> DataFrame:
     """Every token with its gazetteer label, or ``O``.  ``tokens`` rows need
     ``next`` (see ``name_matches``)."""
-    winners = name_matches(tokens, phrase_table(gazetteer), key).select(key, "pos", F.col("label").alias("_l"))
-    return (
-        tokens.join(winners, [key, "pos"], "left")
-        .select(key, F.col("pos").cast("int"), F.col("sent").cast("int"), "text",
-                F.coalesce("_l", F.lit(OUTSIDE)).alias("label"))
-    )
+    return best_label_per_token(name_matches(tokens, phrase_table(gazetteer), key), tokens, key)
