@@ -102,15 +102,16 @@ def _month_len(words: Column, i: Column) -> Column:
     return F.when(~_in(w, MONTHS), 0).when(needs_number & (length == 1), 0).otherwise(length)
 
 
-def _run_labels(words: Column, changes: Column) -> Column:
-    """Per token, the label of the number run holding it, or null."""
+def _run_labels(words: Column, changes: Column, nums: Column) -> Column:
+    """Per token, the label of the number run holding it, or null.  ``nums``
+    holds each word's number test."""
     n = F.size(words)
 
     def segment(s: Column, k: Column) -> Column:
         e = F.coalesce(F.get(changes, k + 1), n)
         before, after = F.get(words, s - 1), F.get(words, e)
         label = (
-            F.when(~is_number(F.get(words, s)), F.lit(None).cast("string"))
+            F.when(~F.coalesce(F.get(nums, s), F.lit(False)), F.lit(None).cast("string"))
             .when(_in(before, CURRENCY_SIGNS), "MONEY")
             .when(_in(after, CURRENCY_WORDS, lower=True), "MONEY")
             .when(_in(after, PERCENT_WORDS, lower=True), "PERCENT")
@@ -131,11 +132,17 @@ def _is_clock(word: Column) -> Column:
     return F.coalesce(word.rlike(_CLOCK), F.lit(False))
 
 
-def _token_label(words: Column, j: Column, run_label: Column) -> Column:
-    """The highest-precedence rule label of token ``j``."""
+def _flag(flags: Column, i: Column) -> Column:
+    return F.coalesce(F.get(flags, i), F.lit(False))
+
+
+def _token_label(words: Column, j: Column, run_label: Column, nums: Column, month_lens: Column) -> Column:
+    """The highest-precedence rule label of token ``j``.  ``nums`` and
+    ``month_lens`` hold each word's number test and month-expression length,
+    computed once per sentence."""
     w = F.get(words, j)
     prev, nxt = F.get(words, j - 1), F.get(words, j + 1)
-    prev_is_num, next_is_num = is_number(prev), is_number(nxt)
+    prev_is_num, next_is_num = _flag(nums, j - 1), _flag(nums, j + 1)
     money = (run_label == "MONEY") | (_in(w, CURRENCY_SIGNS) & next_is_num) | (
         _in(w, CURRENCY_WORDS, lower=True) & prev_is_num
     )
@@ -150,12 +157,10 @@ def _token_label(words: Column, j: Column, run_label: Column) -> Column:
         | (_in(w, UNITS, lower=True) & prev_is_num)
         | F.coalesce(w.rlike(_DURATION_TOKEN), F.lit(False))
     )
-    month_cover = (
-        (_month_len(words, j) > 0)
-        | (_month_len(words, j - 1) > 1)
-        | (_month_len(words, j - 2) > 2)
-        | (_month_len(words, j - 3) > 3)
-    )
+    def month(i: Column) -> Column:
+        return F.coalesce(F.get(month_lens, i), F.lit(0))
+
+    month_cover = (month(j) > 0) | (month(j - 1) > 1) | (month(j - 2) > 2) | (month(j - 3) > 3)
     date = (
         (run_label == "DATE")
         | month_cover
@@ -178,15 +183,19 @@ def _token_label(words: Column, j: Column, run_label: Column) -> Column:
 def sentence_rule_labels(sents: DataFrame) -> DataFrame:
     """Add ``labels``, one rule label per word, to rows of ``sent, start, words``."""
     words = F.col("words")
+    staged = sents.withColumn("_num", F.transform(words, is_number)).withColumn(
+        "_mlen", F.transform(words, lambda w, i: _month_len(words, i))
+    )
+    nums, month_lens = F.col("_num"), F.col("_mlen")
     changed = F.transform(
-        words,
-        lambda w, j: F.when((j == 0) | (is_number(w) != is_number(F.get(words, j - 1))), j).otherwise(-1),
+        nums,
+        lambda x, j: F.when((j == 0) | (x != F.get(nums, j - 1)), j).otherwise(-1),
     )
-    staged = sents.withColumn("_changes", F.filter(changed, lambda j: j >= 0))
-    staged = staged.withColumn("_runs", _run_labels(words, F.col("_changes")))
+    staged = staged.withColumn("_changes", F.filter(changed, lambda j: j >= 0))
+    staged = staged.withColumn("_runs", _run_labels(words, F.col("_changes"), nums))
     zipped = F.arrays_zip(F.col("words").alias("w"), F.col("_runs").alias("r"))
-    labels = F.transform(zipped, lambda z, j: _token_label(words, j, z["r"]))
-    return staged.withColumn("labels", labels).drop("_changes", "_runs")
+    labels = F.transform(zipped, lambda z, j: _token_label(words, j, z["r"], nums, month_lens))
+    return staged.withColumn("labels", labels).drop("_num", "_mlen", "_changes", "_runs")
 
 
 def rule_labelled_tokens(docs: DataFrame, text_col: str = TEXT_QUALIFIER, key: str = "row_key") -> DataFrame:
