@@ -54,6 +54,9 @@ CASES = [
     (store.store_documents, store.STORE_DOCUMENTS_SQL),
     (store.copy_table, store.COPY_TABLE_SQL),
     (feed.load_scrapes_content_keys, feed.LOAD_SCRAPES_CONTENT_KEYS_SQL),
+    (reports.documents_mentioning, reports.DOCUMENTS_MENTIONING_SQL),
+    (reports.entities_for_document, reports.ENTITIES_FOR_DOCUMENT_SQL),
+    (store.cell_history, store.CELL_HISTORY_SQL),
 ]
 
 STREAM_CASES = [

@@ -235,3 +235,36 @@ SELECT row_key, map_from_entries(list(struct_pack(k := family, v := mentions)))
 FROM (SELECT row_key, family, list_sort(list(qualifier)) AS mentions FROM ents GROUP BY row_key, family)
 GROUP BY row_key
 """
+
+# The default subjects: the entity held by the most documents (then family
+# and qualifier ascending), and the document with the most entity cells (then
+# row_key ascending).
+DOCUMENTS_MENTIONING_SQL = _STORED_ENTITIES_SQL + """
+, top AS (
+    SELECT family, qualifier FROM ents GROUP BY family, qualifier
+    ORDER BY count(*) DESC, family, qualifier LIMIT 1
+), newest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY row_key, qualifier ORDER BY version DESC, (value IS NOT NULL) DESC, value DESC) AS r
+        FROM cells WHERE store = 'articles' AND family = 'orig'
+    ) WHERE r = 1
+)
+SELECT e.row_key, t.value AS title, u.value AS url
+FROM ents e JOIN top ON top.family = e.family AND top.qualifier = e.qualifier
+LEFT JOIN newest t ON t.row_key = e.row_key AND t.qualifier = 'title'
+LEFT JOIN newest u ON u.row_key = e.row_key AND u.qualifier = 'url'
+"""
+
+ENTITIES_FOR_DOCUMENT_SQL = """
+WITH ents AS (
+    SELECT row_key, family, qualifier, max(version) AS version
+    FROM cells
+    WHERE store = 'articles' AND family <> 'orig'
+      AND family IN (SELECT family FROM column_families WHERE store = 'articles')
+    GROUP BY row_key, family, qualifier
+), top AS (
+    SELECT row_key FROM ents GROUP BY row_key ORDER BY count(*) DESC, row_key LIMIT 1
+)
+SELECT family, qualifier, version FROM ents WHERE row_key = (SELECT row_key FROM top)
+"""

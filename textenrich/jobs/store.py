@@ -183,3 +183,14 @@ FROM (
 COPY_TABLE_SQL = """
 SELECT store, row_key, family, qualifier, value, version FROM cells WHERE store = 'articles'
 """
+
+# The default cell is the orig:cleaned_text cell with the most versions (then
+# row_key ascending).
+CELL_HISTORY_SQL = """
+WITH c AS (SELECT * FROM cells WHERE store = 'articles' AND family = 'orig' AND qualifier = 'cleaned_text')
+, top AS (SELECT row_key FROM c GROUP BY row_key ORDER BY count(DISTINCT version) DESC, row_key LIMIT 1)
+, v AS (SELECT DISTINCT version, value FROM c WHERE row_key = (SELECT row_key FROM top))
+SELECT CAST(row_number() OVER (ORDER BY version DESC, (value IS NOT NULL) DESC, value DESC) AS INTEGER) AS rank,
+       version, value
+FROM v
+"""
