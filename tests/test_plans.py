@@ -23,12 +23,11 @@ def _tokenizer_passes(df) -> int:
     return len(re.findall(r"regexp_extract_all\(cleaned_text", _optimized(df)))
 
 
-def test_each_tagger_tokenizes_a_text_once(spark):
+def test_each_text_is_tokenized_once(spark):
     base = data_dir("sf0.001")
-    for query in (extraction.split_sentences, extraction.tag_numbers, extraction.extract_entities):
+    for query in (extraction.split_sentences, extraction.tag_numbers, extraction.extract_entities,
+                  extraction.extract_entities_all_labels, extraction.label_tokens):
         assert _tokenizer_passes(query(spark, base)) == 1, query.__name__
-    # The gazetteer and rule taggers are two branches of one union, one pass each.
-    assert _tokenizer_passes(extraction.extract_entities_all_labels(spark, base)) == 2
 
 
 def test_gazetteer_extraction_shuffles_only_the_store(spark):

@@ -71,8 +71,7 @@ def label_tokens(spark: SparkSession, base: str, store: str = ARTICLES) -> DataF
     then amounts, dates and times by precedence."""
     docs = _docs(spark, base, store)
     gaz = common.gazetteer(spark, base)
-    labelled = plan.all_labelled(docs, gaz, TEXT_QUALIFIER, "row_key")
-    return best_label_per_token(labelled, token_rows(docs), "row_key").select(*TOKEN_COLUMNS)
+    return plan.labelled_tokens(docs, gaz, TEXT_QUALIFIER, "row_key").select(*TOKEN_COLUMNS)
 
 
 def tag_with_model(
