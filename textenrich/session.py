@@ -6,8 +6,6 @@ matter at scale:
 * adaptive execution re-plans joins and coalesces shuffle partitions at run
   time, and splits skewed join partitions (a live-coverage document can hold a
   tenth of a store's cells);
-* Parquet aggregate push-down answers ``max(version)`` from file footers, so
-  choosing the next write version does not scan a store;
 * the session time zone is UTC, as all stored timestamps are.
 """
 
@@ -22,7 +20,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -55,9 +52,9 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
-    The folder comes from ``spark.checkpoint.dir``.  Only when that setting is
-    unset (local runs and tests) a fresh private folder is created and set, so
-    lineage can still be cut with ``DataFrame.checkpoint``.
+    The folder comes from ``spark.checkpoint.dir``.  A local session without
+    that setting gets a fresh private folder.  On a cluster every executor must
+    see the folder, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -65,6 +62,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="textenrich-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
