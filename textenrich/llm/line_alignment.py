@@ -7,9 +7,9 @@ aligned as a patience diff does: lines that are unique on both sides, in the
 longest sequence that keeps the order of both.  A repeated line is told apart by
 its number within the document, which makes all lines unique.
 
-An aligned block is deleted from the later document if it holds a rare line.
-Lines that very many documents share say little about a common origin, so a
-block of such lines alone must be several lines long.
+An aligned block is deleted from the later document if it holds a rare line of
+some length.  Short lines and lines that very many documents share say little
+about a common origin, so a block of such lines alone must be several lines long.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from textenrich.sources.tables import load_table
 
 # Most documents that may hold a line for it to prove a common origin.
 RARE_DOCUMENTS = 20
-# Lines in a block of common lines only.
+RARE_BYTES = 40
+# Lines in a block without such a line.
 COMMON_BLOCK = 3
 
 _IN_LINE = np.ones(256, bool)
@@ -56,6 +57,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "version": part.column("version").take(pa.array(text)),
                 "number": pa.array(number, pa.int32()),
                 "line": words.mix(hashes + repeat).view(np.int64),
+                "long": pa.array(ends - starts >= RARE_BYTES),
             }
         )
 
@@ -87,14 +89,14 @@ def align(pairs: list[tuple[int, int]]) -> list[int]:
 def duplicate_lines(matches: list[dict]) -> list[int]:
     """Lines to delete from one document, given its lines' places in earlier ones."""
     gone: list[int] = []
-    rows = sorted({(m["holder"], m["number"], m["place"], m["documents"]) for m in matches})
+    rows = sorted({(m["holder"], m["number"], m["place"], m["rare"]) for m in matches})
     for _, shared in groupby(rows, key=lambda r: r[0]):
         shared = list(shared)
         aligned = [shared[i] for i in align([(r[1], r[2]) for r in shared])]
         # Consecutive lines on both sides have the same key.
         blocks = groupby(enumerate(aligned), key=lambda x: (x[1][1] - x[0], x[1][2] - x[0]))
         for block in ([r for _, r in b] for _, b in blocks):
-            if len(block) >= COMMON_BLOCK or min(r[3] for r in block) <= RARE_DOCUMENTS:
+            if len(block) >= COMMON_BLOCK or any(r[3] for r in block):
                 gone += [r[1] for r in block]
     return sorted(gone)
 
@@ -120,18 +122,23 @@ def drop_shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), version.alias("version"), F.col(text_column).cast("string").alias("text")
     )
-    lines = scratch.table(texts.mapInArrow(_lines, "id long, version long, number int, line long"))
+    lines = scratch.table(texts.mapInArrow(_lines, "id long, version long, number int, line long, long boolean"))
     first = scratch.table(
         lines.groupBy("line")
-        .agg(F.min(F.struct("id", "number")).alias("first"), F.max("id").alias("last"), F.count("*").alias("documents"))
+        .agg(F.min(F.struct("id", "number")).alias("first"), F.max("id").alias("last"), F.count("*").alias("documents"), F.max("long").alias("long"))
         .where("first.id < last")
-        .select("line", F.col("first.id").alias("holder"), F.col("first.number").alias("place"), "documents")
+        .select(
+            "line",
+            F.col("first.id").alias("holder"),
+            F.col("first.number").alias("place"),
+            (F.col("long") & (F.col("documents") <= RARE_DOCUMENTS)).alias("rare"),
+        )
     )
     gone = scratch.table(
         lines.join(first, "line")
         .where("holder < id")
         .groupBy("id", "version")
-        .agg(F.collect_list(F.struct("holder", "number", "place", "documents")).alias("matches"))
+        .agg(F.collect_list(F.struct("holder", "number", "place", "rare")).alias("matches"))
         .mapInArrow(_delete, "id long, version long, gone array<int>")
         .where(F.size("gone") > 0)
     )
