@@ -107,7 +107,7 @@ def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str
     digest = ["digest_a", "digest_b"]
     first = chunks.groupBy(*digest).agg(F.min("id").alias("first"), F.max("id").alias("last"))
     first = scratch.table(first.where("first < last").select(*digest, "first"))
-    return chunks.join(first, digest).where("first < id").select("id", "number", "start", "size")
+    return chunks.join(first.hint("merge"), digest).where("first < id").select("id", "number", "start", "size")
 
 
 def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -119,11 +119,11 @@ def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column
     lose every place found in any of them.
     """
     found = repeated_chunks(docs, id_column, text_column)
-    gone = found.groupBy(F.col("id").alias("id of text")).agg(
-        F.collect_set(F.struct("start", "size")).alias("gone")
+    gone = Scratch(docs.sparkSession, "chunks-found").table(
+        found.groupBy(F.col("id").alias("id of text")).agg(F.collect_set(F.struct("start", "size")).alias("gone"))
     )
     rest = [c for c in docs.columns if c not in ("gone", "n_bytes", "n_removed", "kept")]
-    joined = docs.select(*rest).join(gone, F.col(id_column).cast("long") == F.col("id of text"), "left").select(*rest, "gone")
+    joined = docs.select(*rest).join(gone.hint("merge"), F.col(id_column).cast("long") == F.col("id of text"), "left").select(*rest, "gone")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

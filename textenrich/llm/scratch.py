@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textenrich.session import scratch_path
 
+# Spark's own setting to delete shuffle files once the query that made them ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """A folder of intermediate tables for one run of one operator."""
@@ -22,10 +25,18 @@ class Scratch:
         self.paths: dict[DataFrame, str] = {}
 
     def table(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and return the stored table."""
+        """Write ``df`` and return the stored table.
+
+        Nothing reads the shuffles behind it again, so they are freed at once.
+        """
         self.count += 1
         path = f"{self.base}/{self.count}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(CLEANUP, "false")
+        self.spark.conf.set(CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(CLEANUP, before)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self.paths[stored] = path
         return stored
