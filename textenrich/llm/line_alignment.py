@@ -145,8 +145,9 @@ def drop_shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column: s
     scratch.drop(lines, first)
     gone = gone.select(F.col("id").alias("id of text"), F.col("version").alias("version of text"), F.col("gone").alias("lines gone"))
     rest = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    # The texts are shuffled at every size, so that small runs foretell large ones.
     joined = docs.select(*rest).join(
-        gone, (F.col(id_column).cast("long") == F.col("id of text")) & (version == F.col("version of text")), "left"
+        gone.hint("merge"), (F.col(id_column).cast("long") == F.col("id of text")) & (version == F.col("version of text")), "left"
     )
     split = F.split(F.col(text_column), "\n")
     kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("lines gone", i)), "\n")
