@@ -120,15 +120,15 @@ def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column
     """
     found = repeated_chunks(docs, id_column, text_column)
     gone = Scratch(docs.sparkSession, "chunks-found").table(
-        found.groupBy(F.col("id").alias("id of text")).agg(F.collect_set(F.struct("start", "size")).alias("gone"))
+        found.groupBy(F.col("id").alias("id of text")).agg(F.collect_set(F.struct("start", "size")).alias("spans of text"))
     )
-    rest = [c for c in docs.columns if c not in ("gone", "n_bytes", "n_removed", "kept")]
-    joined = docs.select(*rest).join(gone.hint("merge"), F.col(id_column).cast("long") == F.col("id of text"), "left").select(*rest, "gone")
+    rest = [c for c in docs.columns if c not in ("n_bytes", "n_removed", "kept")]
+    joined = docs.select(*rest).join(gone.hint("merge"), F.col(id_column).cast("long") == F.col("id of text"), "left").select(*rest, "spans of text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, sizes = [], []
-            for text, spans in zip(batch.column(rest.index(text_column)).to_pylist(), batch.column("gone").to_pylist()):
+            for text, spans in zip(batch.column(rest.index(text_column)).to_pylist(), batch.column("spans of text").to_pylist()):
                 raw = (text or "").encode()
                 place, left = 0, []
                 for span in sorted(spans or [], key=lambda s: s["start"]):

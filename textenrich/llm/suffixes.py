@@ -231,14 +231,14 @@ def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     scratch = Scratch(docs.sparkSession, "repeats")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     found = repeated_spans(texts.where("id is not null and text is not null"), scratch)
-    gone = scratch.table(found.groupBy(F.col("id").alias("id of text")).agg(F.collect_set(F.struct("start", "end")).alias("gone")))
-    rest = [c for c in docs.columns if c not in (text_column, "gone", "n_bytes", "n_removed", "n_spans", "kept")]
+    gone = scratch.table(found.groupBy(F.col("id").alias("id of text")).agg(F.collect_set(F.struct("start", "end")).alias("spans of text")))
+    rest = [c for c in docs.columns if c not in (text_column, "n_bytes", "n_removed", "n_spans", "kept")]
     joined = docs.join(gone.hint("merge"), F.col(id_column).cast("long") == F.col("id of text"), "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.slices(batches, text_column):
             rows = []
-            for text, spans in zip(part.column(text_column).to_pylist(), part.column("gone").to_pylist()):
+            for text, spans in zip(part.column(text_column).to_pylist(), part.column("spans of text").to_pylist()):
                 raw, kept, place, cuts = (text or "").encode(), [], 0, 0
                 for start, end in sorted((s["start"], s["end"]) for s in spans or []):
                     if start > place or not cuts:
@@ -253,7 +253,7 @@ def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     zero = F.lit(0).cast("long")
     schema = docs.select(*rest, zero.alias("n_bytes"), zero.alias("n_removed"), zero.alias("n_spans"), F.lit(b"").alias("kept")).schema
-    return joined.select(*rest, text_column, "gone").mapInArrow(remove, schema)
+    return joined.select(*rest, text_column, "spans of text").mapInArrow(remove, schema)
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
