@@ -8,8 +8,10 @@ long enough common prefix are repeats.
 No machine can hold the suffixes of a whole collection.  So texts are first cut
 into runs of windows that share the smallest hash among their short substrings.
 Equal windows always have the same key, wherever they stand.  Runs whose key
-occurs in one document only can't repeat; the others are brought together by
-key, and each group gets its own suffix array.
+occurs in one document only can't repeat, and runs that equal a run of an earlier
+document repeat as a whole.  What is left are different runs with the same key,
+as at the edges of a repeated passage.  They are brought together by key, and each
+group gets its own suffix array.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from textenrich.sources.tables import load_table
 WINDOW = 50
 # Bytes of the substrings that choose a window's key.
 ANCHOR = 24
-# Runs with keys in more documents than this are compared window by window.
+# If more different runs than this share a key, they are compared window by window.
 COMMON = 5_000
 # Runs that share one suffix array, about.
 GROUP_RUNS = 100_000
@@ -118,63 +120,56 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return text[first], first, np.flatnonzero(closes & inside) + WINDOW, lowest[first]
 
 
-def _keys(batches: Iterator[pa.RecordBatch], places: bool) -> Iterator[pa.RecordBatch]:
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in words.slices(batches, "text"):
+        text, _, _, key = window_runs(*words.utf8(part.column("text")))
+        order = np.lexsort((key, text))
+        again = (np.diff(key[order], prepend=0) == 0) & (np.diff(text[order], prepend=-1) == 0)
+        yield pa.record_batch({"key": key[order][~again].view(np.int64)})
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in words.slices(batches, "text"):
         data, offsets = words.utf8(part.column("text"))
         text, first, end, key = window_runs(data, offsets)
-        if not places:
-            order = np.lexsort((key, text))
-            again = (np.diff(key[order], prepend=0) == 0) & (np.diff(text[order], prepend=-1) == 0)
-            yield pa.record_batch({"key": key[order][~again].view(np.int64)})
-            continue
-        # Start and length of a run fit into one number.
-        place = (first - offsets[text] << 32) | (end - first)
-        yield pa.record_batch({"key": key.view(np.int64), "id": part.column("id").take(pa.array(text)), "place": place})
+        yield pa.record_batch(
+            {
+                "key": key.view(np.int64),
+                "digest": words.hash_spans(data, first, end).view(np.int64),
+                "id": part.column("id").take(pa.array(text)),
+                "start": pa.array(first - offsets[text], pa.int32()),
+                "end": pa.array(end - offsets[text], pa.int32()),
+            }
+        )
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in words.slices(batches, "text"):
-        out: dict[str, list] = {"id": [], "key": [], "start": [], "run": []}
+        out: dict[str, list] = {"id": [], "key": [], "common": [], "start": [], "run": []}
         for name, text, runs in zip(*(part.column(c).to_pylist() for c in ("id", "text", "runs"))):
             raw = text.encode()
             for run in runs:
-                start, size = run["place"] >> 32, run["place"] & 0xFFFFFFFF
                 # Of texts that share an id, some may be shorter.
-                if start + size <= len(raw):
+                if run["end"] <= len(raw):
                     out["id"].append(name)
                     out["key"].append(run["key"])
-                    out["start"].append(start)
-                    out["run"].append(raw[start : start + size])
-        types = {"id": pa.int64(), "key": pa.int64(), "start": pa.int32(), "run": pa.binary()}
+                    out["common"].append(run["common"])
+                    out["start"].append(run["start"])
+                    out["run"].append(raw[run["start"] : run["end"]])
+        types = {"id": pa.int64(), "key": pa.int64(), "common": pa.bool_(), "start": pa.int32(), "run": pa.binary()}
         yield pa.record_batch({c: pa.array(values, types[c]) for c, values in out.items()})
 
 
 def _repeats(group: pa.Table) -> pa.Table:
-    """Repeated places among the runs of some keys."""
-    ids, keys, starts = (group.column(c).to_numpy() for c in ("id", "key", "start"))
-    runs = group.column("run").combine_chunks()
-    code = runs.dictionary_encode().indices.to_numpy()
-    sizes = np.diff(words.utf8(runs)[1])
-    order = np.lexsort((ids, code))
-    fresh = np.flatnonzero(np.diff(code[order], prepend=-1))
-    lowest = np.repeat(ids[order][fresh], np.diff(fresh, append=len(order)))
-    # A run that an earlier document holds as a whole needs no closer look.
-    whole = order[ids[order] > lowest]
-    out = [(ids[whole], starts[whole], starts[whole] + sizes[whole])]
-    # First holders of different runs with the same key may share some windows.
-    first = order[ids[order] == lowest]
-    first = first[np.argsort(keys[first], kind="stable")]
-    _, at, many = np.unique(keys[first], return_inverse=True, return_counts=True)
-    first = first[many[at] > 1]
-    if len(first):
-        found = first_holders(runs.take(pa.array(first)).to_pylist(), ids[first])
-        text = np.repeat(np.arange(len(first)), [len(f) for f in found])
-        window = np.concatenate([np.arange(len(f)) for f in found])
-        taken = np.concatenate(found) < ids[first][text]
-        text, window = first[text[taken]], window[taken]
-        out.append((ids[text], starts[text] + window, starts[text] + window + WINDOW))
-    name, start, end = (np.concatenate(parts) for parts in zip(*out))
-    return pa.table({"id": name, "start": start.astype(np.int32), "end": end.astype(np.int32)})
+    """Windows of a group of runs that also stand in a run of an earlier document."""
+    ids, starts = (group.column(c).to_numpy() for c in ("id", "start"))
+    found = first_holders(group.column("run").to_pylist(), ids)
+    run = np.repeat(np.arange(len(ids)), [len(f) for f in found])
+    window = np.concatenate([np.arange(len(f)) for f in found])
+    taken = np.concatenate(found) < ids[run]
+    run, window = run[taken], window[taken]
+    start = (starts[run] + window).astype(np.int32)
+    return pa.table({"id": ids[run], "start": start, "end": start + np.int32(WINDOW)})
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,28 +189,39 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Bytes of each document (id, text) that lie in a 50-byte string which also
     stands in a document with a smaller id, as (id, start, end)."""
-    keys = docs.select("text").mapInArrow(lambda b: _keys(b, False), "key long")
-    shared = scratch.table(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    runs = docs.mapInArrow(lambda b: _keys(b, True), "key long, id long, place long").join(shared, "key")
-    placed = scratch.table(
-        runs.groupBy("id").agg(F.collect_list(F.struct("key", "place", (F.col("n") > COMMON).alias("common"))).alias("runs"))
+    keys = docs.select("text").mapInArrow(_keys, "key long")
+    shared = scratch.table(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    runs = docs.mapInArrow(_runs, "key long, digest long, id long, start int, end int")
+    placed = scratch.table(runs.join(shared, "key"))
+    scratch.drop(shared)
+    first = scratch.table(placed.groupBy("key", "digest").agg(F.min("id").alias("first")))
+    variants = first.groupBy("key").agg(F.count("*").alias("variants")).where("variants > 1")
+    contents = scratch.table(first.join(variants, "key", "left"))
+    scratch.drop(first)
+    settled = scratch.table(
+        placed.join(contents, ["key", "digest"])
+        .where("first < id or variants > 1")
+        .select("id", "key", "start", "end", (F.col("first") < F.col("id")).alias("copied"), (F.col("variants") > COMMON).alias("common"))
     )
+    scratch.drop(placed, contents)
 
-    def cut(common: bool) -> DataFrame:
-        wanted = F.filter("runs", lambda r: r["common"] == common)
-        some = placed.select("id", wanted.alias("runs")).where(F.size("runs") > 0)
-        return docs.join(some.hint("merge"), "id").select("id", "text", "runs").mapInArrow(
-            _cut_runs, "id long, key long, start int, run binary"
-        )
-
-    total = placed.agg(F.coalesce(F.sum(F.size("runs")), F.lit(0))).first()[0]
-    groups = F.pmod(F.xxhash64("key"), F.lit(-(-total // GROUP_RUNS) or 1))
-    spans = "id long, start int, end int"
-    rare = scratch.table(cut(False).groupBy(groups.alias("group")).applyInArrow(_repeats, spans))
-    windows = scratch.table(cut(True).mapInArrow(_windows, "id long, start int, a long, b long"))
+    unlike = settled.where("not copied").groupBy("id").agg(F.collect_list(F.struct("key", "common", "start", "end")).alias("runs"))
+    cut = scratch.table(
+        docs.join(unlike.hint("merge"), "id")
+        .select("id", "text", "runs")
+        .mapInArrow(_cut_runs, "id long, key long, common boolean, start int, run binary")
+    )
+    groups = F.pmod(F.xxhash64("key"), F.lit(-(-cut.count() // GROUP_RUNS) or 1))
+    rare = cut.where("not common").groupBy(groups.alias("group")).applyInArrow(_repeats, "id long, start int, end int")
+    windows = scratch.table(cut.where("common").mapInArrow(_windows, "id long, start int, a long, b long"))
     lowest = scratch.table(windows.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"))
     common = windows.join(lowest, ["a", "b"]).where("first < id")
-    return rare.union(common.select("id", "start", (F.col("start") + WINDOW).alias("end")))
+    return (
+        settled.where("copied")
+        .select("id", "start", "end")
+        .union(rare)
+        .union(common.select("id", "start", (F.col("start") + WINDOW).alias("end")))
+    )
 
 
 def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -231,24 +237,29 @@ def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     scratch = Scratch(docs.sparkSession, "repeats")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     found = repeated_spans(texts.where("id is not null and text is not null"), scratch)
-    gone = scratch.table(found.groupBy(F.col("id").alias("id of text")).agg(F.collect_set(F.struct("start", "end")).alias("spans of text")))
+    gone = scratch.table(found.groupBy(F.col("id").alias("id of text")).agg(F.collect_list(F.struct("start", "end")).alias("spans of text")))
     rest = [c for c in docs.columns if c not in (text_column, "n_bytes", "n_removed", "n_spans", "kept")]
     joined = docs.join(gone.hint("merge"), F.col(id_column).cast("long") == F.col("id of text"), "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.slices(batches, text_column):
-            rows = []
-            for text, spans in zip(part.column(text_column).to_pylist(), part.column("spans of text").to_pylist()):
-                raw, kept, place, cuts = (text or "").encode(), [], 0, 0
-                for start, end in sorted((s["start"], s["end"]) for s in spans or []):
-                    if start > place or not cuts:
-                        kept.append(raw[place:start])
-                        cuts += 1
-                    place = max(place, end)
-                kept.append(raw[place:])
-                rows.append((len(raw), cuts, b"".join(kept)))
-            sizes, cuts, kept = zip(*rows)
-            columns = [pa.array(sizes, pa.int64()), pa.array([n - len(k) for n, k in zip(sizes, kept)], pa.int64()), pa.array(cuts, pa.int64()), pa.array(kept, pa.binary())]
+            data, offsets = words.utf8(part.column(text_column))
+            spans = part.column("spans of text")
+            text = np.repeat(np.arange(part.num_rows), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            edges = np.zeros(len(data) + 1, np.int64)
+            for side, step in (("start", 1), ("end", -1)):
+                place = offsets[text] + spans.flatten().field(side).to_numpy()
+                edges += step * np.bincount(np.minimum(place, offsets[text + 1]), minlength=len(edges))
+            gone = np.cumsum(edges[:-1]) > 0
+            left = np.concatenate(([0], np.cumsum(~gone)))[offsets]
+            _, _, cuts = words.split(gone.view(np.uint8), offsets, np.arange(256) == 1)
+            kept = [None, pa.py_buffer(left.astype(np.int32)), pa.py_buffer(data[~gone])]
+            columns = [
+                pa.array(np.diff(offsets)),
+                pa.array(np.diff(offsets) - np.diff(left)),
+                pa.array(np.diff(cuts)),
+                pa.Array.from_buffers(pa.binary(), part.num_rows, kept),
+            ]
             yield pa.record_batch([*(part.column(c) for c in rest), *columns], [*rest, "n_bytes", "n_removed", "n_spans", "kept"])
 
     zero = F.lit(0).cast("long")
