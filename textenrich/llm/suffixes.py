@@ -34,7 +34,7 @@ ANCHOR = 24
 # If more different runs than this share a key, they are compared window by window.
 COMMON = 5_000
 # Runs that share one suffix array, about.
-GROUP_RUNS = 100_000
+GROUP_RUNS = 20_000
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -137,8 +137,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "key": key.view(np.int64),
                 "digest": words.hash_spans(data, first, end).view(np.int64),
                 "id": part.column("id").take(pa.array(text)),
-                "start": pa.array(first - offsets[text], pa.int32()),
-                "end": pa.array(end - offsets[text], pa.int32()),
+                # Start and length of a run fit into one number.
+                "place": (first - offsets[text] << 32) | (end - first),
             }
         )
 
@@ -191,17 +191,18 @@ def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
     stands in a document with a smaller id, as (id, start, end)."""
     keys = docs.select("text").mapInArrow(_keys, "key long")
     shared = scratch.table(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
-    runs = docs.mapInArrow(_runs, "key long, digest long, id long, start int, end int")
+    runs = docs.mapInArrow(_runs, "key long, digest long, id long, place long")
     placed = scratch.table(runs.join(shared, "key"))
     scratch.drop(shared)
     first = scratch.table(placed.groupBy("key", "digest").agg(F.min("id").alias("first")))
     variants = first.groupBy("key").agg(F.count("*").alias("variants")).where("variants > 1")
     contents = scratch.table(first.join(variants, "key", "left"))
     scratch.drop(first)
+    start = F.shiftright("place", 32).cast("int")
     settled = scratch.table(
         placed.join(contents, ["key", "digest"])
         .where("first < id or variants > 1")
-        .select("id", "key", "start", "end", (F.col("first") < F.col("id")).alias("copied"), (F.col("variants") > COMMON).alias("common"))
+        .select("id", "key", start.alias("start"), (start + F.col("place").cast("int")).alias("end"), (F.col("first") < F.col("id")).alias("copied"), (F.col("variants") > COMMON).alias("common"))
     )
     scratch.drop(placed, contents)
 
