@@ -202,7 +202,7 @@ def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
     settled = scratch.table(
         placed.join(contents, ["key", "digest"])
         .where("first < id or variants > 1")
-        .select("id", "key", start.alias("start"), (start + F.col("place").cast("int")).alias("end"), (F.col("first") < F.col("id")).alias("copied"), (F.col("variants") > COMMON).alias("common"))
+        .select("id", "key", start.alias("start"), (start + F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("end"), (F.col("first") < F.col("id")).alias("copied"), (F.col("variants") > COMMON).alias("common"))
     )
     scratch.drop(placed, contents)
 
