@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +46,16 @@ def compact_cells(spark: SparkSession, base: str, target: TableSpec | None = Non
 def replace_store(spark: SparkSession, table: str, compacted: DataFrame) -> str:
     """Replace a catalog store table with compacted cells.
 
-    The cells are written to a fresh folder first and the table is then
-    pointed at it in one catalog change, so readers see either the old or the
-    new cells, never a half-written table.  Returns the new location.
+    The cells are first written to an external table of their own below the
+    warehouse folder, which then takes over the name.  The old table stays under another name, which is returned, so
+    that running readers can finish and the caller decides when to drop it.
     """
-    location = scratch_path(spark, f"{table}-compacted")
-    write_table(compacted.select(*CELL_COLUMNS), TableSpec("parquet", location), mode="errorifexists",
-                partition_by=("family",))
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(table)
-    return location
+    fresh = f"{table}_{os.urandom(4).hex()}"
+    location = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), fresh)
+    write_table(compacted.select(*CELL_COLUMNS), TableSpec("table", fresh, {"path": location}), "errorifexists", ("family",))
+    spark.sql(f"ALTER TABLE {table} RENAME TO {fresh}_replaced")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
+    return f"{fresh}_replaced"
 
 
 def _most_versioned_cell(cells: DataFrame, store: str, family: str, qualifier: str) -> str | None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from textenrich.functions.ordering import global_rank, newest_order, small_side
 from textenrich.schemas import CELL_COLUMNS, CELL_KEY, ORIG, SCRAPE_FIELDS, TEXT_QUALIFIER
-from textenrich.sources.tables import TableSpec, write_table
+from textenrich.sources.tables import TableSpec, partition_columns, write_table
 
 
 def cells_of(cells: DataFrame, store: str | None = None, family: str | None = None) -> DataFrame:
@@ -126,14 +126,15 @@ def compact_cells(cells: DataFrame, column_families: DataFrame, salt_buckets: in
     limits = column_families.select("store", "family", "max_versions").distinct()
     declared = cells.join(small_side(limits), ["store", "family"], "inner")
     key = list(CELL_KEY)
-    order = [F.col("version").desc(), F.col("value").isNotNull().desc(), F.col("value").desc()]
-    salted = declared.withColumn("_salt", F.pmod(F.xxhash64("version"), F.lit(salt_buckets)))
-    w_bucket = Window.partitionBy(*key, "_salt").orderBy(*order)
-    w_version = Window.partitionBy(*key, "_salt", "version").orderBy(*order)
+    versions = declared.groupBy(*key, "version", "max_versions").agg(
+        F.max(F.struct(F.col("value").isNotNull().alias("has_value"), "value")).alias("_newest")
+    )
+    salted = versions.withColumn("_salt", F.pmod(F.xxhash64("version"), F.lit(salt_buckets)))
+    w_bucket = Window.partitionBy(*key, "_salt").orderBy(F.col("version").desc())
     firsts = (
-        salted.withColumn("_vr", F.dense_rank().over(w_bucket))
-        .withColumn("_first", F.row_number().over(w_version))
-        .where((F.col("_first") == 1) & (F.col("_vr") <= F.col("max_versions")))
+        salted.withColumn("_vr", F.row_number().over(w_bucket))
+        .where(F.col("_vr") <= F.col("max_versions"))
+        .withColumn("value", F.col("_newest.value"))
     )
     w_cell = Window.partitionBy(*key).orderBy(F.col("version").desc())
     return (
@@ -182,12 +183,17 @@ def store_documents(
 def next_version(cells: DataFrame) -> int:
     """One above the highest version in ``cells`` (1 for an empty store).
 
-    With Parquet aggregate push-down this is answered from file footers.
+    This scans the ``version`` column alone.
     """
     top = cells.agg(F.max("version").alias("v")).collect()[0]["v"]
     return 1 if top is None else int(top) + 1
 
 
 def append_cells(cells: DataFrame, target: TableSpec) -> None:
-    """Append cells to a store table, partitioned by family."""
-    write_table(cells.select(*CELL_COLUMNS), target, mode="append", partition_by=("family",))
+    """Append cells to a store table.
+
+    A new table is partitioned by family.  An existing one keeps its layout:
+    readers would see only one part of a folder that mixes two layouts.
+    """
+    layout = partition_columns(cells.sparkSession, target)
+    write_table(cells.select(*CELL_COLUMNS), target, mode="append", partition_by=("family",) if layout is None else layout)

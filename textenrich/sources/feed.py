@@ -34,6 +34,9 @@ JSON_OPTIONS = {
 }
 
 _WRAPPED = T.ArrayType(SCRAPE_SCHEMA)
+# Follows the line as another array element.  Where a line closes the array
+# itself, as the last line of a dumped array does, the element is not reached.
+_END = "end of line 5d1f0c"
 _BLANK = r"(?U)^\s*$"
 
 
@@ -43,8 +46,8 @@ def parse_line(line: Column) -> Column:
     ``status`` is ``record``, ``blank`` or ``malformed``; the fields are null
     unless it is ``record``.
     """
-    parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), _WRAPPED, JSON_OPTIONS)
-    is_record = (F.size(parsed) == 1) & F.get(parsed, 0).isNotNull()
+    parsed = F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"title":"{_END}"}}]')), _WRAPPED, JSON_OPTIONS)
+    is_record = (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & (F.get(parsed, 1)["title"] == _END)
     status = (
         F.when(line.isNull() | line.rlike(_BLANK), F.lit("blank"))
         .when(is_record, F.lit("record"))

@@ -46,6 +46,28 @@ def read_table(spark: SparkSession, spec: TableSpec, schema=None) -> DataFrame:
     return reader.load(spec.location)
 
 
+def partition_columns(spark: SparkSession, spec: TableSpec) -> tuple[str, ...] | None:
+    """Partition columns of a stored table, or None if nothing is stored yet."""
+    if spec.fmt == "table":
+        if not spark.catalog.tableExists(spec.location):
+            return None
+        return tuple(c.name for c in spark.catalog.listColumns(spec.location) if c.isPartition)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spec.location)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return None
+    columns: list[str] = []
+    while True:
+        inside = [s.getPath() for s in files.listStatus(folder) if not s.getPath().getName().startswith(("_", "."))]
+        if not inside:
+            return tuple(columns) or None
+        name, equals, _ = inside[0].getName().partition("=")
+        if not equals:
+            return tuple(columns)
+        columns.append(name)
+        folder = inside[0]
+
+
 def write_table(
     df: DataFrame,
     spec: TableSpec,

@@ -17,6 +17,7 @@ the final sink contents.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +29,7 @@ from textenrich.jobs import feed as feed_sql
 from textenrich.operators.cells import declared_families
 from textenrich.functions.ordering import small_side
 from textenrich.plans.extract import extract_entities
-from textenrich.schemas import ARTICLES, CELL_COLUMNS, ORIG, SCRAPE_FIELDS, TEXT_QUALIFIER
+from textenrich.schemas import ARTICLES, CELL_COLUMNS, CELLS_SCHEMA, ORIG, SCRAPE_FIELDS, TEXT_QUALIFIER
 from textenrich.session import scratch_path
 from textenrich.sources.feed import parse_feed
 from textenrich.sources.tables import load_table
@@ -118,6 +119,16 @@ def stream_feed_volume(spark: SparkSession, base: str) -> DataFrame:
 # -------------------------------------------------------------- record sinks
 
 
+def _read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
+    """What a stream has written; nothing if it has written no batch yet."""
+    try:
+        return spark.read.schema(schema).parquet(sink)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _append_new(batch: DataFrame, sink: str, keys: list[str]) -> None:
     """Append the rows of ``batch`` whose ``keys`` the Parquet sink lacks.
 
@@ -208,10 +219,7 @@ def stream_extract_feed_entities(spark: SparkSession, base: str) -> DataFrame:
     query.processAllAvailable()
     query.stop()
     schema = "row_key string, label string, mention string, first_pos int"
-    try:
-        return spark.read.schema(schema).parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return _read_sink(spark, sink, schema)
 
 
 def enrich_batch(batch: DataFrame, gazetteer: DataFrame, column_families: DataFrame, sink: str, store: str) -> None:
@@ -262,10 +270,7 @@ def stream_enrich_table(spark: SparkSession, base: str, store: str = ARTICLES) -
     )
     query.processAllAvailable()
     query.stop()
-    try:
-        return spark.read.parquet(sink).select(*CELL_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], "store string, row_key string, family string, qualifier string, value string, version bigint")
+    return _read_sink(spark, sink, CELLS_SCHEMA)
 
 
 # Reference SQL (DuckDB, tables as views under their own names): what each
