@@ -137,6 +137,12 @@ HTML = {
     "H3": ("<p><b>Open<br><p>Next</p>", "Open\n\nNext"),
     "H4": ("<p>A &amp; B &amp;lt; &quot;C&quot;</p>", 'A & B &lt; "C"'),
     "H5": ('<p><a href="/x">Read more here</a> now</p><p>See <a href="/y">it</a> in print.</p>', "See it in print."),
+    "less than": ("<p>1 < 2 and 3 > 2</p>", "1 < 2 and 3 > 2"),
+    "quoted": ('<p title="a>b">t <img alt=\'>\'>u</p>', "t u"),
+    "open quote": ('<p title="a>t</p><p>u</p>', "t\n\nu"),
+    "nested": ("<nav><p>A</p><nav><p>B</p></nav><aside>C</aside><p>D</p></nav><p>E</p><nav><p>F</p>", "E\n\nF"),
+    "references": ("<p>&dollar;5 &lpar;&check;) &nosuch; &#8364;</p>", "$5 (\u2713) &nosuch; \u20ac"),
+    "long": ("<nav>" + "<b>x</b>" * 50_000 + "</nav><p>" + "<i>y=</i>" * 50_000 + "</p>", "y=" * 50_000),
     "H6": ("<div>No paragraphs</div><pre>code</pre>", ""),
     "null": (None, None),
 }

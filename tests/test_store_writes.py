@@ -57,3 +57,10 @@ def test_lines_that_hold_more_than_one_object_are_no_records(spark):
     feed = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_id long, line string")
     status = [r["status"] for r in parse_feed(feed).orderBy("line_id").collect()]
     assert status == ["record", *["malformed"] * 6, "blank"]
+
+
+def test_numbers_keep_their_text(spark):
+    lines = ['{"title":1e5,"url": 1.10 ,"cleaned_text":-0.50E+2}', '{"title":"say \\"url\\": 1.10, twice","url":7}', '{"title":1.,"url":"u"}']
+    feed = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_id long, line string")
+    rows = parse_feed(feed).orderBy("line_id").select("title", "url", "cleaned_text").collect()
+    assert list(map(tuple, rows)) == [("1e5", "1.10", "-0.50E+2"), ('say "url": 1.10, twice', "7", None), (None, None, None)]

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from textenrich.sources.tables import load_table
 from textenrich.streaming import jobs
 
 FEED_SCHEMA = "line_id bigint, crawl_id string, site string, received_at timestamp, line string"
@@ -81,7 +82,7 @@ def test_streaming_load_survives_restart(spark, tmp_path):
     query = jobs.start_load_scrapes(stream, sink, ckpt)
     query.processAllAvailable()
     query.stop()
-    first_run = spark.read.parquet(sink).count()
+    first_run = jobs.loaded_cells(spark.read.parquet(sink)).count()
     assert first_run == 3
 
     _write(landing, 1, BATCHES[1])
@@ -89,25 +90,25 @@ def test_streaming_load_survives_restart(spark, tmp_path):
     query = jobs.start_load_scrapes(jobs.stream_table(spark, landing, FEED_SCHEMA), sink, ckpt)
     query.processAllAvailable()
     query.stop()
-    rows = [tuple(r) for r in spark.read.parquet(sink).select(
+    rows = [tuple(r) for r in jobs.loaded_cells(spark.read.parquet(sink)).select(
         "store", "row_key", "family", "qualifier", "value", "version").collect()]
     assert len(rows) == len(set(rows))
     assert set(rows) == _expected_cells()
 
 
-def test_feed_volume_windows_match_batch_counts(spark, tmp_path):
+def test_feed_volume_counts_late_lines_and_replays_once(spark, tmp_path):
     landing, sink, ckpt = (str(tmp_path / n) for n in ("landing", "sink", "ckpt"))
     os.makedirs(landing)
-    for i, rows in enumerate(BATCHES):
+    for i, rows in enumerate(reversed(BATCHES)):
         _write(landing, i, rows)
+        os.utime(os.path.join(landing, f"part-{i:03d}.parquet"), (i + 1, i + 1))  # files are read from the oldest
     query = jobs.start_feed_volume(jobs.stream_table(spark, landing, FEED_SCHEMA), sink, ckpt)
     query.processAllAvailable()
-    watermark = query.lastProgress["eventTime"]["watermark"]
     query.stop()
-    emitted = spark.read.parquet(sink)
-    feed = spark.read.parquet(landing)
-    final = emitted.unionByName(jobs.open_windows(feed, F.to_timestamp(F.lit(watermark))))
+    jobs.volume_batch(spark.read.parquet(os.path.join(landing, "part-000.parquet")), 0, sink)
+    final = jobs.feed_volume(spark.read.parquet(sink))
     got = [(r["window_start"], r["site"], r["lines"], r["records"]) for r in final.collect()]
+
     def h(m):
         return (T0 + dt.timedelta(minutes=m)).replace(minute=0, tzinfo=None)
 
@@ -117,4 +118,14 @@ def test_feed_volume_windows_match_batch_counts(spark, tmp_path):
     ], key=lambda r: (r[0], r[1] or ""))
     got = sorted(got, key=lambda r: (r[0], r[1] or ""))
     assert got == want
-    assert emitted.count() >= 4
+
+
+def test_streams_do_not_depend_on_the_order_of_files(spark, tmp_path):
+    source, base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path)
+    for name in ("cells", "scrape_feed", "column_families", "gazetteer"):
+        table = load_table(spark, source, name)
+        files = 6 if name in ("cells", "scrape_feed") else 1
+        table.repartition(files, F.rand(7)).write.parquet(f"{base}/{name}.parquet")
+    for job in (jobs.stream_feed_volume, jobs.stream_load_scrapes, jobs.stream_extract_feed_entities, jobs.stream_enrich_table):
+        one, many = (sorted(map(repr, job(spark, folder).collect())) for folder in (source, base))
+        assert one == many, job.__name__

@@ -4,7 +4,7 @@ The steps, with tag names matched case-insensitively and broken markup
 tolerated:
 
 1. remove ``script`` and ``style`` elements and comments, then ``head``,
-   ``nav``, ``header``, ``footer`` and ``aside`` elements;
+   ``nav``, ``header``, ``footer`` and ``aside`` elements, nested ones too;
 2. keep the first ``article`` element if there is one, else all that is left;
 3. a paragraph runs from a ``<p>`` tag to the next ``<p>``, ``</p>`` or the end;
 4. in each, ``<br>`` becomes a space, other tags go, character references are
@@ -17,24 +17,31 @@ tolerated:
 
 from __future__ import annotations
 
-from html.entities import name2codepoint
+import json
+from collections.abc import Callable
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Named character references that are decoded: the HTML 4 set plus &apos;.
+# Named character references that are decoded: those of HTML 5.  The common ones
+# of HTML 4 stand first, as a map is searched from its start.
 NAMED_REFERENCES = {f"&{name};": chr(code) for name, code in name2codepoint.items()}
-NAMED_REFERENCES["&apos;"] = "'"
-
-_SCRIPTS = r"(?is)<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)|<!--.*?(?:-->|$)"
-_BLOCKS = r"(?is)<(head|nav|header|footer|aside)\b[^>]*>.*?</\1\s*>"
+NAMED_REFERENCES |= {f"&{name}": text for name, text in html5.items() if name.endswith(";")}
+
+# The rest of a tag after its name; a quoted attribute value may hold ">".
+_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+_SCRIPTS = rf"(?is)<(script|style)\b{_REST}.*?(?:</\1\s*>|$)|<!--.*?(?:-->|$)"
+_BLOCK_TAG = r"(?i)<(/?)(?:head|nav|header|footer|aside)\b"
+# A block without another of its name inside.
+_INNER_BLOCK = rf"(?i)<(head|nav|header|footer|aside)\b{_REST}(?:[^<]++|<(?!/?\1\b))*+</\1\s*>"
 _ARTICLE_OPEN = r"(?is)<article\b"
-_ARTICLE = r"(?is)<article\b[^>]*>(.*?)(?:</article\s*>|$)"
-_P_OPEN = r"(?i)<p\b[^>]*>"
+_ARTICLE = rf"(?is)<article\b{_REST}(.*?)(?:</article\s*>|$)"
+_P_OPEN = rf"(?i)<p\b{_REST}"
 _P_CLOSE = r"(?i)</p\s*>"
-_BR = r"(?i)<br\b[^>]*>"
-_TAG = r"<[^>]*>"
-_ANCHOR = r"(?is)<a\b[^>]*>(.*?)(?:</a\s*>|$)"
+_BR = rf"(?i)<br\b{_REST}"
+_TAG = rf"<[A-Za-z/!?]{_REST}"
+_ANCHOR = rf"(?is)<a\b{_REST}(.*?)(?:</a\s*>|$)"
 _REFERENCE_PIECES = r"&#[0-9]{1,8};|&#[xX][0-9a-fA-F]{1,8};|&[A-Za-z][A-Za-z0-9]*;|[^&]+|&"
 
 
@@ -47,7 +54,7 @@ def _code_point_text(code: Column) -> Column:
 
 def decode_references(text: Column) -> Column:
     """Decode named and numeric character references in one pass."""
-    names = F.create_map(*[F.lit(x) for pair in NAMED_REFERENCES.items() for x in pair])
+    names = F.from_json(F.lit(json.dumps(NAMED_REFERENCES)), "map<string,string>")
     pieces = F.regexp_extract_all(text, F.lit(_REFERENCE_PIECES), 0)
 
     def one(p: Column) -> Column:
@@ -73,10 +80,31 @@ def clean_fragment(html: Column) -> Column:
     return F.regexp_replace(text, r"^ | $", "")
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    # use(value), with value computed once however often it is used.
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _without_blocks(body: Column) -> Column:
+    # Each pass removes the innermost blocks, so the deepest nesting tells how many are needed.
+    depth = F.aggregate(
+        F.regexp_extract_all(body, F.lit(_BLOCK_TAG), 1),
+        F.struct(F.lit(0).alias("open"), F.lit(0).alias("most")),
+        lambda acc, slash: _deeper(acc, F.greatest(acc["open"] + F.when(slash == "", 1).otherwise(-1), F.lit(0))),
+        lambda acc: acc["most"],
+    )
+    passes = F.array_repeat(F.lit(0), depth)
+    return F.aggregate(passes, body, lambda left, _: F.regexp_replace(left, _INNER_BLOCK, ""))
+
+
+def _deeper(acc: Column, opened: Column) -> Column:
+    return F.struct(opened.alias("open"), F.greatest(acc["most"], opened).alias("most"))
+
+
 def article_text(html: Column) -> Column:
     """The article text of an HTML page (see the module notes)."""
-    body = F.regexp_replace(F.regexp_replace(html, _SCRIPTS, ""), _BLOCKS, "")
-    body = F.when(body.rlike(_ARTICLE_OPEN), F.regexp_extract(body, _ARTICLE, 1)).otherwise(body)
+    body = _bind(F.regexp_replace(html, _SCRIPTS, ""), _without_blocks)
+    body = _bind(body, lambda b: F.when(b.rlike(_ARTICLE_OPEN), F.regexp_extract(b, _ARTICLE, 1)).otherwise(b))
     # Everything before the first <p> tag is not a paragraph.
     chunks = F.slice(F.split(body, _P_OPEN), 2, 1 << 30)
     paragraphs = F.transform(chunks, lambda c: F.split(c, _P_CLOSE, 2)[0])

@@ -1,14 +1,10 @@
-"""Orderings and size guards shared by the cell and report jobs."""
+"""Orderings shared by the cell and report jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join may broadcast.  Lookup tables such as
-# declared families and the gazetteer are checked against it before each use.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def newest_order(version: str = "version", value: str = "value") -> Column:
     """Sort key of a cell version: higher version first, then a non-null value,
@@ -21,17 +17,6 @@ def newest_order(version: str = "version", value: str = "value") -> Column:
     )
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most that many."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when its size is proven small, else leave the
-    choice of a shuffled join to Spark."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def top_k_per_group(
     df: DataFrame,
     group_cols: list[str],

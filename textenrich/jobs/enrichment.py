@@ -27,7 +27,7 @@ from textenrich.operators.cells import (
     entity_cells_of_store,
     require_text,
 )
-from textenrich.functions.ordering import newest_order, small_side
+from textenrich.functions.ordering import newest_order
 from textenrich.operators.inference import Model, shape_labeller
 from textenrich.plans import extract as plan
 from textenrich.schemas import ARTICLES, CELL_COLUMNS, ENTITIES_OUT, ORIG, PAGES_RAW, TEXT_QUALIFIER
@@ -51,7 +51,7 @@ def entity_candidates(
     """Cells to append for ``entities`` (``row_key, label, mention``) in
     ``store``: declared labels only, minus those already written."""
     families = declared_families(column_families, store)
-    declared = entities.join(small_side(families), entities["label"] == families["family"], "left_semi")
+    declared = entities.join(families, entities["label"] == families["family"], "left_semi")
     cand = declared.select(
         "row_key", F.col("label").alias("family"), F.col("mention").alias("qualifier")
     ).distinct()

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textenrich.functions.hosts import url_host
-from textenrich.functions.ordering import fits_broadcast, top_k_per_group
+from textenrich.functions.ordering import top_k_per_group
 from textenrich.jobs import common
-from textenrich.operators.cells import documents_from_cells, entity_cells_of_store
-from textenrich.schemas import ARTICLES
+from textenrich.operators.cells import cells_of, documents_from_cells, entity_cells_of_store, keep_declared_families
+from textenrich.schemas import ARTICLES, ORIG
 
 
 def stored_entities(spark: SparkSession, base: str, store: str = ARTICLES) -> DataFrame:
@@ -95,7 +95,9 @@ def entity_cooccurrence(spark: SparkSession, base: str, store: str = ARTICLES, m
 def approx_distinct_mentions(spark: SparkSession, base: str, store: str = ARTICLES, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct qualifiers per family (HyperLogLog++, relative
     standard deviation ``rsd``)."""
-    return stored_entities(spark, base, store).groupBy("family").agg(
+    # Repeated cells and versions do not change the estimate, so they stay.
+    cells = keep_declared_families(cells_of(common.cells(spark, base), store), common.column_families(spark, base))
+    return cells.where(F.col("family") != F.lit(ORIG)).groupBy("family").agg(
         F.approx_count_distinct("qualifier", rsd).cast("double").alias("mentions")
     )
 
@@ -110,8 +112,7 @@ def approx_top_mentions(
     ``sample_target`` times; candidates at half the threshold in the sample
     are kept, so a qualifying entity is missed only with negligible
     probability.  Their document counts are then taken exactly over all
-    documents, joining the candidates, whose number is bounded by the
-    sample, by broadcast after a size check.
+    documents.
     """
     ents = stored_entities(spark, base, store).select("row_key", "family", "qualifier")
     total_docs = ents.select("row_key").distinct().count()
@@ -123,8 +124,6 @@ def approx_top_mentions(
     in_sample = F.pmod(F.xxhash64("row_key"), F.lit(buckets)) < F.lit(int(math.ceil(rate * buckets)))
     sampled = ents.where(in_sample).groupBy("family", "qualifier").agg(F.count("*").alias("n"))
     candidates = sampled.where(F.col("n") >= F.lit(0.5 * threshold * rate)).select("family", "qualifier")
-    if fits_broadcast(candidates):
-        candidates = F.broadcast(candidates)
     exact = ents.join(candidates, ["family", "qualifier"], "left_semi").groupBy("family", "qualifier").agg(
         F.count("*").cast("double").alias("documents")
     )

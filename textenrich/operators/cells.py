@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textenrich.functions.ordering import global_rank, newest_order, small_side
+from textenrich.functions.ordering import global_rank, newest_order
 from textenrich.schemas import CELL_COLUMNS, CELL_KEY, ORIG, SCRAPE_FIELDS, TEXT_QUALIFIER
 from textenrich.sources.tables import TableSpec, partition_columns, write_table
 
@@ -90,7 +90,7 @@ def entity_cells_of_store(cells: DataFrame, column_families: DataFrame, store: s
     return (
         cells_of(cells, store)
         .where(F.col("family") != F.lit(ORIG))
-        .join(small_side(families), "family", "left_semi")
+        .join(families, "family", "left_semi")
         .groupBy("row_key", "family", "qualifier")
         .agg(F.max("version").alias("version"))
     )
@@ -99,7 +99,7 @@ def entity_cells_of_store(cells: DataFrame, column_families: DataFrame, store: s
 def keep_declared_families(cells: DataFrame, column_families: DataFrame) -> DataFrame:
     """Keep cells whose (store, family) is declared, compared exactly."""
     declared = column_families.select("store", "family").distinct()
-    return cells.join(small_side(declared), ["store", "family"], "left_semi").select(*CELL_COLUMNS)
+    return cells.join(declared, ["store", "family"], "left_semi").select(*CELL_COLUMNS)
 
 
 def upsert_cells(cells: DataFrame, batch: DataFrame, store: str | None = None) -> DataFrame:
@@ -124,7 +124,7 @@ def compact_cells(cells: DataFrame, column_families: DataFrame, salt_buckets: in
     so one cell with a huge history is spread over ``salt_buckets`` tasks.
     """
     limits = column_families.select("store", "family", "max_versions").distinct()
-    declared = cells.join(small_side(limits), ["store", "family"], "inner")
+    declared = cells.join(limits, ["store", "family"], "inner")
     key = list(CELL_KEY)
     versions = declared.groupBy(*key, "version", "max_versions").agg(
         F.max(F.struct(F.col("value").isNotNull().alias("has_value"), "value")).alias("_newest")

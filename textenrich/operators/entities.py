@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textenrich.functions.ordering import small_side
 from textenrich.schemas import CELL_COLUMNS
 
 
@@ -68,7 +67,7 @@ def dropped_entity_labels(cells: DataFrame, column_families: DataFrame, store: s
     declared = column_families.where(F.col("store") == F.lit(store)).select("family").distinct()
     return (
         cells.where(F.col("store") == F.lit(store))
-        .join(small_side(declared), "family", "left_anti")
+        .join(declared, "family", "left_anti")
         .groupBy("family")
         .agg(F.count("*").alias("cells"), F.countDistinct("row_key").alias("documents"))
     )

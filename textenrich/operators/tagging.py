@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textenrich.functions.ordering import small_side
 from textenrich.functions.text import tokens_of
 from textenrich.schemas import OUTSIDE
 
@@ -73,7 +72,7 @@ def name_matches(tokens: DataFrame, phrases: DataFrame, key: str = "row_key") ->
     """The winning gazetteer label of every covered token: ``key, pos, sent,
     text, label``.  ``tokens`` rows need ``next``, the following words of the
     sentence, at least as many as the longest phrase minus one."""
-    p = small_side(phrases)
+    p = phrases
     hits = tokens.join(p, tokens["text"] == p["first"]).where(
         (F.size("next") >= F.col("n") - 1) & (F.slice("next", 1, F.greatest(F.col("n") - 1, F.lit(0))) == F.col("rest"))
     )

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from textenrich.functions.html import article_text
 from textenrich.functions.text import render_parts
 from textenrich.operators.inference import Model, tag_sentences
-from textenrich.functions.ordering import small_side
 from textenrich.operators.rules import sentence_rule_labels
 from textenrich.operators.spans import distinct_entities, drop_outside, merge_spans, render_mentions
 from textenrich.operators.tagging import longest_phrase, name_matches, phrase_table
@@ -93,7 +92,7 @@ def labelled_tokens(docs: DataFrame, gazetteer: DataFrame, text_col: str = TEXT_
         ),
     )
     rows = sents.select(key, F.inline(toks))
-    p = small_side(phrases)
+    p = phrases
     matched = rows.join(
         p,
         (rows["text"] == p["first"])

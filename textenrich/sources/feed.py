@@ -37,6 +37,8 @@ _WRAPPED = T.ArrayType(SCRAPE_SCHEMA)
 # Follows the line as another array element.  Where a line closes the array
 # itself, as the last line of a dumped array does, the element is not reached.
 _END = "end of line 5d1f0c"
+# How Spark writes a number with a fraction or exponent, whatever its text in the line.
+_FLOAT = r"^-?(?:[0-9]+\.[0-9]+(?:E-?[0-9]+)?|Infinity)$"
 _BLANK = r"(?U)^\s*$"
 
 
@@ -56,10 +58,16 @@ def parse_line(line: Column) -> Column:
     first = F.get(parsed, 0)
     return F.struct(
         status.alias("status"),
-        *[F.when(status == "record", first[f]).alias(f) for f in SCRAPE_FIELDS],
+        *[F.when(status == "record", _exact_number(line, f, first[f])).alias(f) for f in SCRAPE_FIELDS],
     )
 
 
+def _exact_number(line: Column, field: str, value: Column) -> Column:
+    # Spark reads 1e5 as 100000.0; the field must hold the number as the line has it.
+    text = F.regexp_extract(line, rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(value.rlike(_FLOAT) & (text != ""), text).otherwise(value)
+
+
 def parse_feed(feed: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``status`` and the three record fields to every feed row."""
     return feed.withColumn("_parsed", parse_line(F.col(line_col))).select(

@@ -1,18 +1,17 @@
 """Structured Streaming versions of the load, extraction and enrich jobs.
 
 Each job reads a table as a stream of appended files, keeps its progress in a
-checkpoint folder and writes to a sink table:
+checkpoint folder and appends to a sink table.  Files may arrive in any order.
 
-* ``feed_volume_stream`` counts lines and records per site in tumbling hours
-  of arrival time with a watermark, emitting each hour once it is complete
-  (append mode);
-* the record jobs run each micro-batch through the batch operators in
-  ``foreachBatch`` and append only rows the sink does not hold yet, so a
-  batch replayed after a failure writes nothing twice.
+No batch reads what earlier ones wrote.  A batch replayed after a failure, or
+a record delivered again later, can leave repeated rows in the sink, and each
+sink has a reader that resolves them: ``feed_volume``, ``loaded_cells``, or
+``distinct()`` where repeats are equal in every column.  A sink belongs to one
+checkpoint folder.
 
 The ``(spark, base)`` functions run a job over a whole table to the end of
 its input, in a fresh folder under the shared checkpoint folder, and return
-the final sink contents.
+the resolved sink contents.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ from textenrich.jobs import common
 from textenrich.jobs import extraction as extraction_sql
 from textenrich.jobs import feed as feed_sql
 from textenrich.operators.cells import declared_families
-from textenrich.functions.ordering import small_side
 from textenrich.plans.extract import extract_entities
 from textenrich.schemas import ARTICLES, CELL_COLUMNS, CELLS_SCHEMA, ORIG, SCRAPE_FIELDS, TEXT_QUALIFIER
 from textenrich.session import scratch_path
@@ -35,6 +33,7 @@ from textenrich.sources.feed import parse_feed
 from textenrich.sources.tables import load_table
 
 WINDOW = "1 hour"
+VOLUME_SCHEMA = "window_start timestamp, site string, lines bigint, records bigint, batch_id bigint"
 
 
 def as_glob(path: str) -> str:
@@ -62,58 +61,41 @@ def _stream_of(spark: SparkSession, base: str, name: str, max_files: int = 1) ->
 # ---------------------------------------------------------------- feed volume
 
 
-def feed_volume_stream(feed: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Lines and records per (hour of arrival, site) as a streaming aggregate
-    with a watermark on ``received_at``."""
-    parsed = parse_feed(feed.select("site", "received_at", "line"))
-    return (
-        parsed.withWatermark("received_at", delay)
-        .groupBy(F.window("received_at", WINDOW).alias("w"), "site")
-        .agg(F.count("*").alias("lines"), F.count_if(F.col("status") == "record").alias("records"))
-        .select(F.col("w.start").alias("window_start"), "site", "lines", "records")
+def volume_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
+    """Append the lines and records that one micro-batch holds of each hour
+    of arrival and site."""
+    parsed = parse_feed(batch.select("site", "received_at", "line"))
+    counts = parsed.groupBy(F.window("received_at", WINDOW)["start"].alias("window_start"), "site").agg(
+        F.count("*").alias("lines"), F.count_if(F.col("status") == "record").alias("records")
     )
+    counts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
+
+
+def feed_volume(counts: DataFrame) -> DataFrame:
+    """Lines and records per hour and site from the counts of all batches.
+
+    A late line adds to its own hour.  A replayed batch counts once.
+    """
+    once = counts.dropDuplicates(["batch_id", "window_start", "site"])
+    return once.groupBy("window_start", "site").agg(F.sum("lines").alias("lines"), F.sum("records").alias("records"))
 
 
 def start_feed_volume(feed: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Append each complete hour to the Parquet folder ``sink``."""
+    """Start counting a feed stream; read the sink with ``feed_volume``."""
     return (
-        feed_volume_stream(feed)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink)
+        feed.writeStream.foreachBatch(lambda df, batch_id: volume_batch(df, batch_id, sink))
         .option("checkpointLocation", checkpoint)
         .start()
     )
 
 
-def open_windows(feed: DataFrame, watermark) -> DataFrame:
-    """Hours still open at the end of a finite input (ending after the
-    watermark), counted in batch from the lines they hold."""
-    parsed = parse_feed(feed.select("site", "received_at", "line"))
-    w = F.window("received_at", WINDOW)
-    counted = parsed.groupBy(w.alias("w"), "site").agg(
-        F.count("*").alias("lines"), F.count_if(F.col("status") == "record").alias("records")
-    )
-    return counted.where(F.col("w.end") > F.lit(watermark)).select(
-        F.col("w.start").alias("window_start"), "site", "lines", "records"
-    )
-
-
 def stream_feed_volume(spark: SparkSession, base: str) -> DataFrame:
-    """Run the feed monitor over the whole feed and return every hour: the
-    hours the stream emitted, plus the hours still open when input ended."""
+    """Run the feed monitor over the whole feed and return every hour."""
     sink, ckpt = scratch_path(spark, "feed-volume"), scratch_path(spark, "feed-volume-ckpt")
     query = start_feed_volume(_stream_of(spark, base, "scrape_feed"), sink, ckpt)
     query.processAllAvailable()
-    watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
     query.stop()
-    schema = "window_start timestamp, site string, lines bigint, records bigint"
-    emitted = spark.read.schema(schema).parquet(sink)
-    feed = common.scrape_feed(spark, base)
-    if watermark is None:
-        return open_windows(feed, "0001-01-01T00:00:00Z")
-    wm = F.to_timestamp(F.lit(watermark))
-    return emitted.unionByName(open_windows(feed, wm))
+    return feed_volume(_read_sink(spark, sink, VOLUME_SCHEMA))
 
 
 # -------------------------------------------------------------- record sinks
@@ -129,31 +111,6 @@ def _read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _append_new(batch: DataFrame, sink: str, keys: list[str]) -> None:
-    """Append the rows of ``batch`` whose ``keys`` the Parquet sink lacks.
-
-    A replayed micro-batch finds its rows already written and adds nothing.
-    The sink is probed only for the batch's own keys: they are broadcast when
-    their count is proven small, so the sink is scanned without a shuffle.
-    """
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        try:
-            stored = spark.read.parquet(sink)
-        except Exception as exc:  # the sink folder does not exist before the first write
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                raise
-            stored = None
-        if stored is not None:
-            wanted = batch.select(*keys).distinct()
-            existing = stored.select(*keys).join(small_side(wanted), keys, "left_semi").distinct()
-            batch = batch.join(existing, keys, "left_anti")
-        batch.write.mode("append").parquet(sink)
-    finally:
-        batch.unpersist()
-
-
 def _first_records(batch: DataFrame) -> DataFrame:
     """Distinct records of a feed batch with their content key and the
     arrival of their earliest line."""
@@ -176,11 +133,20 @@ def load_batch(batch: DataFrame, sink: str, store: str) -> None:
     cells = long.where(F.col("value").isNotNull()).select(
         F.lit(store).alias("store"), "row_key", F.lit(ORIG).alias("family"), "qualifier", "value", "version"
     )
-    _append_new(cells, sink, ["row_key"])
+    cells.write.mode("append").parquet(sink)
+
+
+def loaded_cells(cells: DataFrame) -> DataFrame:
+    """One cell per field of each record, at the version of its earliest line."""
+    key = ["store", "row_key", "family", "qualifier"]
+    # Content keys: every copy of a cell has the same value.
+    first = cells.groupBy(*key).agg(F.any_value("value").alias("value"), F.min("version").alias("version"))
+    return first.select(*CELL_COLUMNS)
 
 
 def start_load_scrapes(feed: DataFrame, sink: str, checkpoint: str, store: str = ARTICLES) -> StreamingQuery:
-    """Start the streaming load of a feed stream into orig cells at ``sink``."""
+    """Start the streaming load of a feed stream into orig cells at ``sink``;
+    read them with ``loaded_cells``."""
     return (
         feed.writeStream.foreachBatch(lambda df, _id: load_batch(df, sink, store))
         .option("checkpointLocation", checkpoint)
@@ -194,13 +160,13 @@ def stream_load_scrapes(spark: SparkSession, base: str, store: str = ARTICLES) -
     query = start_load_scrapes(_stream_of(spark, base, "scrape_feed"), sink, ckpt, store)
     query.processAllAvailable()
     query.stop()
-    return spark.read.parquet(sink).select(*CELL_COLUMNS)
+    return loaded_cells(_read_sink(spark, sink, CELLS_SCHEMA))
 
 
 def feed_entities_batch(batch: DataFrame, gazetteer: DataFrame, sink: str) -> None:
     """One micro-batch of streaming extraction from the raw feed."""
     records = _first_records(batch).where(F.col(TEXT_QUALIFIER).isNotNull()).select("row_key", TEXT_QUALIFIER)
-    _append_new(extract_entities(records, gazetteer), sink, ["row_key"])
+    extract_entities(records, gazetteer).write.mode("append").parquet(sink)
 
 
 def start_extract_feed_entities(feed: DataFrame, gazetteer: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
@@ -219,7 +185,7 @@ def stream_extract_feed_entities(spark: SparkSession, base: str) -> DataFrame:
     query.processAllAvailable()
     query.stop()
     schema = "row_key string, label string, mention string, first_pos int"
-    return _read_sink(spark, sink, schema)
+    return _read_sink(spark, sink, schema).distinct()
 
 
 def enrich_batch(batch: DataFrame, gazetteer: DataFrame, column_families: DataFrame, sink: str, store: str) -> None:
@@ -238,7 +204,7 @@ def enrich_batch(batch: DataFrame, gazetteer: DataFrame, column_families: DataFr
     )
     found = extract_entities(texts, gazetteer, key="doc")
     families = declared_families(column_families, store)
-    declared = found.join(small_side(families), found["label"] == families["family"], "left_semi")
+    declared = found.join(families, found["label"] == families["family"], "left_semi")
     cells = declared.select(
         F.lit(store).alias("store"),
         F.col("doc.row_key").alias("row_key"),
@@ -247,7 +213,7 @@ def enrich_batch(batch: DataFrame, gazetteer: DataFrame, column_families: DataFr
         F.lit("").alias("value"),
         (F.col("doc.version") + 1).alias("version"),
     ).distinct()
-    _append_new(cells, sink, ["row_key", "family", "qualifier", "version"])
+    cells.write.mode("append").parquet(sink)
 
 
 def start_enrich_table(
@@ -270,7 +236,7 @@ def stream_enrich_table(spark: SparkSession, base: str, store: str = ARTICLES) -
     )
     query.processAllAvailable()
     query.stop()
-    return _read_sink(spark, sink, CELLS_SCHEMA)
+    return _read_sink(spark, sink, CELLS_SCHEMA).distinct()
 
 
 # Reference SQL (DuckDB, tables as views under their own names): what each
