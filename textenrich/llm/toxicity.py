@@ -6,8 +6,8 @@ corrected by the share of toxic text, the class prior.  That correction can
 turn negative when the model overfits; a non-negative estimator then steps back
 instead of following it.
 
-The model is linear in the distinct words and word beginnings of a text, hashed
-to a fixed number of features.  It uses only features whose frequency in toxic
+The model is linear in the distinct words and word beginnings of a text, and in
+which of them repeat, hashed to a fixed number of features.  It uses only features whose frequency in toxic
 texts clearly differs from the rest.  It is fitted with numpy on a bounded
 sample and applied to whole texts on the executors.
 """
@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 from textenrich.llm import words
 from textenrich.sources.tables import load_table
 
-FEATURES = 1 << 18
+FEATURES = 1 << 22
 # Largest samples that the model is fitted on, in texts.
 MAX_TOXIC = 5_000
 MAX_UNLABELLED = 20_000
 # Bytes of the word beginnings that count as features beside whole words.
 BEGINNINGS = (4, 6)
+# How often a word or beginning must occur in a text for each further feature.
+# Clean text can hold a toxic word's beginning by chance, but seldom repeats it.
+REPEATS = (2, 3, 5)
 # Standard deviations by which a feature must differ between the samples.
 CLEAR = 3.5
 
@@ -42,7 +45,8 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def word_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed words and word beginnings of each text, with offsets."""
+    """Distinct hashed words and word beginnings of each text, and those that
+    repeat, with offsets."""
     data, offsets = words.utf8(column)
     data = words.LOWER[data]
     starts, ends, firsts = words.split(data, offsets, _WORD)
@@ -52,6 +56,12 @@ def word_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         longer = ends - starts >= size
         begin = starts[longer]
         found.append(text[longer] + _bucket(words.mix(words.hash_spans(data, begin, begin + size) + np.uint64(size))))
+    pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+    found = [pairs]
+    for least in REPEATS:
+        often = pairs[counts >= least]
+        hashed = words.mix((often % FEATURES * 8 + least).astype(np.uint64))
+        found.append(often // FEATURES * FEATURES + _bucket(hashed))
     pairs = np.unique(np.concatenate(found))
     return (pairs % FEATURES).astype(np.int32), np.searchsorted(pairs, np.arange(len(firsts)) * FEATURES)
 
