@@ -43,3 +43,13 @@ def test_no_line_is_lost_that_no_earlier_document_holds(spark):
         assert [x for x in lines if x not in seen] == [x for x in (got[i] or "").split("\n") if x not in seen] or not got[i]
         seen.update(lines)
     assert drop_shared_lines(documents(spark, [])).count() == 0
+
+
+def test_a_long_line_goes_however_many_documents_hold_it(spark):
+    got = cleaned(spark, [(i, f"own {i}\n{LONG.format(0)}\nown end {i}") for i in range(1, 60)])
+    assert got == {i: f"own {i}\n{LONG.format(0)}\nown end {i}" if i == 1 else f"own {i}\nown end {i}" for i in range(1, 60)}
+
+
+def test_blank_lines_do_not_part_a_block(spark):
+    rows = [(1, "a\n\nb\n\nc"), (2, "x\n\na\n\nb\n \nc\ny"), (3, "\na\n\nb\nc\n")]
+    assert cleaned(spark, rows) == {1: rows[0][1], 2: "x\n\ny", 3: ""}

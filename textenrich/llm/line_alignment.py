@@ -7,9 +7,9 @@ aligned as a patience diff does: lines that are unique on both sides, in the
 longest sequence that keeps the order of both.  A repeated line is told apart by
 its number within the document, which makes all lines unique.
 
-An aligned block is deleted from the later document if it holds a rare line of
-some length.  Short lines and lines that very many documents share say little
-about a common origin, so a block of such lines alone must be several lines long.
+An aligned block is deleted from the later document if it has some length in
+bytes, however many documents hold it, or several lines.  A few short lines say
+little about a common origin.  Blank lines don't part a block, and go with it.
 """
 
 from __future__ import annotations
@@ -27,11 +27,9 @@ from textenrich.llm import words
 from textenrich.llm.scratch import Scratch
 from textenrich.sources.tables import load_table
 
-# Most documents that may hold a line for it to prove a common origin.
-RARE_DOCUMENTS = 20
-RARE_BYTES = 40
-# Lines in a block without such a line.
-COMMON_BLOCK = 3
+# Bytes or lines that make a block long enough to be deleted.
+BLOCK_BYTES = 40
+BLOCK_LINES = 3
 
 _IN_LINE = np.ones(256, bool)
 _IN_LINE[0x0A] = False
@@ -41,7 +39,10 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in words.slices(batches, "text"):
         data, offsets = words.utf8(part.column("text"))
         starts, ends, firsts = words.split(data, offsets, _IN_LINE)
-        text = np.repeat(np.arange(part.num_rows), np.diff(firsts))
+        inked = np.concatenate(([0], np.cumsum(data > 0x20)))
+        filled = inked[ends] > inked[starts]
+        text = np.repeat(np.arange(part.num_rows), np.diff(firsts))[filled]
+        starts, ends = starts[filled], ends[filled]
         breaks = np.flatnonzero(data == 0x0A)
         number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[text])
         hashes = words.hash_spans(data, starts, ends)
@@ -55,9 +56,11 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             {
                 "id": part.column("id").take(pa.array(text)),
                 "version": part.column("version").take(pa.array(text)),
+                # Its place in the text, and among the lines that aren't blank.
                 "number": pa.array(number, pa.int32()),
+                "place": pa.array(np.arange(len(text)) - np.searchsorted(text, text), pa.int32()),
                 "line": words.mix(hashes + repeat).view(np.int64),
-                "long": pa.array(ends - starts >= RARE_BYTES),
+                "size": pa.array(ends - starts, pa.int32()),
             }
         )
 
@@ -88,16 +91,16 @@ def align(pairs: list[tuple[int, int]]) -> list[int]:
 
 def duplicate_lines(matches: list[dict]) -> list[int]:
     """Lines to delete from one document, given its lines' places in earlier ones."""
-    gone: list[int] = []
-    rows = sorted({(m["holder"], m["number"], m["place"], m["rare"]) for m in matches})
+    gone: set[int] = set()
+    rows = sorted({(m["holder"], m["place"], m["held"], m["number"], m["size"]) for m in matches})
     for _, shared in groupby(rows, key=lambda r: r[0]):
         shared = list(shared)
         aligned = [shared[i] for i in align([(r[1], r[2]) for r in shared])]
         # Consecutive lines on both sides have the same key.
         blocks = groupby(enumerate(aligned), key=lambda x: (x[1][1] - x[0], x[1][2] - x[0]))
         for block in ([r for _, r in b] for _, b in blocks):
-            if len(block) >= COMMON_BLOCK or any(r[3] for r in block):
-                gone += [r[1] for r in block]
+            if len(block) >= BLOCK_LINES or sum(r[4] for r in block) >= BLOCK_BYTES:
+                gone.update(range(block[0][3], block[-1][3] + 1))
     return sorted(gone)
 
 
@@ -122,23 +125,18 @@ def drop_shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), version.alias("version"), F.col(text_column).cast("string").alias("text")
     )
-    lines = scratch.table(texts.mapInArrow(_lines, "id long, version long, number int, line long, long boolean"))
+    lines = scratch.table(texts.mapInArrow(_lines, "id long, version long, number int, place int, line long, size int"))
     first = scratch.table(
         lines.groupBy("line")
-        .agg(F.min(F.struct("id", "number")).alias("first"), F.max("id").alias("last"), F.count("*").alias("documents"), F.max("long").alias("long"))
+        .agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
         .where("first.id < last")
-        .select(
-            "line",
-            F.col("first.id").alias("holder"),
-            F.col("first.number").alias("place"),
-            (F.col("long") & (F.col("documents") <= RARE_DOCUMENTS)).alias("rare"),
-        )
+        .select("line", F.col("first.id").alias("holder"), F.col("first.place").alias("held"))
     )
     gone = scratch.table(
         lines.join(first, "line")
         .where("holder < id")
         .groupBy("id", "version")
-        .agg(F.collect_list(F.struct("holder", "number", "place", "rare")).alias("matches"))
+        .agg(F.collect_list(F.struct("holder", "held", "number", "place", "size")).alias("matches"))
         .mapInArrow(_delete, "id long, version long, gone array<int>")
         .where(F.size("gone") > 0)
     )
@@ -151,6 +149,8 @@ def drop_shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column: s
     )
     split = F.split(F.col(text_column), "\n")
     kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("lines gone", i)), "\n")
+    # Blank lines around a text that is gone would be left of it.
+    kept = F.when(kept.rlike(r"[^\x00-\x20]"), kept).otherwise("")
     return joined.select(
         *[F.when(F.col("lines gone").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_column else F.col(c) for c in rest],
         F.when(F.col(text_column).isNull(), 0).otherwise(F.size(split)).cast("long").alias("n_lines"),
