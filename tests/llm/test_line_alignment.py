@@ -53,3 +53,8 @@ def test_a_long_line_goes_however_many_documents_hold_it(spark):
 def test_blank_lines_do_not_part_a_block(spark):
     rows = [(1, "a\n\nb\n\nc"), (2, "x\n\na\n\nb\n \nc\ny"), (3, "\na\n\nb\nc\n")]
     assert cleaned(spark, rows) == {1: rows[0][1], 2: "x\n\ny", 3: ""}
+
+
+def test_a_block_goes_whose_lines_first_occur_in_different_documents(spark):
+    rows = [(1, "a\n1"), (2, "b\n2"), (3, "c\n3"), (4, "4\na\nb\nc\nd"), (5, "5\na\n\nb\nc\n6")]
+    assert cleaned(spark, rows) == {**dict(rows), 5: "5\n6"}

@@ -7,6 +7,11 @@ aligned as a patience diff does: lines that are unique on both sides, in the
 longest sequence that keeps the order of both.  A repeated line is told apart by
 its number within the document, which makes all lines unique.
 
+The lines of a copied block can first occur in different documents, none of them
+the one that holds the block.  So each short run of lines that is long enough to
+be deleted also points to the first document that holds it.  Such a run is
+aligned by itself, and longer blocks are made of overlapping runs.
+
 An aligned block is deleted from the later document if it has some length in
 bytes, however many documents hold it, or several lines.  A few short lines say
 little about a common origin.  Blank lines don't part a block, and go with it.
@@ -52,15 +57,27 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(len(order))
         repeat = np.empty(len(order), np.uint64)
         repeat[order] = place - np.maximum.accumulate(np.where(fresh, place, 0))
+        sizes = ends - starts
+        # Index of the first line, number of lines, hash and bytes of each run.
+        runs = [(place, np.ones(len(place), np.int64), words.mix(hashes + repeat), sizes)]
+        run, size = hashes, sizes
+        for n in range(2, BLOCK_LINES + 1):
+            run, size = words.mix(words.mix(run[:-1]) + hashes[n - 1 :]), size[:-1] + sizes[n - 1 :]
+            at = np.flatnonzero((text[: len(run)] == text[n - 1 :]) & ((size >= BLOCK_BYTES) | (n == BLOCK_LINES)))
+            runs.append((at, np.full(len(at), n), run[at], size[at]))
+        first, count, run, size = (np.concatenate(x) for x in zip(*runs))
+        owner = pa.array(text[first])
         yield pa.record_batch(
             {
-                "id": part.column("id").take(pa.array(text)),
-                "version": part.column("version").take(pa.array(text)),
-                # Its place in the text, and among the lines that aren't blank.
-                "number": pa.array(number, pa.int32()),
-                "place": pa.array(np.arange(len(text)) - np.searchsorted(text, text), pa.int32()),
-                "line": words.mix(hashes + repeat).view(np.int64),
-                "size": pa.array(ends - starts, pa.int32()),
+                "id": part.column("id").take(owner),
+                "version": part.column("version").take(owner),
+                # Places of the first and last line in the text, and of the first among the lines that aren't blank.
+                "number": pa.array(number[first], pa.int32()),
+                "last": pa.array(number[first + count - 1], pa.int32()),
+                "place": pa.array((place - np.searchsorted(text, text))[first], pa.int32()),
+                "run": run.view(np.int64),
+                "lines": pa.array(count, pa.int32()),
+                "size": pa.array(size, pa.int32()),
             }
         )
 
@@ -90,9 +107,12 @@ def align(pairs: list[tuple[int, int]]) -> list[int]:
 
 
 def duplicate_lines(matches: list[dict]) -> list[int]:
-    """Lines to delete from one document, given its lines' places in earlier ones."""
+    """Lines to delete from one document, given the places of its lines and runs in earlier ones."""
     gone: set[int] = set()
-    rows = sorted({(m["holder"], m["place"], m["held"], m["number"], m["size"]) for m in matches})
+    for m in matches:
+        if m["lines"] > 1:
+            gone.update(range(m["number"], m["last"] + 1))
+    rows = sorted({(m["holder"], m["place"], m["held"], m["number"], m["size"]) for m in matches if m["lines"] == 1})
     for _, shared in groupby(rows, key=lambda r: r[0]):
         shared = list(shared)
         aligned = [shared[i] for i in align([(r[1], r[2]) for r in shared])]
@@ -125,18 +145,18 @@ def drop_shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), version.alias("version"), F.col(text_column).cast("string").alias("text")
     )
-    lines = scratch.table(texts.mapInArrow(_lines, "id long, version long, number int, place int, line long, size int"))
+    lines = scratch.table(texts.mapInArrow(_lines, "id long, version long, number int, last int, place int, run long, lines int, size int"))
     first = scratch.table(
-        lines.groupBy("line")
-        .agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
-        .where("first.id < last")
-        .select("line", F.col("first.id").alias("holder"), F.col("first.place").alias("held"))
+        lines.groupBy("run")
+        .agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("latest"))
+        .where("first.id < latest")
+        .select("run", F.col("first.id").alias("holder"), F.col("first.place").alias("held"))
     )
     gone = scratch.table(
-        lines.join(first, "line")
+        lines.join(first, "run")
         .where("holder < id")
         .groupBy("id", "version")
-        .agg(F.collect_list(F.struct("holder", "held", "number", "place", "size")).alias("matches"))
+        .agg(F.collect_list(F.struct("holder", "held", "number", "last", "place", "lines", "size")).alias("matches"))
         .mapInArrow(_delete, "id long, version long, gone array<int>")
         .where(F.size("gone") > 0)
     )
