@@ -26,5 +26,24 @@ def test_branches_repeated_over_a_site_are_removed(spark):
     assert got == {i: f"Story number {i}." for i in range(40)}
 
 
+def test_repeats_inside_the_article_are_removed(spark):
+    page = "<body><article><div class='x'>Same words.</div><p>Story <b>number</b> {}.</p></article></body>"
+    got = texts(spark, [(f"http://d.example/{i}", page.format(i)) for i in range(40)])
+    assert got == {i: f"Story number {i}." for i in range(40)}
+
+
+def test_story_outside_of_article_elements_stays(spark):
+    page = "<body><div class='x'><p>A rather long story, number {0}.</p></div><article>Teaser {0}</article></body>"
+    want = "A rather long story, number {0}.\n\nTeaser {0}"
+    got = texts(spark, [(f"http://e.example/{i}", page.format(i)) for i in range(3)] + [("http://f.example/", page.format(3))])
+    assert got == {i: want.format(i) for i in range(4)}
+
+
+def test_copied_pages_keep_their_story(spark):
+    page = "<body><div id='post-{0}'><p>Story number {0}.</p></div></body>"
+    got = texts(spark, [(f"http://g.example/{i}", page.format(i // 2)) for i in range(8)])
+    assert got == {i: f"Story number {i // 2}." for i in range(8)}
+
+
 def test_empty_table(spark):
     assert texts(spark, []) == {}

@@ -7,8 +7,9 @@ same on most pages is part of the site's frame, and is removed from each of them
 
 Menus and adverts can carry other words on every page, which no count of
 repeats shows, so the names of tags and classes count as presentation too: a
-branch that names itself a menu, footer, form or advert has no importance.  The
-element that names itself the article is kept, also where pages repeat it.
+branch that names itself a menu, footer, form or advert has no importance.  All
+others are judged alike, inside and outside the element that names itself the
+article.  Only an article that pages repeat as a whole stays, as a copied story.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textenrich.functions.hosts import url_host
@@ -56,19 +57,22 @@ _SPACE = re.compile(r"\s+")
 class Page(HTMLParser):
     """Text blocks of a page, without the branches that belong to the frame.
 
-    ``frame`` holds the style paths to leave out.  ``nodes`` gives the tags and
-    text below each style path that no name marks as frame or main element.
+    ``frame`` holds the style paths to leave out, or is None if there is no
+    other page to tell them by.  ``nodes`` gives the tags and text below each
+    style path that no name marks as frame, and those of the page below "".
     """
 
-    def __init__(self, html: str, frame: frozenset[str] = frozenset()):
+    def __init__(self, html: str, frame: frozenset[str] | None = None):
         super().__init__(convert_charrefs=True)
         self.frame = frame
-        # Open elements: tag, style path, whether inside the frame and inside the
-        # main element, and what is recorded for the nodes around.
-        self.open: list[tuple[str, str, bool, bool, tuple[list[str], ...]]] = [("", "", False, False, ())]
+        self.nodes: dict[str, list[str]] = {"": []}
+        # Open elements: tag, style path, whether inside the frame, inside the main
+        # element and inside a copied one, and what is recorded for the nodes around.
+        self.open: list[tuple[str, str, bool, bool, bool, tuple[list[str], ...]]] = [
+            ("", "", False, False, False, (self.nodes[""],))
+        ]
         self.parts: list[str] = []
         self.blocks: list[tuple[bool, str]] = []
-        self.nodes: dict[str, list[str]] = {}
         self.feed(html)
         self.close()
         self._end_block()
@@ -106,24 +110,27 @@ class Page(HTMLParser):
                 if self.open[place][0] in closed:
                     self._close_to(place)
                     break
-        _, path, framed, main, around = self.open[-1]
+        _, path, framed, main, copied, around = self.open[-1]
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        for node in around:
-            node.append(f"<{tag} {named}>")
         if tag in ("html", "body"):
-            self.open.append((tag, path, framed, main, around))
+            self.open.append((tag, path, framed, main, copied, around))
             return
         framed = framed or tag in FRAME or (tag == "header" and not main)
         if named and not framed and tag not in MAIN:
             framed = not FRAME_NAMES.isdisjoint(_NAME.findall(named))
-        main = main or tag in MAIN
-        if not framed and not main:
+        if not framed:
+            for node in around:
+                node.append(f"<{tag} {named}>")
             path = f"{path}/{tag}.{named}"
-            framed = path in self.frame
-            node = self.nodes.setdefault(path, [])
-            if not any(node is other for other in around):
-                around = (*around, node)
-        self.open.append((tag, path, framed, main, around))
+            repeated = path in (self.frame or ())
+            copied = copied or (repeated and tag in MAIN and not main)
+            framed = repeated and not copied
+            # Emphasis and links without a name are part of their sentence.
+            if tag in BLOCKS or named:
+                node = self.nodes.setdefault(path, [])
+                if not any(node is other for other in around):
+                    around = (*around, node)
+        self.open.append((tag, path, framed, main or tag in MAIN, copied, () if framed else around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -135,7 +142,7 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, _, framed, main, around = self.open[-1]
+        _, _, framed, main, _, around = self.open[-1]
         for node in around:
             node.append(data)
         if not framed:
@@ -143,9 +150,15 @@ class Page(HTMLParser):
             self.parts.append(data)
 
     def text(self) -> str:
-        """The blocks of the main element, or of the whole page without one."""
+        """All blocks outside the frame.
+
+        On a page without others to compare it with, a main element that holds
+        most of the text stands for the whole.
+        """
+        every = [text for _, text in self.blocks]
         main = [text for inside, text in self.blocks if inside]
-        return "\n\n".join(main or [text for _, text in self.blocks])
+        lone = self.frame is None and 2 * sum(map(len, main)) > sum(map(len, every))
+        return "\n\n".join(main if lone else every)
 
 
 def _digest(parts: list[str]) -> int:
@@ -154,18 +167,18 @@ def _digest(parts: list[str]) -> int:
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in words.slices(batches, "html", 8 << 20):
-        found: dict[tuple[str, str, int], int] = {}
+        found = set()
         for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
-            for path, inside in Page(html or "").nodes.items():
-                key = (host, path, _digest(inside))
-                found[key] = found.get(key, 0) + 1
-        host, path, seen = zip(*found) if found else ((), (), ())
+            nodes = Page(html or "").nodes
+            page = _digest(nodes[""])
+            found.update((host, path, _digest(inside), page) for path, inside in nodes.items())
+        host, path, seen, page = zip(*found) if found else ((), (), (), ())
         yield pa.record_batch(
             {
                 "host": pa.array(host, pa.string()),
                 "path": pa.array(path, pa.string()),
                 "seen": pa.array(seen, pa.int64()),
-                "pages": pa.array(found.values(), pa.int64()),
+                "page": pa.array(page, pa.int64()),
             }
         )
 
@@ -175,14 +188,22 @@ def site_frames(pages: DataFrame) -> DataFrame:
 
     ``pages`` has (host, html).  A node's importance is the entropy of all that
     stands below it over the pages: 0 if all are the same, 1 if all differ.
-    Returns (host, frame: array of paths).
+    Copies of a page count once.  A branch that only a few of a host's many pages
+    have can be alike by chance or by copying, which adds to its importance.
+    Returns (host, frame: array of paths) for hosts with two pages or more.
     """
-    nodes = pages.mapInArrow(_nodes, "host string, path string, seen long, pages long")
-    contents = nodes.groupBy("host", "path", "seen").agg(F.sum("pages").alias("n"))
+    nodes = pages.mapInArrow(_nodes, "host string, path string, seen long, page long").distinct()
+    contents = nodes.groupBy("host", "path", "seen").agg(F.count("*").alias("n"))
     spread = contents.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("logs"))
-    importance = 1 - F.col("logs") / (F.col("pages") * F.log("pages"))
-    low = spread.where((F.col("pages") >= LEAST_PAGES) & (importance < LEAST_IMPORTANCE))
-    return low.groupBy("host").agg(F.collect_list("path").alias("frame"))
+    spread = spread.where((F.col("pages") >= LEAST_PAGES) | ((F.col("path") == "") & (F.col("pages") > 1))).withColumn("importance", 1 - F.col("logs") / (F.col("pages") * F.log("pages")))
+    low = spread.where((F.col("path") == "") | (F.col("importance") < LEAST_IMPORTANCE))
+    hosts = low.groupBy("host").agg(F.max("pages").alias("most"), F.collect_list(F.struct("path", "pages", "importance")).alias("nodes"))
+
+    def is_frame(node: Column) -> Column:
+        rare = F.log(F.col("most") / node["pages"]) / (2 * node["pages"])
+        return (node["path"] != "") & (node["importance"] + rare < LEAST_IMPORTANCE)
+
+    return hosts.select("host", F.transform(F.filter("nodes", is_frame), lambda node: node["path"]).alias("frame"))
 
 
 def main_texts(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -202,7 +223,7 @@ def main_texts(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.slices(batches, "html", 8 << 20):
             texts = [
-                Page(html or "", frozenset(frame or ())).text()
+                Page(html or "", None if frame is None else frozenset(frame)).text()
                 for html, frame in zip(part.column("html").to_pylist(), part.column("frame").to_pylist())
             ]
             yield pa.record_batch([*(part.column(c) for c in rest), pa.array(texts, pa.string())], [*rest, "text"])
