@@ -32,6 +32,12 @@ def test_repeats_inside_the_article_are_removed(spark):
     assert got == {i: f"Story number {i}." for i in range(40)}
 
 
+def test_repeats_inside_the_article_are_removed_on_small_sites_too(spark):
+    page = "<body><article><div class='x'>Same words.</div><p>Story <b>number</b> {}.</p></article></body>"
+    got = texts(spark, [(f"http://d.example/{i}", page.format(i)) for i in range(3)])
+    assert got == {i: f"Story number {i}." for i in range(3)}
+
+
 def test_story_outside_of_article_elements_stays(spark):
     page = "<body><div class='x'><p>A rather long story, number {0}.</p></div><article>Teaser {0}</article></body>"
     want = "A rather long story, number {0}.\n\nTeaser {0}"

@@ -28,8 +28,6 @@ from textenrich.llm import words
 from textenrich.llm.scratch import Scratch
 from textenrich.sources.tables import load_table
 
-# A node is judged by its repeats once so many pages of the host have it.
-LEAST_PAGES = 20
 LEAST_IMPORTANCE = 0.3
 
 HIDDEN = set("head title script style noscript template iframe object svg canvas audio video".split())
@@ -195,7 +193,7 @@ def site_frames(pages: DataFrame) -> DataFrame:
     nodes = pages.mapInArrow(_nodes, "host string, path string, seen long, page long").distinct()
     contents = nodes.groupBy("host", "path", "seen").agg(F.count("*").alias("n"))
     spread = contents.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("logs"))
-    spread = spread.where((F.col("pages") >= LEAST_PAGES) | ((F.col("path") == "") & (F.col("pages") > 1))).withColumn("importance", 1 - F.col("logs") / (F.col("pages") * F.log("pages")))
+    spread = spread.where("pages > 1").withColumn("importance", 1 - F.col("logs") / (F.col("pages") * F.log("pages")))
     low = spread.where((F.col("path") == "") | (F.col("importance") < LEAST_IMPORTANCE))
     hosts = low.groupBy("host").agg(F.max("pages").alias("most"), F.collect_list(F.struct("path", "pages", "importance")).alias("nodes"))
 
