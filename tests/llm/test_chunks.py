@@ -42,5 +42,13 @@ def test_only_text_that_an_earlier_document_holds_goes(spark):
         seen.append(raw)
 
 
+def test_copies_leave_nothing_and_a_short_end_alone_stays(spark):
+    rng = random.Random(3)
+    first, other = (" ".join(prose(rng, 100)) for _ in range(2))
+    rows = [(1, first + " end"), (2, first + " end"), (3, "short"), (4, "short"), (5, other + " end"), (6, "end")]
+    got = {r["doc_id"]: r["kept"].decode() for r in chunks.drop_repeated_chunks(documents(spark, rows)).collect()}
+    assert got == {**dict(rows), 2: "", 4: ""}
+
+
 def test_empty_table(spark):
     assert chunks.drop_repeated_chunks(documents(spark, [])).count() == 0

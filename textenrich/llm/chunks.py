@@ -3,7 +3,7 @@
 A gear hash rolls over the bytes of each text, and a chunk ends where the hash
 of the last bytes has a certain pattern.  So the same passage is cut at the same
 places wherever it stands, and an insertion only changes the chunks around it.
-Chunks are compared by a 128-bit digest, and only the first copy stays.
+Chunks are compared by a 128-bit digest, and only the first document keeps them.
 """
 
 from __future__ import annotations
@@ -69,13 +69,18 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = words.utf8(part.column("text"))
         ends, firsts = cut(data, offsets)
         starts = np.concatenate(([0], ends[:-1]))[: len(ends)]
+        text = np.repeat(np.arange(part.num_rows), np.diff(firsts))
+        number = np.arange(len(ends)) - firsts[text]
+        # The end of a text can be short and the same by chance, so it is compared
+        # together with the chunk before it.
+        begins = starts.copy()
+        short = np.flatnonzero((ends - starts < SHORTEST) & (number > 0))
+        begins[short] = starts[short - 1]
         raw = memoryview(data.tobytes())
         digests = b"".join(
-            hashlib.blake2b(raw[a:b], digest_size=16).digest() for a, b in zip(starts.tolist(), ends.tolist())
+            hashlib.blake2b(raw[a:b], digest_size=16).digest() for a, b in zip(begins.tolist(), ends.tolist())
         )
         halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
-        text = np.repeat(np.arange(part.num_rows), np.diff(firsts))
-        number = np.arange(len(ends)) - firsts[text]
         yield pa.record_batch(
             {
                 "id": part.column("id").take(pa.array(text)),
@@ -92,8 +97,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Chunks of each document that also stand in a document with a smaller id.
 
-    Only chunks of at least ``SHORTEST`` bytes count; the end of a text can be
-    shorter and is often the same by chance.
+    A last chunk under ``SHORTEST`` bytes counts if the chunk before it stands
+    there too, or if it is the whole text in both.
     Returns (id, number, start, size) with byte offsets into the UTF-8 text.
     The chunks of null and empty texts and of rows without an id don't count.
     """
@@ -101,9 +106,7 @@ def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")
     )
-    chunks = texts.mapInArrow(
-        _chunks, "id long, number int, start int, size int, digest_a long, digest_b long"
-    ).where(F.col("size") >= SHORTEST)
+    chunks = texts.mapInArrow(_chunks, "id long, number int, start int, size int, digest_a long, digest_b long")
     digest = ["digest_a", "digest_b"]
     first = chunks.groupBy(*digest).agg(F.min("id").alias("first"), F.max("id").alias("last"))
     first = scratch.table(first.where("first < last").select(*digest, "first"))
