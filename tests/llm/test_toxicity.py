@@ -39,3 +39,11 @@ def test_without_toxic_labels_all_is_clean(spark):
     model = toxicity.train(docs, spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int"))
     assert all(r["score"] < 0.5 for r in toxicity.score_texts(docs, model).collect())
     assert toxicity.score_texts(documents(spark, []), model).count() == 0
+
+
+def test_confirmed_texts_are_among_the_unlabelled_too(spark, monkeypatch):
+    marks = []
+    monkeypatch.setattr(toxicity, "fit", lambda features, offsets, toxic, prior: marks.extend(toxic.tolist()))
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (4, 0)], "doc_id long, toxic int")
+    toxicity.train(documents(spark, [(i, f"text {i}") for i in range(1, 9)]), labels)
+    assert (marks.count(True), marks.count(False)) == (2, 8)

@@ -141,7 +141,10 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> n
     confirmed = confirmed.select("doc_id", F.lit(True).alias("confirmed")).distinct()
     # At most about MAX_TOXIC ids, so they fit every executor.
     texts = docs.select("doc_id", "text").where(usable).join(F.broadcast(confirmed), "doc_id", "left")
-    chosen = texts.where(F.col("confirmed") | _drawn("doc_id", _rate(MAX_UNLABELLED, docs.count())))
+    # Confirmed texts can be drawn as unlabelled ones too, so that the prior holds for these at every size.
+    drawn = _drawn("doc_id", _rate(MAX_UNLABELLED, docs.count()))
+    roles = F.array_compact(F.array(F.when(F.col("confirmed"), True), F.when(drawn, False)))
+    chosen = texts.select("text", F.explode(roles).alias("confirmed"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.slices(batches, "text"):
