@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("cells", "column_families", "gazetteer", "scrape_feed", "tagged_tokens", "pages", "documents")
+TABLES = ("cells", "column_families", "gazetteer", "scrape_feed", "feed_entities", "tagged_tokens", "pages", "documents")
 
 
 def data_dir(scale: str) -> str:

@@ -3,7 +3,7 @@
 import pytest
 
 from comparison import data_dir, diff, duck, rows_of_spark, rows_of_sql
-from textenrich.jobs import enrichment, extraction, feed, reports, store, tagged
+from textenrich.jobs import crawls, enrichment, export, extraction, feed, reports, store, tagged
 from textenrich.streaming import jobs as streaming
 
 CASES = [
@@ -57,6 +57,11 @@ CASES = [
     (reports.documents_mentioning, reports.DOCUMENTS_MENTIONING_SQL),
     (reports.entities_for_document, reports.ENTITIES_FOR_DOCUMENT_SQL),
     (store.cell_history, store.CELL_HISTORY_SQL),
+    (store.migrate_to_content_keys, store.MIGRATE_TO_CONTENT_KEYS_SQL),
+    (enrichment.refresh_entities, enrichment.REFRESH_ENTITIES_SQL),
+    (export.export_enriched_documents, export.EXPORT_ENRICHED_DOCUMENTS_SQL),
+    (crawls.entities_per_crawl, crawls.ENTITIES_PER_CRAWL_SQL),
+    (crawls.trending_entities, crawls.TRENDING_ENTITIES_SQL),
 ]
 
 STREAM_CASES = [

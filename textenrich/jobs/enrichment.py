@@ -21,17 +21,21 @@ from textenrich.jobs import extraction as extraction_sql
 from textenrich.jobs import store as store_sql
 from textenrich.operators.cells import (
     append_cells,
+    apply_entity_changes,
     cells_of,
     declared_families,
     documents_from_cells,
     entity_cells_of_store,
+    entity_changes,
+    next_version,
     require_text,
 )
 from textenrich.functions.ordering import newest_order
 from textenrich.operators.inference import Model, shape_labeller
 from textenrich.plans import extract as plan
 from textenrich.schemas import ARTICLES, CELL_COLUMNS, ENTITIES_OUT, ORIG, PAGES_RAW, TEXT_QUALIFIER
-from textenrich.sources.tables import TableSpec
+from textenrich.session import kept
+from textenrich.sources.tables import TableSpec, publish_table
 
 
 def written_entities(cells: DataFrame, store: str) -> DataFrame:
@@ -67,11 +71,44 @@ def entity_candidates(
 
 
 def _finish(out: DataFrame, target: TableSpec | None) -> DataFrame:
+    """Append ``out`` to ``target``, if any, and return the very rows written."""
     if target is not None:
+        out = kept(out)
         append_cells(out, target)
     return out
 
 
+def enrich(
+    spark: SparkSession,
+    base: str,
+    find_entities: Callable[[DataFrame], DataFrame],
+    store: str = ARTICLES,
+    sink: str | None = None,
+    html: bool = False,
+    version: int | None = None,
+    source: TableSpec | None = None,
+    sink_source: TableSpec | None = None,
+    target: TableSpec | None = None,
+) -> DataFrame:
+    """The enrich job: entities of the texts of ``store`` as cells of ``sink``.
+
+    ``find_entities`` turns documents (row_key, cleaned_text) into entities
+    (row_key, label, mention); with ``html`` the texts are reduced to their article
+    first.  ``sink`` is the same store unless named.  ``source`` and ``sink_source``
+    are the tables that hold the two stores, each in a format of its own; by default
+    both are the ``cells`` table of the folder.  With ``target`` the cells are
+    appended there.
+    """
+    cells = common.cells(spark, base, source)
+    existing = cells if sink_source is None else common.cells(spark, base, sink_source)
+    if version is None:
+        version = max(next_version(cells), 1 if sink_source is None else next_version(existing))
+    docs = require_text(documents_from_cells(cells, store)).select("row_key", TEXT_QUALIFIER)
+    found = find_entities(plan.with_article_text(docs) if html else docs)
+    families = common.column_families(spark, base)
+    return _finish(entity_candidates(found, existing, families, sink or store, version), target)
+
+
 def enrich_table(
     spark: SparkSession,
     base: str,
@@ -81,11 +118,8 @@ def enrich_table(
 ) -> DataFrame:
     """Enrich a store in place with gazetteer entities; with ``target`` (the
     store's own table) the new cells are appended there."""
-    cells = common.cells(spark, base)
-    version = common.write_version(spark, base, version)
-    docs = require_text(documents_from_cells(cells, store)).select("row_key", TEXT_QUALIFIER)
-    found = plan.extract_entities(docs, common.gazetteer(spark, base))
-    return _finish(entity_candidates(found, cells, common.column_families(spark, base), store, version), target)
+    names = common.gazetteer(spark, base)
+    return enrich(spark, base, lambda docs: plan.extract_entities(docs, names), store, version=version, target=target)
 
 
 def enrich_table_all_labels(
@@ -96,11 +130,10 @@ def enrich_table_all_labels(
     target: TableSpec | None = None,
 ) -> DataFrame:
     """Enrich a store in place with every label of the rule tagger."""
-    cells = common.cells(spark, base)
-    version = common.write_version(spark, base, version)
-    docs = require_text(documents_from_cells(cells, store)).select("row_key", TEXT_QUALIFIER)
-    found = plan.extract_entities_all_labels(docs, common.gazetteer(spark, base))
-    return _finish(entity_candidates(found, cells, common.column_families(spark, base), store, version), target)
+    names = common.gazetteer(spark, base)
+    return enrich(
+        spark, base, lambda docs: plan.extract_entities_all_labels(docs, names), store, version=version, target=target
+    )
 
 
 def enrich_table_html(
@@ -112,11 +145,10 @@ def enrich_table_html(
 ) -> DataFrame:
     """Enrich a store of HTML pages: entities of each page's article text are
     written back; the stored HTML is not changed."""
-    cells = common.cells(spark, base)
-    version = common.write_version(spark, base, version)
-    docs = require_text(documents_from_cells(cells, store)).select("row_key", TEXT_QUALIFIER)
-    found = plan.extract_entities_html(docs, common.gazetteer(spark, base))
-    return _finish(entity_candidates(found, cells, common.column_families(spark, base), store, version), target)
+    names = common.gazetteer(spark, base)
+    return enrich(
+        spark, base, lambda docs: plan.extract_entities(docs, names), store, html=True, version=version, target=target
+    )
 
 
 def enrich_table_with_model(
@@ -128,11 +160,28 @@ def enrich_table_with_model(
     target: TableSpec | None = None,
 ) -> DataFrame:
     """Enrich a store with a caller-supplied model as tagger."""
-    cells = common.cells(spark, base)
-    version = common.write_version(spark, base, version)
-    docs = require_text(documents_from_cells(cells, store)).select("row_key", TEXT_QUALIFIER)
-    found = plan.extract_entities_with_model(docs, load_model)
-    return _finish(entity_candidates(found, cells, common.column_families(spark, base), store, version), target)
+    return enrich(
+        spark, base, lambda docs: plan.extract_entities_with_model(docs, load_model), store, version=version, target=target
+    )
+
+
+def enrich_html_with_model(
+    spark: SparkSession,
+    base: str,
+    store: str = PAGES_RAW,
+    sink: str = ENTITIES_OUT,
+    version: int | None = None,
+    load_model: Callable[[], Model] = shape_labeller,
+    source: TableSpec | None = None,
+    sink_source: TableSpec | None = None,
+    target: TableSpec | None = None,
+) -> DataFrame:
+    """Entities that a caller-supplied model finds in the articles of stored HTML
+    pages, as cells of another store."""
+    return enrich(
+        spark, base, lambda docs: plan.extract_entities_with_model(docs, load_model), store, sink, True, version,
+        source, sink_source, target,
+    )
 
 
 def enrich_to_sink(
@@ -141,18 +190,16 @@ def enrich_to_sink(
     source: str = ARTICLES,
     sink: str = ENTITIES_OUT,
     version: int | None = None,
-    sink_cells: DataFrame | None = None,
+    sink_source: TableSpec | None = None,
     target: TableSpec | None = None,
 ) -> DataFrame:
-    """Enrich the documents of ``source`` and write only entity cells to the
-    ``sink`` store.  Source and sink may live in different tables:
-    ``sink_cells`` is the sink's table (the same cells table by default)."""
-    cells = common.cells(spark, base)
-    version = common.write_version(spark, base, version)
-    docs = require_text(documents_from_cells(cells, source)).select("row_key", TEXT_QUALIFIER)
-    found = plan.extract_entities(docs, common.gazetteer(spark, base))
-    existing = cells if sink_cells is None else sink_cells
-    return _finish(entity_candidates(found, existing, common.column_families(spark, base), sink, version), target)
+    """Enrich the documents of store ``source`` and write only entity cells to the
+    ``sink`` store, which may live in a table of its own (``sink_source``)."""
+    names = common.gazetteer(spark, base)
+    return enrich(
+        spark, base, lambda docs: plan.extract_entities(docs, names), source, sink, version=version,
+        sink_source=sink_source, target=target,
+    )
 
 
 def text_and_enrichment(cells: DataFrame, store: str) -> DataFrame:
@@ -217,6 +264,34 @@ def stale_entity_cells(spark: SparkSession, base: str, store: str = ARTICLES) ->
     return stale.select(F.lit(store).alias("store"), "row_key", "family", "qualifier", "version")
 
 
+def refresh_entities(
+    spark: SparkSession,
+    base: str,
+    store: str = ARTICLES,
+    version: int | None = None,
+    source: TableSpec | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """Bring a store's entity cells in line with each document's newest text.
+
+    Returns one row for each entity cell that is added or removed.  With ``table``,
+    a published cell table, the refreshed cells replace its rows at once; it is then
+    also the source unless another one is given.  A run that stops before leaves the
+    table as it was, and one after a finished run finds nothing to change.
+    """
+    if table is not None and source is None:
+        source = TableSpec("table", table)
+    cells = common.cells(spark, base, source)
+    docs = require_text(documents_from_cells(cells, store)).select("row_key", TEXT_QUALIFIER)
+    found = plan.extract_entities(docs, common.gazetteer(spark, base))
+    changes = entity_changes(cells, common.column_families(spark, base), found, store)
+    if table is not None:
+        version = common.write_version(spark, base, version, source)
+        changes = kept(changes)
+        publish_table(apply_entity_changes(cells, changes, store, version), table, ("family",))
+    return changes
+
+
 def clean_html_store(
     spark: SparkSession,
     base: str,
@@ -297,6 +372,24 @@ WHERE NOT EXISTS (SELECT 1 FROM ents e
 """
 )
 
+REFRESH_ENTITIES_SQL = (
+    "WITH ents AS (" + extraction_sql.EXTRACT_ENTITIES_SQL + "), "
+    + """
+declared AS (SELECT family FROM column_families WHERE store = 'articles' AND family <> 'orig')
+, stored AS (
+    SELECT DISTINCT row_key, family, qualifier FROM cells
+    WHERE store = 'articles' AND family IN (SELECT family FROM declared)
+)
+, wanted AS (
+    SELECT DISTINCT row_key, label AS family, mention AS qualifier FROM ents
+    WHERE label IN (SELECT family FROM declared)
+)
+SELECT *, 'removed' AS change FROM (SELECT * FROM stored EXCEPT SELECT * FROM wanted)
+UNION ALL
+SELECT *, 'added' AS change FROM (SELECT * FROM wanted EXCEPT SELECT * FROM stored)
+"""
+)
+
 DOCUMENTS_TO_ENRICH_SQL = """
 WITH texts AS (
     SELECT row_key, version, value FROM (

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textenrich.functions.html import looks_like_html
-from textenrich.functions.keys import content_key, random_key
+from textenrich.functions.keys import content_key, drawn_key, random_key
 from textenrich.jobs import common
 from textenrich.operators.cells import append_cells, cells_of
-from textenrich.schemas import ARTICLES, CELL_COLUMNS, ORIG, SCRAPE_FIELDS
-from textenrich.session import checkpoint_dir
+from textenrich.schemas import ARTICLES, CELL_COLUMNS, CELLS_SCHEMA, ORIG, SCRAPE_FIELDS
+from textenrich.session import scratch_path
 from textenrich.sources import feed as feed_ops
-from textenrich.sources.tables import TableSpec, write_table
+from textenrich.sources.tables import TableSpec, read_table, write_table
 
 
 def read_scrapes(spark: SparkSession, base: str) -> DataFrame:
@@ -30,12 +32,13 @@ def quarantine_scrape_lines(spark: SparkSession, base: str, target: TableSpec |
 
 
 def assign_row_keys(spark: SparkSession, base: str) -> DataFrame:
-    """Each record with a new random row key.  The keyed records are
-    checkpointed, so every later use sees the same keys."""
-    checkpoint_dir(spark)
-    records = read_scrapes(spark, base)
-    keyed = records.select("line_id", random_key().alias("row_key"), *SCRAPE_FIELDS)
-    return keyed.checkpoint(eager=True)
+    """Each record with a new random row key.
+
+    The keys are fixed by one random draw for the run and the line's id, so every
+    later use sees the same keys, though nothing is stored.
+    """
+    key = drawn_key(secrets.token_hex(16), F.col("line_id"))
+    return read_scrapes(spark, base).select("line_id", key.alias("row_key"), *SCRAPE_FIELDS)
 
 
 def assign_content_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -67,8 +70,7 @@ def load_scrapes(
     target: TableSpec | None = None,
 ) -> DataFrame:
     """Load job: every record gets a new random key and its fields become orig
-    cells.  Keys are drawn once (checkpointed) before the cells are built;
-    with ``target`` the cells are appended there."""
+    cells; with ``target`` the cells are appended there."""
     version = common.write_version(spark, base, version)
     out = record_cells(assign_row_keys(spark, base), store, version)
     if target is not None:
@@ -76,6 +78,24 @@ def load_scrapes(
     return out
 
 
+def load_scrape_files(
+    spark: SparkSession, path: str, version: int, store: str = ARTICLES, target: TableSpec | None = None
+) -> DataFrame:
+    """Load job from a folder of JSON-lines files: every record gets a new random
+    key and its fields become orig cells of ``store``.
+
+    Lines end with LF, CR LF or CR.  The cells are written once, to ``target`` or
+    else to a table in the shared scratch folder, and read back from there, which
+    keeps the drawn keys.  Give each load a ``version`` of its own.
+    """
+    if target is None:
+        target = TableSpec("parquet", scratch_path(spark, "scrape-files"))
+    keyed = feed_ops.read_scrape_files(spark, path).select(random_key().alias("row_key"), *SCRAPE_FIELDS)
+    append_cells(record_cells(keyed, store, version), target)
+    written = cells_of(read_table(spark, target, CELLS_SCHEMA), store, ORIG)
+    return written.where(F.col("version") == version).select(*CELL_COLUMNS)
+
+
 def load_scrapes_content_keys(
     spark: SparkSession,
     base: str,

@@ -162,9 +162,9 @@ def entities_for_document(spark: SparkSession, base: str, store: str = ARTICLES,
     return ents.where(F.col("row_key") == F.lit(row_key)).select("family", "qualifier", "version")
 
 
-def stored_entity_maps(spark: SparkSession, base: str, store: str = ARTICLES) -> DataFrame:
-    """A store's entity cells as one label-to-mentions map per document."""
-    per_family = stored_entities(spark, base, store).groupBy("row_key", "family").agg(
+def entity_maps(cells: DataFrame, column_families: DataFrame, store: str) -> DataFrame:
+    """One map from label to sorted mentions for each document with entity cells."""
+    per_family = entity_cells_of_store(cells, column_families, store).groupBy("row_key", "family").agg(
         F.array_sort(F.collect_list("qualifier")).alias("mentions")
     )
     return per_family.groupBy("row_key").agg(
@@ -172,6 +172,11 @@ def stored_entity_maps(spark: SparkSession, base: str, store: str = ARTICLES) ->
     )
 
 
+def stored_entity_maps(spark: SparkSession, base: str, store: str = ARTICLES) -> DataFrame:
+    """A store's entity cells as one label-to-mentions map per document."""
+    return entity_maps(common.cells(spark, base), common.column_families(spark, base), store)
+
+
 # Reference SQL (DuckDB, tables as views under their own names) for the
 # default store 'articles'.  Tests compare the reports above with these.
 _STORED_ENTITIES_SQL = """

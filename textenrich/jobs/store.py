@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textenrich.jobs import common
 from textenrich.operators import cells as ops
 from textenrich.schemas import ARTICLES, CELL_COLUMNS, CELLS_SCHEMA, ORIG, TEXT_QUALIFIER
-from textenrich.session import scratch_path
-from textenrich.sources.tables import TableSpec, load_table, read_table, write_table
+from textenrich.session import kept, scratch_path
+from textenrich.sources.tables import TableSpec, load_table, publish_table, read_table, write_table
 
 
 def scan_family(spark: SparkSession, base: str, store: str = ARTICLES, family: str = ORIG) -> DataFrame:
@@ -43,19 +41,39 @@ def compact_cells(spark: SparkSession, base: str, target: TableSpec | None = Non
     return kept
 
 
-def replace_store(spark: SparkSession, table: str, compacted: DataFrame) -> str:
-    """Replace a catalog store table with compacted cells.
+def replace_store(spark: SparkSession, table: str, cells: DataFrame) -> str | None:
+    """Make ``cells`` the rows of a published store table (see ``publish_table``).
+
+    Returns the table that keeps the former cells.
+    """
+    return publish_table(cells.select(*CELL_COLUMNS), table, ("family",))
+
+
+def migrate_to_content_keys(
+    spark: SparkSession,
+    base: str,
+    store: str = ARTICLES,
+    source: TableSpec | None = None,
+    target: TableSpec | None = None,
+    keys_target: TableSpec | None = None,
+) -> DataFrame:
+    """Cells of a store under content keys instead of random ones.
 
-    The cells are first written to an external table of their own below the
-    warehouse folder, which then takes over the name.  The old table stays under another name, which is returned, so
-    that running readers can finish and the caller decides when to drop it.
+    Documents that repeated loads stored more than once become one, which holds the
+    cells of all.  With ``target`` the moved cells are written to that new table,
+    and with ``keys_target`` the old and new keys to another, so that other systems
+    can follow; the store itself is only read.
     """
-    fresh = f"{table}_{os.urandom(4).hex()}"
-    location = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), fresh)
-    write_table(compacted.select(*CELL_COLUMNS), TableSpec("table", fresh, {"path": location}), "errorifexists", ("family",))
-    spark.sql(f"ALTER TABLE {table} RENAME TO {fresh}_replaced")
-    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
-    return f"{fresh}_replaced"
+    cells = common.cells(spark, base, source)
+    keys = ops.content_keys(cells, store)
+    if keys_target is not None:
+        keys = kept(keys)
+        write_table(keys, keys_target, mode="errorifexists")
+    moved = ops.move_cells(cells, keys, store)
+    if target is None:
+        return moved
+    write_table(moved, target, mode="errorifexists", partition_by=("family",))
+    return read_table(spark, target, CELLS_SCHEMA).select(*CELL_COLUMNS)
 
 
 def _most_versioned_cell(cells: DataFrame, store: str, family: str, qualifier: str) -> str | None:
@@ -92,6 +110,7 @@ def copy_table(
     base: str,
     store: str = ARTICLES,
     target: TableSpec | None = None,
+    source: TableSpec | None = None,
 ) -> DataFrame:
     """Copy one store's cells to another format or catalog table and read them
     back from there.  The source is never overwritten: the write fails if the
@@ -99,10 +118,9 @@ def copy_table(
     folder is used."""
     if target is None:
         target = TableSpec("orc", scratch_path(spark, "copy"))
-    rows = ops.cells_of(common.cells(spark, base), store).select(*CELL_COLUMNS)
+    rows = ops.cells_of(common.cells(spark, base, source), store).select(*CELL_COLUMNS)
     write_table(rows, target, mode="errorifexists", partition_by=("family",))
-    schema = CELLS_SCHEMA if target.fmt == "json" else None
-    return read_table(spark, target, schema).select(*CELL_COLUMNS)
+    return read_table(spark, target, CELLS_SCHEMA).select(*CELL_COLUMNS)
 
 
 def store_documents(
@@ -182,6 +200,21 @@ FROM (
 )
 """
 
+MIGRATE_TO_CONTENT_KEYS_SQL = """
+WITH keyed AS (
+    SELECT row_key, sha256(
+        CASE WHEN title IS NULL THEN 'N' ELSE 'S' || octet_length(encode(title)) || ':' || title END ||
+        CASE WHEN url IS NULL THEN 'N' ELSE 'S' || octet_length(encode(url)) || ':' || url END ||
+        CASE WHEN cleaned_text IS NULL THEN 'N'
+             ELSE 'S' || octet_length(encode(cleaned_text)) || ':' || cleaned_text END) AS new_key
+    FROM (""" + DOCUMENTS_FROM_CELLS_SQL + """)
+    WHERE title IS NOT NULL OR url IS NOT NULL OR cleaned_text IS NOT NULL
+)
+SELECT DISTINCT c.store, coalesce(k.new_key, c.row_key) AS row_key, c.family, c.qualifier, c.value, c.version
+FROM cells c LEFT JOIN keyed k ON k.row_key = c.row_key
+WHERE c.store = 'articles'
+"""
+
 COPY_TABLE_SQL = """
 SELECT store, row_key, family, qualifier, value, version FROM cells WHERE store = 'articles'
 """

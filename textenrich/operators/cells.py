@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textenrich.functions.keys import content_key
 from textenrich.functions.ordering import global_rank, newest_order
 from textenrich.schemas import CELL_COLUMNS, CELL_KEY, ORIG, SCRAPE_FIELDS, TEXT_QUALIFIER
 from textenrich.sources.tables import TableSpec, partition_columns, write_table
@@ -96,6 +97,55 @@ def entity_cells_of_store(cells: DataFrame, column_families: DataFrame, store: s
     )
 
 
+def entity_changes(cells: DataFrame, column_families: DataFrame, found: DataFrame, store: str) -> DataFrame:
+    """What separates a store's entity cells from ``found`` (row_key, label, mention).
+
+    Returns (row_key, family, qualifier, change): ``added`` for found entities of
+    declared families that the store lacks, ``removed`` for stored ones not found.
+    """
+    families = declared_families(column_families, store).where(F.col("family") != F.lit(ORIG))
+    stored = cells_of(cells, store).where(F.col("family") != F.lit(ORIG)).select(
+        "row_key", "family", "qualifier", F.lit(1).alias("stored"), F.lit(0).alias("found")
+    )
+    wanted = found.select("row_key", F.col("label").alias("family"), F.col("mention").alias("qualifier"), F.lit(0), F.lit(1))
+    both = stored.union(wanted).join(families, "family", "left_semi").groupBy("row_key", "family", "qualifier")
+    return both.agg(F.max("stored").alias("stored"), F.max("found").alias("found")).where("stored <> found").select(
+        "row_key", "family", "qualifier", F.when(F.col("found") == 1, "added").otherwise("removed").alias("change")
+    )
+
+
+def apply_entity_changes(cells: DataFrame, changes: DataFrame, store: str, version: int) -> DataFrame:
+    """All cells after ``changes`` to the entity cells of one store.
+
+    Every version of a removed cell goes.  Only entity cells are compared with the
+    changes; document fields and other stores pass through without a shuffle.
+    """
+    entity = (F.col("store") == F.lit(store)) & (F.col("family") != F.lit(ORIG))
+    removed = changes.where("change = 'removed'").select("row_key", "family", "qualifier")
+    left = cells.where(entity).join(removed, ["row_key", "family", "qualifier"], "left_anti").select(*CELL_COLUMNS)
+    added = changes.where("change = 'added'").select(
+        F.lit(store), "row_key", "family", "qualifier", F.lit(""), F.lit(version).cast("long")
+    )
+    return cells.where(~entity).select(*CELL_COLUMNS).union(left).union(added)
+
+
+def content_keys(cells: DataFrame, store: str) -> DataFrame:
+    """(row_key, content_key) of the store's documents with a title, url or text.
+
+    The content key comes from the newest of the three fields, so documents that
+    repeated loads stored under different keys share it.
+    """
+    docs = documents_from_cells(cells, store).where(F.coalesce(*SCRAPE_FIELDS).isNotNull())
+    return docs.select("row_key", content_key(*[F.col(f) for f in SCRAPE_FIELDS]).alias("content_key"))
+
+
+def move_cells(cells: DataFrame, keys: DataFrame, store: str) -> DataFrame:
+    """The distinct cells of a store under their content keys; rows without one
+    keep their key."""
+    moved = cells_of(cells, store).join(keys, "row_key", "left")
+    return moved.withColumn("row_key", F.coalesce("content_key", "row_key")).select(*CELL_COLUMNS).distinct()
+
+
 def keep_declared_families(cells: DataFrame, column_families: DataFrame) -> DataFrame:
     """Keep cells whose (store, family) is declared, compared exactly."""
     declared = column_families.select("store", "family").distinct()

@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -70,6 +70,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into the shared checkpoint folder, for several uses."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared checkpoint folder for a job's own files."""
     base = checkpoint_dir(spark)

@@ -11,6 +11,9 @@ Parsing is Spark's JSON reader on the line wrapped in ``[...]``: a line with
 anything after its object, or several values, is then not valid JSON, and a
 line holding a scalar or an array does not fit the object schema, so exactly
 one array element that is a non-null object marks a record.
+
+The reader would rewrite numbers (``1.10`` to ``1.1``), so they are put into
+marked strings first, and the marks are taken off the fields again.
 """
 
 from __future__ import annotations
@@ -37,8 +40,15 @@ _WRAPPED = T.ArrayType(SCRAPE_SCHEMA)
 # Follows the line as another array element.  Where a line closes the array
 # itself, as the last line of a dumped array does, the element is not reached.
 _END = "end of line 5d1f0c"
-# How Spark writes a number with a fraction or exponent, whatever its text in the line.
-_FLOAT = r"^-?(?:[0-9]+\.[0-9]+(?:E-?[0-9]+)?|Infinity)$"
+# Begins a string that was a number.
+_NUMBER = "number 5d1f0c "
+# From the end of the last match: text without numbers, in which strings count as
+# a whole, and then a JSON number that ends a value.  Numbers of any other form
+# stay as they are and make the line malformed.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\n\r]*+[,}\]])"
+)
 _BLANK = r"(?U)^\s*$"
 
 
@@ -48,7 +58,9 @@ def parse_line(line: Column) -> Column:
     ``status`` is ``record``, ``blank`` or ``malformed``; the fields are null
     unless it is ``record``.
     """
-    parsed = F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"title":"{_END}"}}]')), _WRAPPED, JSON_OPTIONS)
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"title":"{_END}"}}]'))
+    quoted = F.regexp_replace(wrapped, _NEXT_NUMBER, f'$1"{_NUMBER}$2"')
+    parsed = F.from_json(quoted, _WRAPPED, JSON_OPTIONS)
     is_record = (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & (F.get(parsed, 1)["title"] == _END)
     status = (
         F.when(line.isNull() | line.rlike(_BLANK), F.lit("blank"))
@@ -58,14 +70,14 @@ def parse_line(line: Column) -> Column:
     first = F.get(parsed, 0)
     return F.struct(
         status.alias("status"),
-        *[F.when(status == "record", _exact_number(line, f, first[f])).alias(f) for f in SCRAPE_FIELDS],
+        *[F.when(status == "record", _unmarked(first[f])).alias(f) for f in SCRAPE_FIELDS],
     )
 
 
-def _exact_number(line: Column, field: str, value: Column) -> Column:
-    # Spark reads 1e5 as 100000.0; the field must hold the number as the line has it.
-    text = F.regexp_extract(line, rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(value.rlike(_FLOAT) & (text != ""), text).otherwise(value)
+def _unmarked(value: Column) -> Column:
+    # A field that is a number itself has no quotes; numbers inside an object or array have.
+    inside = F.regexp_replace(value, f'"{_NUMBER}([^"]*)"', "$1")
+    return F.when(value.contains(_NUMBER), F.regexp_replace(inside, f"^{_NUMBER}", "")).otherwise(value)
 
 
 def parse_feed(feed: DataFrame, line_col: str = "line") -> DataFrame:

@@ -3,10 +3,16 @@
 A store is read from one place and written to another, each chosen on its
 own: a Parquet, ORC or JSON folder, or a catalog table.  Cell tables are
 written partitioned by ``family`` so that scanning one family prunes the rest.
+
+A catalog table that jobs rewrite as a whole is *published*: its name is a view of
+the table that holds its rows.  A rewrite fills a new table and then points the view
+at it, in one statement, so readers see either all old rows or all new ones, and a
+run that stops earlier changes nothing.
 """
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 FILE_FORMATS = ("parquet", "orc", "json")
 FORMATS = FILE_FORMATS + ("table",)
 
+# Property of a published view: the table that it shows.
+_SHOWN = "textenrich.table"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -37,7 +46,11 @@ def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, spec: TableSpec, schema=None) -> DataFrame:
-    """Read a table from its format and location."""
+    """Read a table from its format and location.
+
+    Give the ``schema`` of a partitioned folder: partition values are read as text
+    only if it says so, and would lose leading zeros as numbers.
+    """
     if spec.fmt == "table":
         return spark.table(spec.location)
     reader = spark.read.format(spec.fmt).options(**spec.options)
@@ -46,12 +59,41 @@ def read_table(spark: SparkSession, spec: TableSpec, schema=None) -> DataFrame:
     return reader.load(spec.location)
 
 
+def shown_table(spark: SparkSession, name: str) -> str:
+    """The table that a published name shows; any other name stands for itself."""
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "VIEW":
+        return name
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return properties.get(_SHOWN, name)
+
+
+def publish_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> str | None:
+    """Make ``df`` the rows of the published table ``name``.
+
+    ``df`` may read the table itself.  Returns the table with the former rows, if
+    any; running readers may still need it, so the caller decides when to drop it.
+    A plain table of that name is renamed and becomes published, for which it has
+    no name for a moment; later calls leave no such gap.
+    """
+    spark = df.sparkSession
+    fresh = f"{name}_{os.urandom(4).hex()}"
+    location = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), fresh)
+    write_table(df, TableSpec("table", fresh, {"path": location}), "errorifexists", partition_by)
+    former = shown_table(spark, name) if spark.catalog.tableExists(name) else None
+    if former == name:
+        former = f"{fresh}_replaced"
+        spark.sql(f"ALTER TABLE {name} RENAME TO {former}")
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_SHOWN}' = '{fresh}') AS SELECT {columns} FROM {fresh}")
+    return former
+
+
 def partition_columns(spark: SparkSession, spec: TableSpec) -> tuple[str, ...] | None:
     """Partition columns of a stored table, or None if nothing is stored yet."""
     if spec.fmt == "table":
         if not spark.catalog.tableExists(spec.location):
             return None
-        return tuple(c.name for c in spark.catalog.listColumns(spec.location) if c.isPartition)
+        return tuple(c.name for c in spark.catalog.listColumns(shown_table(spark, spec.location)) if c.isPartition)
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spec.location)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(folder):
@@ -79,6 +121,6 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if spec.fmt == "table":
-        writer.format("parquet").saveAsTable(spec.location)
+        writer.format("parquet").saveAsTable(shown_table(df.sparkSession, spec.location))
     else:
         writer.format(spec.fmt).save(spec.location)
