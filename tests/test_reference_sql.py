@@ -60,6 +60,7 @@ CASES = [
     (store.migrate_to_content_keys, store.MIGRATE_TO_CONTENT_KEYS_SQL),
     (enrichment.refresh_entities, enrichment.REFRESH_ENTITIES_SQL),
     (export.export_enriched_documents, export.EXPORT_ENRICHED_DOCUMENTS_SQL),
+    (tagged.suggest_gazetteer_entries, tagged.SUGGEST_GAZETTEER_ENTRIES_SQL),
     (crawls.entities_per_crawl, crawls.ENTITIES_PER_CRAWL_SQL),
     (crawls.trending_entities, crawls.TRENDING_ENTITIES_SQL),
 ]

@@ -13,12 +13,12 @@ from textenrich.jobs import common
 from textenrich.jobs import store as store_sql
 from textenrich.operators import rules
 from textenrich.operators.inference import Model, shape_labeller
-from textenrich.operators.tagging import tag_names as label_names
-from textenrich.operators.tagging import best_label_per_token, gazetteer_rejects, longest_phrase, phrase_table
+from textenrich.operators.tagging import gazetteer_rejects
 from textenrich.operators.tagging import validate_gazetteer as usable_gazetteer
 from textenrich.sources.tables import TableSpec, write_table
 from textenrich.operators.tokens import split_sentences as number_sentences
-from textenrich.operators.tokens import token_rows, tokenize as token_arrays
+from textenrich.operators.tokens import sentence_rows
+from textenrich.operators.tokens import tokenize as token_arrays
 from textenrich.plans import extract as plan
 from textenrich.schemas import ARTICLES, OUTSIDE, PAGES_RAW, TEXT_QUALIFIER
 
@@ -41,10 +41,8 @@ def split_sentences(spark: SparkSession, base: str, store: str = ARTICLES) -> Da
 
 def tag_names(spark: SparkSession, base: str, store: str = ARTICLES) -> DataFrame:
     """Every token with its gazetteer label or ``O``."""
-    gaz = common.gazetteer(spark, base)
-    lookahead = max(longest_phrase(phrase_table(gaz)) - 1, 0)
-    toks = token_rows(_docs(spark, base, store), lookahead=lookahead)
-    return label_names(toks, gaz).select(*TOKEN_COLUMNS)
+    sents = sentence_rows(_docs(spark, base, store))
+    return plan.name_tokens(sents, common.gazetteer(spark, base)).select(*TOKEN_COLUMNS)
 
 
 def _rule_subset(spark: SparkSession, base: str, store: str, labels: tuple[str, ...]) -> DataFrame:
@@ -129,6 +127,11 @@ def _sql_literal(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
+def token_list_sql(text: str) -> str:
+    """The list of tokens of an expression."""
+    return f"regexp_extract_all({text}, {_sql_literal(TOKEN_PATTERN)})"
+
+
 def tokens_sql(docs_sql: str) -> str:
     """CTEs ``docs`` (the given query of ``row_key, cleaned_text``) and ``tok``."""
     return (

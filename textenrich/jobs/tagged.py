@@ -6,13 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textenrich.functions.text import tokens_of
 from textenrich.jobs import common
+from textenrich.jobs.extraction import VALIDATE_GAZETTEER_SQL, token_list_sql
 from textenrich.operators import entities as ent
 from textenrich.operators import spans
 from textenrich.operators import cells as cell_ops
+from textenrich.operators.rules import LABEL_PATTERNS
+from textenrich.operators.tagging import validate_gazetteer
 from textenrich.operators.tokens import latest_tagging as pick_latest
+from textenrich.operators.tokens import stored_sentences
 from textenrich.operators.tokens import validate_tagged_tokens as check_tokens
-from textenrich.schemas import ARTICLES
+from textenrich.plans import extract as plan
+from textenrich.schemas import ARTICLES, OUTSIDE
 from textenrich.sources.tables import TableSpec, write_table
 
 TAGGING_KEY = ("row_key", "tagger")
@@ -152,6 +158,43 @@ def tagger_agreement(spark: SparkSession, base: str, tagger_a: str = "ner-std-3"
     )
 
 
+def label_quality_against_tagger(spark: SparkSession, base: str, tagger: str = "ner-std-3") -> DataFrame:
+    """How well the gazetteer and the rules find the entities of a stored tagger.
+
+    The tagger's own tokens are labelled anew, so both sides see the same text.  One
+    row for each label found by either side, and one for each rule label.
+    """
+    stored = taggings(spark, base).where(F.col("tagger") == F.lit(tagger)).select("row_key", "tokens")
+    expected = spans.distinct_entities(spans.drop_outside(spans.render_mentions(spans.merge_spans(stored, "equal"))), ("row_key",))
+    labelled = plan.label_tokens(stored_sentences(stored), common.gazetteer(spark, base)).where(F.col("label") != OUTSIDE)
+    sides = [
+        df.select("row_key", "label", "mention", F.lit(side).alias("found"), F.lit(not side).alias("expected"))
+        for df, side in ((expected, False), (plan.entities_from_labelled(labelled), True))
+    ]
+    both = sides[0].union(sides[1]).groupBy("row_key", "label", "mention").agg(F.max("found").alias("found"), F.max("expected").alias("expected"))
+    rules = spark.createDataFrame([(None, label, None, False, False) for label in LABEL_PATTERNS], both.schema)
+    counts = both.union(rules).groupBy("label").agg(
+        F.count_if("expected").alias("expected"), F.count_if("found").alias("found"), F.count_if(F.col("expected") & F.col("found")).alias("matched")
+    )
+    return counts.select(
+        "*",
+        F.try_divide("matched", "found").alias("precision"),
+        F.try_divide("matched", "expected").alias("recall"),
+    )
+
+
+def suggest_gazetteer_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Names that stored taggers find but the gazetteer lacks under their label, with
+    the documents that hold them; ``known`` tells that another label has the phrase."""
+    entries = validate_gazetteer(common.gazetteer(spark, base)).select("phrase", "label")
+    found = distinct_entities(spark, base).join(entries.select("label").distinct(), "label", "left_semi")
+    phrases = found.select("row_key", "label", F.array_join(tokens_of(F.col("mention")), " ").alias("phrase")).where("phrase <> ''")
+    support = phrases.distinct().groupBy("phrase", "label").agg(F.count("*").alias("documents"))
+    missing = support.join(entries, ["phrase", "label"], "left_anti")
+    known = entries.select("phrase", F.lit(True).alias("known")).distinct()
+    return missing.join(known, "phrase", "left").select("phrase", "label", "documents", F.coalesce("known", F.lit(False)).alias("known"))
+
+
 # Reference SQL (DuckDB, tables as views under their own names).  Spans are
 # gaps and islands over each sentence's tokens in pos order: a token starts a
 # span when it is first in its sentence or its label differs from the
@@ -302,3 +345,15 @@ SELECT r.row_key, r.tagger, r.tagged_at, CAST(len(r.tokens) AS INTEGER) AS n_tok
 FROM rows r JOIN checks c ON c.id = r.id
 WHERE bad_pos OR bad_sent OR bad_text OR bad_label
 """
+
+SUGGEST_GAZETTEER_ENTRIES_SQL = _TAGGING_TOKENS_SQL + """
+, entries AS (""" + VALIDATE_GAZETTEER_SQL + """)
+, phrases AS (
+    SELECT DISTINCT row_key, label, array_to_string(""" + token_list_sql("mention") + """, ' ') AS phrase
+    FROM spans WHERE label IN (SELECT label FROM entries)
+)
+SELECT p.phrase, p.label, count(*) AS documents, p.phrase IN (SELECT phrase FROM entries) AS known
+FROM phrases p
+WHERE p.phrase <> '' AND NOT EXISTS (SELECT 1 FROM entries e WHERE e.phrase = p.phrase AND e.label = p.label)
+GROUP BY p.phrase, p.label
+"""

@@ -10,20 +10,21 @@ PERCENT   a number run before ``%`` or percent
 SET       daily, weekly, monthly, yearly; every or each before a unit or weekday
 DURATION  a number run before a unit; one token such as ``six-month`` or
           ``25-year-old``
-DATE      a capitalised month with an optional day and optional year (May and
-          March need a number); a weekday; today, yesterday, tomorrow; last or
-          next before a unit; ``yyyy-mm-dd``; a lone year from 1900 to 2099
-TIME      ``h:mm`` or ``h:mm:ss`` with optional am or pm; noon, midnight,
-          tonight, morning, afternoon, evening
+DATE      a capitalised month with an optional day before or after it and optional
+          year (May and March need a number); a weekday; today, yesterday,
+          tomorrow; last or next before a unit; ``yyyy-mm-dd``; a lone year from
+          1900 to 2099
+TIME      ``h:mm`` or ``h:mm:ss`` with optional am or pm; an hour before am or pm;
+          noon, midnight, tonight, morning, afternoon, evening
 ORDINAL   digits ending in st, nd, rd or th; first to tenth
 NUMBER    any other number run
 
 A number run is a maximal run of digit tokens or English number words; a unit
 is second, minute, hour, day, week, month or year, singular or plural.
 
-The rules run per sentence on the word array with higher-order functions:
-neighbour tests index the sentence's words, and number runs are cut as
-segments of the array, so the work is linear in the tokens.
+Each token gets a class, written as one letter, so a sentence becomes a short text
+of letters.  One regular expression over it then cuts the sentence into matches from
+left to right, as a state machine would; where several rules fit, the first counts.
 """
 
 from __future__ import annotations
@@ -31,200 +32,107 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textenrich.operators.tokens import sentence_rows
+from textenrich.operators.tokens import labelled_words, sentence_rows
 from textenrich.schemas import OUTSIDE, TEXT_QUALIFIER
 
-# English number words that make up number runs.
-NUMBER_WORDS = (
-    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen "
+# Classes of tokens that are found by their lower-case text.
+WORD_CLASSES = {
+    # English number words that make up number runs.
+    "w": "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen "
     "sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety "
-    "hundred thousand million billion trillion"
-).split()
-# Ordinal words.
-ORDINAL_WORDS = "first second third fourth fifth sixth seventh eighth ninth tenth".split()
-# Time units, singular and plural.
-UNITS = [u + s for u in "second minute hour day week month year".split() for s in ("", "s")]
-CURRENCY_SIGNS = ("$", "€", "£")
-CURRENCY_WORDS = ("dollar", "dollars", "euro", "euros", "cent", "cents")
-PERCENT_WORDS = ("%", "percent")
-SET_WORDS = ("daily", "weekly", "monthly", "yearly")
-EVERY_WORDS = ("every", "each")
-RELATIVE_DAYS = ("today", "yesterday", "tomorrow")
-LAST_NEXT = ("last", "next")
-TIME_WORDS = ("noon", "midnight", "tonight", "morning", "afternoon", "evening")
-AM_PM = ("am", "pm")
-WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
-# Month names and the abbreviations the tokenizer keeps with their full stop.
-MONTHS = (
-    "January", "February", "March", "April", "May", "June", "July", "August", "September",
-    "October", "November", "December", "Jan.", "Feb.", "Aug.", "Sept.", "Oct.", "Nov.", "Dec.",
+    "hundred thousand million billion trillion",
+    # Ordinal words; "second" is a unit as well and has a class of its own.
+    "o": "first third fourth fifth sixth seventh eighth ninth tenth",
+    "q": "second",
+    # Time units.
+    "u": "seconds minute minutes hour hours day days week weeks month months year years",
+    "C": "dollar dollars euro euros cent cents",
+    "%": "% percent",
+    "s": "daily weekly monthly yearly",
+    "e": "every each",
+    "r": "today yesterday tomorrow",
+    "l": "last next",
+    "t": "noon midnight tonight morning afternoon evening",
+    "a": "am pm",
+}
+# Classes of tokens that are found by their exact text.  May and March are also verbs
+# and need a number beside them.  Some month names are abbreviated; the tokenizer keeps
+# their full stop.
+EXACT_CLASSES = {
+    "$": "$ € £",
+    ",": ",",
+    "W": "Monday Tuesday Wednesday Thursday Friday Saturday Sunday",
+    "M": "January February April June July August September October November December "
+    "Jan. Feb. Aug. Sept. Oct. Nov. Dec.",
+    "m": "March May",
+}
+# Classes of tokens that begin with a digit, tried in this order: hours and other days
+# of a month, years of our time and others, other numbers, clock times, ordinals, dates.
+DIGIT_CLASSES = {
+    "h": r"^(?:[1-9]|1[0-2])$",
+    "d": r"^(?:1[3-9]|2[0-9]|3[01])$",
+    "y": r"^(?:19|20)[0-9]{2}$",
+    "Y": r"^[0-9]{4}$",
+    "n": r"^[0-9]+(?:[.,][0-9]+)*$",
+    "c": r"^[0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?$",
+    "o": r"^[0-9]+(?:st|nd|rd|th)$",
+    "i": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+}
+# A duration in one token, such as six-month or 25-year-old.
+_DURATION = (
+    r"(?i)^(?:[0-9]+|" + WORD_CLASSES["w"].replace(" ", "|") + r")-(?:second|minute|hour|day|week|month|year)s?(?:-old)?$"
 )
-MONTHS_NEEDING_NUMBER = ("May", "March")
-
-_DIGITS = r"^[0-9]+(?:[.,][0-9]+)*$"
-_DAY = r"^(?:[1-9]|[12][0-9]|3[01])$"
-_YEAR = r"^[0-9]{4}$"
-_LONE_YEAR = r"^(?:19|20)[0-9]{2}$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_CLOCK = r"^[0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?$"
-_ORDINAL_DIGITS = r"^[0-9]+(?:st|nd|rd|th)$"
-_NUMBER_WORD = "|".join(NUMBER_WORDS)
-_DURATION_TOKEN = r"(?i)^(?:[0-9]+|" + _NUMBER_WORD + r")-(?:" + "|".join(
-    "second minute hour day week month year".split()
-) + r")s?(?:-old)?$"
-
-RULE_LABELS = ("MONEY", "PERCENT", "SET", "DURATION", "DATE", "TIME", "ORDINAL", "NUMBER")
-
-
-def _in(word: Column, values, lower: bool = False) -> Column:
-    w = F.lower(word) if lower else word
-    return F.coalesce(w.isin(*values), F.lit(False))
-
-
-def is_number(word: Column) -> Column:
-    """A digit token or an English number word."""
-    return F.coalesce(word.rlike(_DIGITS) | _in(word, NUMBER_WORDS, lower=True), F.lit(False))
-
-
-def _month_len(words: Column, i: Column) -> Column:
-    # Tokens of the month expression starting at i: 0 when none starts there.
-    w = F.get(words, i)
-    w1, w2, w3 = F.get(words, i + 1), F.get(words, i + 2), F.get(words, i + 3)
-    is_day = F.coalesce(w1.rlike(_DAY), F.lit(False))
-    length = (
-        F.when(is_day & (w2 == ",") & F.coalesce(w3.rlike(_YEAR), F.lit(False)), 4)
-        .when(is_day, 2)
-        .when(F.coalesce(w1.rlike(_YEAR), F.lit(False)), 2)
-        .when((w1 == ",") & F.coalesce(w2.rlike(_YEAR), F.lit(False)), 3)
-        .otherwise(1)
+_OTHER = "_"
+
+_RUN = "[hdyYnw]"
+# What each label covers, in classes.
+LABEL_PATTERNS = {
+    "MONEY": rf"\${_RUN}+C?|{_RUN}+C",
+    "PERCENT": rf"{_RUN}+%",
+    "SET": "s|e[uqW]",
+    "DURATION": rf"{_RUN}+[uq]|D",
+    "DATE": rf"[hd]?M(?:[hd](?:,[yY])?|,?[yY])?|[hd]m(?:,?[yY])?|m(?:[hd](?:,[yY])?|,?[yY])|W|r|l[uq]|i|y(?!{_RUN})",
+    "TIME": "ca?|ha|t",
+    "ORDINAL": "o|q",
+    "NUMBER": f"{_RUN}+",
+}
+_MATCHES = "|".join([f"{_OTHER}+", *LABEL_PATTERNS.values(), "."])
+
+
+def _token_class(word: Column) -> Column:
+    lower = F.lower(word)
+    digits = F.lit(_OTHER)
+    for letter, pattern in reversed({**DIGIT_CLASSES, "D": _DURATION}.items()):
+        digits = F.when(word.rlike(pattern), letter).otherwise(digits)
+    known = F.lit(_OTHER)
+    for letter, texts in WORD_CLASSES.items():
+        known = F.when(lower.isin(texts.split()), letter).otherwise(known)
+    for letter, texts in EXACT_CLASSES.items():
+        known = F.when(word.isin(texts.split()), letter).otherwise(known)
+    listed = " ".join([*WORD_CLASSES.values(), *EXACT_CLASSES.values()]).lower().split()
+    # Most tokens are in no list, so one lookup settles them.
+    return (
+        F.when(word.between("0", ":"), digits)
+        .when(lower.isin(listed), known)
+        .when(word.contains("-") & word.rlike(_DURATION), "D")
+        .otherwise(_OTHER)
     )
-    needs_number = _in(w, MONTHS_NEEDING_NUMBER)
-    return F.when(~_in(w, MONTHS), 0).when(needs_number & (length == 1), 0).otherwise(length)
 
 
-def _run_labels(words: Column, changes: Column, nums: Column) -> Column:
-    """Per token, the label of the number run holding it, or null.  ``nums``
-    holds each word's number test."""
-    n = F.size(words)
+def rule_labels(words: Column) -> Column:
+    """The rule label, or ``O``, of each word of a sentence."""
+    matches = F.regexp_extract_all(F.array_join(F.transform(words, _token_class), ""), F.lit(_MATCHES), 0)
 
-    def segment(s: Column, k: Column) -> Column:
-        e = F.coalesce(F.get(changes, k + 1), n)
-        before, after = F.get(words, s - 1), F.get(words, e)
-        label = (
-            F.when(~F.coalesce(F.get(nums, s), F.lit(False)), F.lit(None).cast("string"))
-            .when(_in(before, CURRENCY_SIGNS), "MONEY")
-            .when(_in(after, CURRENCY_WORDS, lower=True), "MONEY")
-            .when(_in(after, PERCENT_WORDS, lower=True), "PERCENT")
-            .when(_in(after, UNITS, lower=True), "DURATION")
-            .when((e - s == 1) & F.get(words, s).rlike(_LONE_YEAR), "DATE")
-            .otherwise("NUMBER")
-        )
-        return F.array_repeat(label, e - s)
+    def labels(match: Column) -> Column:
+        label = F.lit(OUTSIDE)
+        for name, pattern in reversed(LABEL_PATTERNS.items()):
+            label = F.when(match.rlike(f"^(?:{pattern})$"), name).otherwise(label)
+        return F.array_repeat(F.when(match.startswith(_OTHER), OUTSIDE).otherwise(label), F.length(match))
 
-    return F.flatten(F.transform(changes, segment))
-
-
-def _unit_or_weekday(word: Column) -> Column:
-    return _in(word, UNITS, lower=True) | _in(word, WEEKDAYS)
-
-
-def _is_clock(word: Column) -> Column:
-    return F.coalesce(word.rlike(_CLOCK), F.lit(False))
-
-
-def _flag(flags: Column, i: Column) -> Column:
-    return F.coalesce(F.get(flags, i), F.lit(False))
-
-
-def _token_label(words: Column, j: Column, run_label: Column, nums: Column, month_lens: Column) -> Column:
-    """The highest-precedence rule label of token ``j``.  ``nums`` and
-    ``month_lens`` hold each word's number test and month-expression length,
-    computed once per sentence."""
-    w = F.get(words, j)
-    prev, nxt = F.get(words, j - 1), F.get(words, j + 1)
-    prev_is_num, next_is_num = _flag(nums, j - 1), _flag(nums, j + 1)
-    money = (run_label == "MONEY") | (_in(w, CURRENCY_SIGNS) & next_is_num) | (
-        _in(w, CURRENCY_WORDS, lower=True) & prev_is_num
-    )
-    percent = (run_label == "PERCENT") | (_in(w, PERCENT_WORDS, lower=True) & prev_is_num)
-    set_ = (
-        _in(w, SET_WORDS, lower=True)
-        | (_in(w, EVERY_WORDS, lower=True) & _unit_or_weekday(nxt))
-        | (_in(prev, EVERY_WORDS, lower=True) & _unit_or_weekday(w))
-    )
-    duration = (
-        (run_label == "DURATION")
-        | (_in(w, UNITS, lower=True) & prev_is_num)
-        | F.coalesce(w.rlike(_DURATION_TOKEN), F.lit(False))
-    )
-    def month(i: Column) -> Column:
-        return F.coalesce(F.get(month_lens, i), F.lit(0))
-
-    month_cover = (month(j) > 0) | (month(j - 1) > 1) | (month(j - 2) > 2) | (month(j - 3) > 3)
-    date = (
-        (run_label == "DATE")
-        | month_cover
-        | _in(w, WEEKDAYS)
-        | _in(w, RELATIVE_DAYS, lower=True)
-        | (_in(w, LAST_NEXT, lower=True) & _in(nxt, UNITS, lower=True))
-        | (_in(prev, LAST_NEXT, lower=True) & _in(w, UNITS, lower=True))
-        | F.coalesce(w.rlike(_ISO_DATE), F.lit(False))
-    )
-    time = _is_clock(w) | (_in(w, AM_PM, lower=True) & _is_clock(prev)) | _in(w, TIME_WORDS, lower=True)
-    ordinal = F.coalesce(w.rlike(_ORDINAL_DIGITS), F.lit(False)) | _in(w, ORDINAL_WORDS, lower=True)
-    number = run_label == "NUMBER"
-    checks = [money, percent, set_, duration, date, time, ordinal, number]
-    expr = F.lit(OUTSIDE)
-    for label, check in reversed(list(zip(RULE_LABELS, checks))):
-        expr = F.when(F.coalesce(check, F.lit(False)), F.lit(label)).otherwise(expr)
-    return expr
-
-
-def sentence_rule_labels(sents: DataFrame) -> DataFrame:
-    """Add ``labels``, one rule label per word, to rows of ``sent, start, words``."""
-    words = F.col("words")
-    staged = sents.withColumn("_num", F.transform(words, is_number)).withColumn(
-        "_mlen", F.transform(words, lambda w, i: _month_len(words, i))
-    )
-    nums, month_lens = F.col("_num"), F.col("_mlen")
-    changed = F.transform(
-        nums,
-        lambda x, j: F.when((j == 0) | (x != F.get(nums, j - 1)), j).otherwise(-1),
-    )
-    staged = staged.withColumn("_changes", F.filter(changed, lambda j: j >= 0))
-    staged = staged.withColumn("_runs", _run_labels(words, F.col("_changes"), nums))
-    zipped = F.arrays_zip(F.col("words").alias("w"), F.col("_runs").alias("r"))
-    labels = F.transform(zipped, lambda z, j: _token_label(words, j, z["r"], nums, month_lens))
-    return staged.withColumn("labels", labels).drop("_num", "_mlen", "_changes", "_runs")
-
-
-def rule_labelled_tokens(docs: DataFrame, text_col: str = TEXT_QUALIFIER, key: str = "row_key") -> DataFrame:
-    """Non-``O`` rule-labelled tokens: ``key, pos, sent, text, label``."""
-    sents = sentence_rows(docs, text_col, key)
-    labelled = sentence_rule_labels(sents)
-    toks = F.transform(
-        F.arrays_zip(F.col("words").alias("w"), F.col("labels").alias("l")),
-        lambda z, j: F.struct(
-            (F.col("start") + j).cast("int").alias("pos"),
-            F.col("sent").cast("int").alias("sent"),
-            z["w"].alias("text"),
-            z["l"].alias("label"),
-        ),
-    )
-    return labelled.select(key, F.inline(F.filter(toks, lambda t: t["label"] != F.lit(OUTSIDE))))
+    return F.flatten(F.transform(matches, labels))
 
 
 def rule_tagged_tokens(docs: DataFrame, text_col: str = TEXT_QUALIFIER, key: str = "row_key") -> DataFrame:
     """Every token with its rule label or ``O``: ``key, pos, sent, text, label``."""
-    sents = sentence_rows(docs, text_col, key)
-    labelled = sentence_rule_labels(sents)
-    toks = F.transform(
-        F.arrays_zip(F.col("words").alias("w"), F.col("labels").alias("l")),
-        lambda z, j: F.struct(
-            (F.col("start") + j).cast("int").alias("pos"),
-            F.col("sent").cast("int").alias("sent"),
-            z["w"].alias("text"),
-            z["l"].alias("label"),
-        ),
-    )
-    return labelled.select(key, F.inline(toks))
+    sents = sentence_rows(docs, text_col, key).withColumn("labels", rule_labels(F.col("words")))
+    return sents.select(key, F.inline(labelled_words()))

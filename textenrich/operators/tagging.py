@@ -6,20 +6,22 @@ of tokens inside one sentence equal, token by token, to a phrase.  A token
 covered by matches takes the label of the longest covering match, then the
 earliest starting, then the smallest label.
 
-The dictionary join is on a token's first word: each token row carries the
-next few words of its sentence (as many as the longest phrase needs), the
-gazetteer is broadcast when its size is proven small, and the rest of the
-phrase is compared on the matched rows only.  Resolving overlaps groups by
-(document, position), which the documents are already partitioned by.
+Only tokens that can start a phrase become rows of the dictionary join.  A compact
+filter of fixed size, made from the first words of all phrases, tells them apart: it
+lets every real start pass and few others.  Each start carries the next few words of
+its sentence, as many as the longest phrase needs.  Resolving overlaps groups by
+document, which the documents are already partitioned by.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textenrich.functions.text import tokens_of
-from textenrich.schemas import OUTSIDE
+
+# Size of the filter of first words; enough for some ten thousand different ones.
+FILTER_BITS = 1 << 16
 
 
 def gazetteer_tokens(gazetteer: DataFrame) -> DataFrame:
@@ -62,10 +64,68 @@ def phrase_table(gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def longest_phrase(phrases: DataFrame) -> int:
-    """Token count of the longest phrase (0 for an empty gazetteer)."""
-    top = phrases.agg(F.max("n").alias("n")).collect()[0]["n"]
-    return int(top or 0)
+class PhraseStarts:
+    """A filter of words that can start a phrase, and the length of the longest one."""
+
+    def __init__(self, phrases: DataFrame):
+        slot = _slot(F.col("first"))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+        rows = phrases.groupBy((slot / 64).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits"), F.max("n").alias("n"))
+        found = rows.collect()
+        bits = [0] * (FILTER_BITS // 64)
+        for row in found:
+            bits[row["at"]] = row["bits"]
+        self.bits = F.array(*map(F.lit, bits)).cast("array<long>")
+        self.longest = max((row["n"] for row in found), default=0)
+
+    def __call__(self, word: Column) -> Column:
+        slot = _slot(word)
+        return F.getbit(F.get(self.bits, (slot / 64).cast("int")), (slot % 64).cast("int")) == 1
+
+    def runs(self, words: Column) -> Column:
+        """``array<struct<at, run>>``: where a phrase may start, and the words from there."""
+        starts = F.filter(F.transform(words, lambda w, j: F.when(self(w), j).otherwise(-1)), lambda j: j >= 0)
+        return F.transform(starts, lambda j: F.struct(j.alias("at"), F.slice(words, j + 1, F.lit(self.longest)).alias("run")))
+
+
+def _slot(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(FILTER_BITS))
+
+
+def possible_starts(sents: DataFrame, starts: PhraseStarts, key: str = "row_key") -> DataFrame:
+    """Tokens of sentence rows that may start a phrase: ``key, pos, sent, text, next``."""
+    found = sents.select(key, "sent", "start", F.inline_outer(starts.runs(F.col("words")))).where("at is not null")
+    return found.select(
+        key, (F.col("start") + F.col("at")).alias("pos"), "sent", F.get("run", 0).alias("text"), F.slice("run", 2, 1 << 20).alias("next")
+    )
+
+
+def named_sentences(sents: DataFrame, gazetteer: DataFrame, key: str = "row_key") -> DataFrame:
+    """Sentence rows with ``names``: the winning gazetteer label of each word, or null.
+
+    The array may end after the last name.  Each sentence travels once, beside its
+    possible starts, and takes the labels of the matches back.
+    """
+    phrases = phrase_table(gazetteer)
+    starts = PhraseStarts(phrases)
+    whole = F.array(F.struct(F.lit(-1).alias("at"), F.col("words").alias("run")))
+    rows = sents.select(key, "sent", "start", F.inline(F.concat(whole, starts.runs(F.col("words")))))
+    first = F.when(F.col("at") >= 0, F.get("run", 0))
+    matched = rows.join(phrases, (first == phrases["first"]) & (F.slice("run", 1, F.greatest("n", F.lit(1))) == F.col("phrase_tokens")), "left")
+    # The longest match wins, then the earliest, then the smallest label.
+    covered = F.transform(
+        F.sequence(F.lit(0), F.col("n") - 1),
+        lambda k: F.struct((F.col("at") + k).alias("at"), (-F.col("n")).alias("shorter"), F.col("at").alias("from"), F.col("label").alias("label")),
+    )
+    taken = matched.where("at < 0 or n is not null").groupBy(key, "sent", "start").agg(
+        F.first(F.when(F.col("at") < 0, F.col("run")), ignorenulls=True).alias("words"),
+        F.sort_array(F.flatten(F.collect_list(F.when(F.col("n").isNotNull(), covered)))).alias("covered"),
+    )
+    winners = F.filter("covered", lambda c, i: (i == 0) | (c["at"] != F.get("covered", i - 1)["at"]))
+    taken = taken.select(key, "sent", "start", "words", winners.alias("winners"))
+    gap = lambda w, i: w["at"] - F.coalesce(F.get("winners", i - 1)["at"], F.lit(-1)) - 1
+    names = F.transform("winners", lambda w, i: F.concat(F.array_repeat(F.lit(None).cast("string"), gap(w, i)), F.array(w["label"])))
+    return taken.select(key, "sent", "start", "words", F.flatten(names).alias("names"))
 
 
 def name_matches(tokens: DataFrame, phrases: DataFrame, key: str = "row_key") -> DataFrame:
@@ -96,29 +156,3 @@ def name_matches(tokens: DataFrame, phrases: DataFrame, key: str = "row_key") ->
             F.col("_w.label").alias("label"),
         )
     )
-
-
-def best_label_per_token(labelled: DataFrame, tokens: DataFrame, key: str = "row_key") -> DataFrame:
-    """Every token of ``tokens`` with the label of ``labelled`` at its
-    position, or ``O``.  ``labelled`` must have at most one row per position.
-
-    The two inputs are unioned and reduced per (key, pos) instead of joined:
-    both are partitioned by ``key`` already, so no token is shuffled again.
-    """
-    cols = [key, F.col("pos").cast("int").alias("pos"), F.col("sent").cast("int").alias("sent"), "text"]
-    found = labelled.select(*cols, "label", F.lit(0).alias("_rank"))
-    plain = tokens.select(*cols, F.lit(OUTSIDE).alias("label"), F.lit(1).alias("_rank"))
-    best = F.min(F.struct("_rank", "label", "sent", "text"))
-    return (
-        found.unionByName(plain)
-        .groupBy(key, "pos")
-        .agg(best.alias("_b"))
-        .select(key, "pos", F.col("_b.sent").alias("sent"), F.col("_b.text").alias("text"),
-                F.col("_b.label").alias("label"))
-    )
-
-
-def tag_names(tokens: DataFrame, gazetteer: DataFrame, key: str = "row_key") -> DataFrame:
-    """Every token with its gazetteer label, or ``O``.  ``tokens`` rows need
-    ``next`` (see ``name_matches``)."""
-    return best_label_per_token(name_matches(tokens, phrase_table(gazetteer), key), tokens, key)

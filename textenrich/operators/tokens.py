@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textenrich.functions.text import sentence_starts, sentences, token_structs, tokens_of
@@ -37,6 +37,32 @@ def sentence_rows(docs: DataFrame, text_col: str = TEXT_QUALIFIER, key: str = "r
     return arrays.select(key, F.inline_outer("sentences")).where(F.col("start").isNotNull())
 
 
+def labelled_words() -> Column:
+    """Tokens ``array<struct<pos, sent, text, label>>`` of a sentence row with
+    ``labels``, one for each word."""
+    return F.transform(
+        F.arrays_zip(F.col("words").alias("w"), F.col("labels").alias("l")),
+        lambda z, j: F.struct(
+            (F.col("start") + j).cast("int").alias("pos"),
+            F.col("sent").cast("int").alias("sent"),
+            z["w"].alias("text"),
+            z["l"].alias("label"),
+        ),
+    )
+
+
+def stored_sentences(tagged: DataFrame, key: str = "row_key") -> DataFrame:
+    """Sentence rows (see ``sentence_rows``) of stored ``tokens`` instead of texts.
+
+    Tokens are numbered anew in the order of their positions.
+    """
+    tokens = tagged.select(key, F.posexplode(F.array_sort("tokens")).alias("at", "t"))
+    words = F.sort_array(F.collect_list(F.struct("at", F.coalesce("t.text", F.lit("")).alias("text"))))
+    return tokens.groupBy(key, F.col("t.sent").alias("sent")).agg(F.min("at").alias("start"), words.alias("words")).select(
+        key, "sent", "start", F.col("words.text").alias("words")
+    )
+
+
 def token_rows(
     docs: DataFrame, text_col: str = TEXT_QUALIFIER, key: str = "row_key", lookahead: int = 0
 ) -> DataFrame:

@@ -17,16 +17,12 @@ from pyspark.sql import functions as F
 from textenrich.functions.html import article_text
 from textenrich.functions.text import render_parts
 from textenrich.operators.inference import Model, tag_sentences
-from textenrich.operators.rules import sentence_rule_labels
+from textenrich.operators.rules import rule_labels
 from textenrich.operators.spans import distinct_entities, drop_outside, merge_spans, render_mentions
-from textenrich.operators.tagging import longest_phrase, name_matches, phrase_table
-from textenrich.operators.tokens import sentence_rows, token_rows
+from textenrich.operators.tagging import PhraseStarts, name_matches, named_sentences, phrase_table, possible_starts
+from textenrich.operators.tokens import labelled_words, sentence_rows
 from textenrich.schemas import OUTSIDE, TEXT_QUALIFIER
 
-# Precedence of labels when several taggers label one token: gazetteer names
-# first, then the rule labels in this order.
-RULE_PRECEDENCE = ("MONEY", "PERCENT", "SET", "DURATION", "DATE", "TIME", "ORDINAL", "NUMBER")
-
 
 def entities_from_labelled(labelled: DataFrame, key: str = "row_key") -> DataFrame:
     """Distinct entities from the non-``O`` tokens ``key, pos, sent, text,
@@ -52,9 +48,8 @@ def entities_from_labelled(labelled: DataFrame, key: str = "row_key") -> DataFra
 def name_labelled(docs: DataFrame, gazetteer: DataFrame, text_col: str, key: str) -> DataFrame:
     """Tokens labelled by the gazetteer, non-``O`` only."""
     phrases = phrase_table(gazetteer)
-    lookahead = max(longest_phrase(phrases) - 1, 0)
-    toks = token_rows(docs, text_col, key, lookahead)
-    return name_matches(toks, phrases, key)
+    starts = possible_starts(sentence_rows(docs, text_col, key), PhraseStarts(phrases), key)
+    return name_matches(starts, phrases, key)
 
 
 def extract_entities(
@@ -65,61 +60,23 @@ def extract_entities(
     return entities_from_labelled(name_labelled(docs, gazetteer, text_col, key), key)
 
 
+def name_tokens(sents: DataFrame, gazetteer: DataFrame, key: str = "row_key") -> DataFrame:
+    """Every token of sentence rows with its gazetteer label or ``O``."""
+    named = named_sentences(sents, gazetteer, key)
+    labels = F.transform("words", lambda _, j: F.coalesce(F.get("names", j), F.lit(OUTSIDE)))
+    return named.withColumn("labels", labels).select(key, F.inline(labelled_words()))
+
+
+def label_tokens(sents: DataFrame, gazetteer: DataFrame, key: str = "row_key") -> DataFrame:
+    """Every token of sentence rows with its gazetteer label, or else its rule label."""
+    named = named_sentences(sents, gazetteer, key).withColumn("rules", rule_labels(F.col("words")))
+    labels = F.transform("rules", lambda rule, j: F.coalesce(F.get("names", j), rule))
+    return named.withColumn("labels", labels).select(key, F.inline(labelled_words()))
+
+
 def labelled_tokens(docs: DataFrame, gazetteer: DataFrame, text_col: str = TEXT_QUALIFIER, key: str = "row_key") -> DataFrame:
-    """Every token ``key, pos, sent, text, label`` with its highest label of
-    the gazetteer and the token-shape rules, in one pass over each text.
-
-    Each token row carries its rule label and, from a broadcast join on its
-    text, the gazetteer phrases starting at it.  It then emits one candidate
-    label for every position it could label (its own rule label, and each
-    position a matching phrase covers), and the best candidate per position
-    wins: names before rule labels in ``RULE_PRECEDENCE`` order before ``O``;
-    among names the longest match, then the earliest, then the smallest label.
-    Rows stay partitioned by ``key`` throughout, so nothing is shuffled.
-    """
-    phrases = phrase_table(gazetteer)
-    lookahead = max(longest_phrase(phrases) - 1, 0)
-    sents = sentence_rule_labels(sentence_rows(docs, text_col, key))
-    words = F.col("words")
-    toks = F.transform(
-        F.arrays_zip(words.alias("w"), F.col("labels").alias("l")),
-        lambda z, j: F.struct(
-            (F.col("start") + j).cast("int").alias("pos"),
-            F.col("sent").cast("int").alias("sent"),
-            z["w"].alias("text"),
-            z["l"].alias("rule"),
-            F.slice(words, j + 2, F.lit(lookahead)).alias("next"),
-        ),
-    )
-    rows = sents.select(key, F.inline(toks))
-    p = phrases
-    matched = rows.join(
-        p,
-        (rows["text"] == p["first"])
-        & (F.size(rows["next"]) >= p["n"] - 1)
-        & (F.slice(rows["next"], 1, F.greatest(p["n"] - 1, F.lit(0))) == p["rest"]),
-        "left",
-    )
-    rank = F.coalesce(
-        F.array_position(F.array(*[F.lit(x) for x in RULE_PRECEDENCE]), F.col("rule")).cast("int"), F.lit(99)
-    )
-    own = F.array(F.struct(
-        F.col("pos").alias("pos"), rank.alias("tier"), F.lit(0).alias("neg_n"), F.col("pos").alias("first"),
-        F.col("rule").alias("label"), F.col("text").alias("text"), F.col("sent").alias("sent"),
-    ))
-    covered = F.transform(
-        F.col("phrase_tokens"),
-        lambda t, k: F.struct(
-            (F.col("pos") + k).cast("int").alias("pos"), F.lit(0).alias("tier"), (-F.col("n")).alias("neg_n"),
-            F.col("pos").alias("first"), F.col("label").alias("label"), t.alias("text"), F.col("sent").alias("sent"),
-        ),
-    )
-    candidates = F.when(F.col("n").isNull(), own).otherwise(F.concat(own, covered))
-    flat = matched.select(key, F.inline(candidates))
-    best = F.min(F.struct("tier", "neg_n", "first", "label", "text", "sent"))
-    return flat.groupBy(key, "pos").agg(best.alias("_b")).select(
-        key, "pos", F.col("_b.sent").alias("sent"), F.col("_b.text").alias("text"), F.col("_b.label").alias("label")
-    )
+    """Every token ``key, pos, sent, text, label`` of the texts (see ``label_tokens``)."""
+    return label_tokens(sentence_rows(docs, text_col, key), gazetteer, key)
 
 
 def all_labelled(docs: DataFrame, gazetteer: DataFrame, text_col: str, key: str) -> DataFrame:
