@@ -141,6 +141,12 @@ HTML = {
     "quoted": ('<p title="a>b">t <img alt=\'>\'>u</p>', "t u"),
     "open quote": ('<p title="a>t</p><p>u</p>', "t\n\nu"),
     "nested": ("<nav><p>A</p><nav><p>B</p></nav><aside>C</aside><p>D</p></nav><p>E</p><nav><p>F</p>", "E\n\nF"),
+    "nested article": (
+        '</article><ARTICLE id="a>b"><p>a</p><article><p>b</p><article></article></article ><p>c</p></Article><p>d</p><article><p>e</p></article>',
+        "a\n\nb\n\nc",
+    ),
+    "open article": ("<p>z</p><article><p>a</p><article><p>b</p></article><p>c</p>", "a\n\nb\n\nc"),
+    "many articles": ("<article>" + "<article><p>x</p></article>" * 5_000 + "<p>y</p></article><p>z</p>", "x\n\n" * 5_000 + "y"),
     "references": ("<p>&dollar;5 &lpar;&check;) &nosuch; &#8364;</p>", "$5 (\u2713) &nosuch; \u20ac"),
     "long": ("<nav>" + "<b>x</b>" * 50_000 + "</nav><p>" + "<i>y=</i>" * 50_000 + "</p>", "y=" * 50_000),
     "H6": ("<div>No paragraphs</div><pre>code</pre>", ""),

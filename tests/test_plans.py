@@ -2,8 +2,10 @@
 
 import re
 
-from comparison import data_dir
-from textenrich.jobs import extraction, store
+from comparison import data_dir, rows_of_spark
+from textenrich.jobs import common, enrichment, extraction, reports, store, tagged
+from textenrich.operators.cells import upsert_cells
+from textenrich.sources.tables import TableSpec
 
 
 def _optimized(df) -> str:
@@ -53,3 +55,34 @@ def test_store_and_family_filters_reach_the_scan(spark):
     scan = next(line for line in plan.split("\n") if "FileScan parquet" in line)
     assert "EqualTo(store,articles)" in scan and "EqualTo(family,orig)" in scan
     assert "ReadSchema: struct<store:string,row_key:string,family:string,qualifier:string,value:string,version:bigint>" in scan
+
+
+def test_a_bucketed_store_is_resolved_without_a_shuffle(spark):
+    base, name = data_dir("sf0.001"), "bucketed_cells"
+    store.replace_store(spark, name, common.cells(spark, base), buckets=4)
+    source = TableSpec("table", name)
+    for query in (store.scan_family, store.documents_from_cells):
+        found = query(spark, base, source=source)
+        assert "Exchange" not in _physical(spark, found), query.__name__
+        assert rows_of_spark(found) == rows_of_spark(query(spark, base))
+    # Appends keep the buckets.
+    added = enrichment.enrich_html_with_model(spark, base, source=source, sink_source=source, target=source)
+    assert added.count() > 0 and "Exchange" not in _physical(spark, store.scan_family(spark, base, source=source))
+    spark.sql(f"DROP VIEW {name}")
+
+
+def test_texts_and_token_arrays_are_not_shuffled_where_unused(spark):
+    base = data_dir("sf0.001")
+    assert "tokens#" not in _exchanged(spark, tagged.latest_tagging(spark, base))
+    for query in (reports.entities_by_site, reports.documents_mentioning):
+        assert re.search(r"Filter .*family#\d+ = orig.*qualifier#\d+ (=|IN)", _optimized(query(spark, base))), query.__name__
+    cells = common.cells(spark, base)
+    batch = cells.where("family = 'PERSON'")
+    assert re.search("Join.*LeftSemi", _physical(spark, upsert_cells(cells, batch, "articles")))
+
+
+def _exchanged(spark, df) -> str:
+    """The columns that each aggregation hands to an exchange."""
+    lines = _physical(spark, df).split("\n")
+    below = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    return "\n".join(line.rpartition("output=")[2] for line in below)

@@ -35,8 +35,9 @@ _SCRIPTS = rf"(?is)<(script|style)\b{_REST}.*?(?:</\1\s*>|$)|<!--.*?(?:-->|$)"
 _BLOCK_TAG = r"(?i)<(/?)(?:head|nav|header|footer|aside)\b"
 # A block without another of its name inside.
 _INNER_BLOCK = rf"(?i)<(head|nav|header|footer|aside)\b{_REST}(?:[^<]++|<(?!/?\1\b))*+</\1\s*>"
-_ARTICLE_OPEN = r"(?is)<article\b"
-_ARTICLE = rf"(?is)<article\b{_REST}(.*?)(?:</article\s*>|$)"
+_ARTICLE_OPEN = r"(?i)<article\b"
+_ARTICLE_OPEN_HERE = r"(?i)^<article\b"
+_BEFORE_ARTICLE_TAG = r"(?i)(?=</?article\b)"
 _P_OPEN = rf"(?i)<p\b{_REST}"
 _P_CLOSE = r"(?i)</p\s*>"
 _BR = rf"(?i)<br\b{_REST}"
@@ -101,10 +102,35 @@ def _deeper(acc: Column, opened: Column) -> Column:
     return F.struct(opened.alias("open"), F.greatest(acc["most"], opened).alias("most"))
 
 
+def _first_article(body: Column) -> Column:
+    """The inside of the first article element, up to the end tag that closes it."""
+
+    def follow(acc: Column, piece: Column) -> Column:
+        depth = acc["depth"] + F.when(piece.rlike(_ARTICLE_OPEN_HERE), 1).when(piece.startswith("</") & (acc["depth"] > 0), -1).otherwise(0)
+        begins = (acc["first"] < 0) & (depth == 1)
+        ends = (acc["last"] < 0) & (acc["first"] >= 0) & (depth == 0)
+        return F.struct(
+            (acc["at"] + 1).alias("at"),
+            depth.alias("depth"),
+            F.when(begins, acc["at"]).otherwise(acc["first"]).alias("first"),
+            F.when(ends, acc["at"]).otherwise(acc["last"]).alias("last"),
+        )
+
+    def inside(pieces: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("depth"), F.lit(-1).alias("first"), F.lit(-1).alias("last"))
+        found = F.aggregate(pieces, start, follow, lambda acc: F.struct(
+            acc["first"].alias("first"), F.when(acc["last"] < 0, acc["at"]).otherwise(acc["last"]).alias("last")
+        ))
+        text = _bind(found, lambda f: F.array_join(F.slice(pieces, f["first"] + 1, f["last"] - f["first"]), ""))
+        return F.regexp_replace(text, _ARTICLE_OPEN_HERE + _REST, "")
+
+    return _bind(F.split(body, _BEFORE_ARTICLE_TAG), inside)
+
+
 def article_text(html: Column) -> Column:
     """The article text of an HTML page (see the module notes)."""
     body = _bind(F.regexp_replace(html, _SCRIPTS, ""), _without_blocks)
-    body = _bind(body, lambda b: F.when(b.rlike(_ARTICLE_OPEN), F.regexp_extract(b, _ARTICLE, 1)).otherwise(b))
+    body = _bind(body, lambda b: F.when(b.rlike(_ARTICLE_OPEN), _first_article(b)).otherwise(b))
     # Everything before the first <p> tag is not a paragraph.
     chunks = F.slice(F.split(body, _P_OPEN), 2, 1 << 30)
     paragraphs = F.transform(chunks, lambda c: F.split(c, _P_CLOSE, 2)[0])

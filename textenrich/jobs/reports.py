@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from textenrich.functions.hosts import url_host
 from textenrich.functions.ordering import top_k_per_group
 from textenrich.jobs import common
-from textenrich.operators.cells import cells_of, documents_from_cells, entity_cells_of_store, keep_declared_families
+from textenrich.operators.cells import cells_of, document_fields, entity_cells_of_store, keep_declared_families
 from textenrich.schemas import ARTICLES, ORIG
 
 
@@ -52,7 +52,7 @@ def entities_by_site(spark: SparkSession, base: str, store: str = ARTICLES) -> D
     """Documents and distinct mentions per source site and family; the site
     is the host of the document's newest url."""
     cells = common.cells(spark, base)
-    sites = documents_from_cells(cells, store).select("row_key", url_host(F.col("url")).alias("site"))
+    sites = document_fields(cells, store, "url").select("row_key", url_host(F.col("url")).alias("site"))
     ents = stored_entities(spark, base, store)
     return (
         ents.join(sites, "row_key", "left")
@@ -146,7 +146,7 @@ def documents_mentioning(
     ents = stored_entities(spark, base, store).where(
         (F.col("family") == F.lit(family)) & (F.col("qualifier") == F.lit(mention))
     )
-    docs = documents_from_cells(common.cells(spark, base), store).select("row_key", "title", "url")
+    docs = document_fields(common.cells(spark, base), store, "title", "url")
     return ents.select("row_key").join(docs, "row_key", "left").select("row_key", "title", "url")
 
 

@@ -12,14 +12,18 @@ from textenrich.session import kept, scratch_path
 from textenrich.sources.tables import TableSpec, load_table, publish_table, read_table, write_table
 
 
-def scan_family(spark: SparkSession, base: str, store: str = ARTICLES, family: str = ORIG) -> DataFrame:
+def scan_family(
+    spark: SparkSession, base: str, store: str = ARTICLES, family: str = ORIG, source: TableSpec | None = None
+) -> DataFrame:
     """The newest cell of each (row_key, qualifier) of one family."""
-    return ops.scan_family(common.cells(spark, base), store, family)
+    return ops.scan_family(common.cells(spark, base, source), store, family)
 
 
-def documents_from_cells(spark: SparkSession, base: str, store: str = ARTICLES) -> DataFrame:
+def documents_from_cells(
+    spark: SparkSession, base: str, store: str = ARTICLES, source: TableSpec | None = None
+) -> DataFrame:
     """One document row per row_key from its newest orig cells."""
-    return ops.documents_from_cells(common.cells(spark, base), store)
+    return ops.documents_from_cells(common.cells(spark, base, source), store)
 
 
 def require_text(spark: SparkSession, base: str, store: str = ARTICLES) -> DataFrame:
@@ -41,12 +45,15 @@ def compact_cells(spark: SparkSession, base: str, target: TableSpec | None = Non
     return kept
 
 
-def replace_store(spark: SparkSession, table: str, cells: DataFrame) -> str | None:
+def replace_store(spark: SparkSession, table: str, cells: DataFrame, buckets: int | None = None) -> str | None:
     """Make ``cells`` the rows of a published store table (see ``publish_table``).
 
-    Returns the table that keeps the former cells.
+    With ``buckets`` the table is bucketed by ``row_key``, so scans that resolve the
+    newest cells of documents, and everything grouped by document after them, move no
+    text between tasks.  Choose as many buckets as make some 128 MB each.  Returns the
+    table that keeps the former cells.
     """
-    return publish_table(cells.select(*CELL_COLUMNS), table, ("family",))
+    return publish_table(cells.select(*CELL_COLUMNS), table, ("family",), buckets and ("row_key", buckets))
 
 
 def migrate_to_content_keys(

@@ -31,7 +31,7 @@ def taggings(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_tagging(spark: SparkSession, base: str) -> DataFrame:
     """Which tagging counts for each (row_key, tagger), and its size."""
-    return taggings(spark, base).select("row_key", "tagger", "tagged_at", "n_tokens")
+    return pick_latest(common.tagged_tokens(spark, base), tokens=False)
 
 
 def validate_tagged_tokens(spark: SparkSession, base: str, target: TableSpec | None = None) -> DataFrame:

@@ -53,10 +53,20 @@ def documents_from_cells(cells: DataFrame, store: str) -> DataFrame:
     """One row per row_key with an ``orig`` cell: its newest title, url and
     cleaned_text values, null when missing."""
     # A row_key whose only orig cells have other qualifiers still gives a row.
-    grouped = cells_of(cells, store, ORIG).groupBy("row_key").agg(
-        *[_newest_field(q).alias(q) for q in SCRAPE_FIELDS]
-    )
-    return grouped.select("row_key", *[F.col(f"{q}.value").alias(q) for q in SCRAPE_FIELDS])
+    return _newest_fields(cells_of(cells, store, ORIG), SCRAPE_FIELDS)
+
+
+def document_fields(cells: DataFrame, store: str, *fields: str) -> DataFrame:
+    """The newest values of some document fields, for row keys that have any of them.
+
+    The filter on the fields reaches the scan, so a report on urls needn't read texts.
+    """
+    return _newest_fields(cells_of(cells, store, ORIG).where(F.col("qualifier").isin(*fields)), fields)
+
+
+def _newest_fields(cells: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    grouped = cells.groupBy("row_key").agg(*[_newest_field(q).alias(q) for q in fields])
+    return grouped.select("row_key", *[F.col(f"{q}.value").alias(q) for q in fields])
 
 
 def require_text(docs: DataFrame, text_col: str = TEXT_QUALIFIER) -> DataFrame:
@@ -157,7 +167,10 @@ def upsert_cells(cells: DataFrame, batch: DataFrame, store: str | None = None) -
     stored cell at its coordinates already has the same value (null equals
     only null).  Nothing is deleted or changed."""
     batch = batch.select(*CELL_COLUMNS).distinct()
-    current = newest_cells(cells_of(cells, store)).select(
+    # Other families, and with them the stored texts, stay out of the comparison.
+    families = batch.select(F.col("family").alias("_family")).distinct()
+    same = cells_of(cells, store).join(families, F.col("family") == F.col("_family"), "left_semi")
+    current = newest_cells(same).select(
         *CELL_KEY, F.col("value").alias("_cur"), F.lit(True).alias("_has")
     )
     joined = batch.join(current, list(CELL_KEY), "left")

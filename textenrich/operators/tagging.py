@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from textenrich.functions.text import tokens_of
 
-# Size of the filter of first words; enough for some ten thousand different ones.
-FILTER_BITS = 1 << 16
+# Size of the filter of first words, a power of two; enough for some thousand different ones.
+FILTER_BITS = 1 << 14
 
 
 def gazetteer_tokens(gazetteer: DataFrame) -> DataFrame:
@@ -68,19 +68,19 @@ class PhraseStarts:
     """A filter of words that can start a phrase, and the length of the longest one."""
 
     def __init__(self, phrases: DataFrame):
-        slot = _slot(F.col("first"))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-        rows = phrases.groupBy((slot / 64).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits"), F.max("n").alias("n"))
+        at, place = _slot(F.col("first"))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        rows = phrases.groupBy(at.alias("at")).agg(F.bit_or(bit).alias("bits"), F.max("n").alias("n"))
         found = rows.collect()
         bits = [0] * (FILTER_BITS // 64)
         for row in found:
             bits[row["at"]] = row["bits"]
-        self.bits = F.array(*map(F.lit, bits)).cast("array<long>")
+        self.bits = F.expr(f"cast(array({', '.join(map(str, bits))}) as array<bigint>)")
         self.longest = max((row["n"] for row in found), default=0)
 
     def __call__(self, word: Column) -> Column:
-        slot = _slot(word)
-        return F.getbit(F.get(self.bits, (slot / 64).cast("int")), (slot % 64).cast("int")) == 1
+        at, place = _slot(word)
+        return F.getbit(F.get(self.bits, at), place) == 1
 
     def runs(self, words: Column) -> Column:
         """``array<struct<at, run>>``: where a phrase may start, and the words from there."""
@@ -88,8 +88,10 @@ class PhraseStarts:
         return F.transform(starts, lambda j: F.struct(j.alias("at"), F.slice(words, j + 1, F.lit(self.longest)).alias("run")))
 
 
-def _slot(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(FILTER_BITS))
+def _slot(word: Column) -> tuple[Column, Column]:
+    # Which of the filter's 64-bit numbers, and which bit of it, a word has.
+    slot = F.xxhash64(word).bitwiseAND(F.lit(FILTER_BITS - 1)).cast("int")
+    return F.shiftright(slot, 6), slot.bitwiseAND(F.lit(63))
 
 
 def possible_starts(sents: DataFrame, starts: PhraseStarts, key: str = "row_key") -> DataFrame:

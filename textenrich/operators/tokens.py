@@ -80,21 +80,13 @@ def split_sentences(docs: DataFrame, text_col: str = TEXT_QUALIFIER, key: str =
     )
 
 
-def latest_tagging(tagged: DataFrame) -> DataFrame:
+def latest_tagging(tagged: DataFrame, tokens: bool = True) -> DataFrame:
     """The newest tagging of each (row_key, tagger): latest ``tagged_at``, then
-    more tokens; remaining ties are equal rows.  Adds ``n_tokens``."""
-    best = F.max(F.struct("tagged_at", F.size("tokens").alias("n_tokens"), "tokens"))
-    return (
-        tagged.groupBy("row_key", "tagger")
-        .agg(best.alias("_b"))
-        .select(
-            "row_key",
-            "tagger",
-            F.col("_b.tagged_at").alias("tagged_at"),
-            F.col("_b.n_tokens").cast("int").alias("n_tokens"),
-            F.col("_b.tokens").alias("tokens"),
-        )
-    )
+    more tokens; remaining ties are equal rows.  Adds ``n_tokens``; without
+    ``tokens`` the token arrays are left out and never shuffled."""
+    order = [F.col("tagged_at"), F.size("tokens").cast("int").alias("n_tokens"), *([F.col("tokens")] if tokens else [])]
+    best = tagged.groupBy("row_key", "tagger").agg(F.max(F.struct(*order)).alias("_b"))
+    return best.select("row_key", "tagger", "_b.*")
 
 
 def validate_tagged_tokens(tagged: DataFrame) -> DataFrame:

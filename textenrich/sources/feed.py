@@ -12,8 +12,9 @@ anything after its object, or several values, is then not valid JSON, and a
 line holding a scalar or an array does not fit the object schema, so exactly
 one array element that is a non-null object marks a record.
 
-The reader would rewrite numbers (``1.10`` to ``1.1``), so they are put into
-marked strings first, and the marks are taken off the fields again.
+The reader rewrites numbers (``1.10`` to ``1.1``).  Where a field may hold one, the
+line is read again with its numbers put into marked strings, and the marks are taken
+off the fields.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ _WRAPPED = T.ArrayType(SCRAPE_SCHEMA)
 # Follows the line as another array element.  Where a line closes the array
 # itself, as the last line of a dumped array does, the element is not reached.
 _END = "end of line 5d1f0c"
+# A field that is, or holds, a number as Spark writes it; a string may look so too.
+_REWRITTEN = r"^(?:-?(?:[0-9][0-9.]*+(?:E-?[0-9]+)?|Infinity)$|[\[{])"
 # Begins a string that was a number.
 _NUMBER = "number 5d1f0c "
 # From the end of the last match: text without numbers, in which strings count as
@@ -59,8 +62,7 @@ def parse_line(line: Column) -> Column:
     unless it is ``record``.
     """
     wrapped = F.concat(F.lit("["), line, F.lit(f',{{"title":"{_END}"}}]'))
-    quoted = F.regexp_replace(wrapped, _NEXT_NUMBER, f'$1"{_NUMBER}$2"')
-    parsed = F.from_json(quoted, _WRAPPED, JSON_OPTIONS)
+    parsed = F.from_json(wrapped, _WRAPPED, JSON_OPTIONS)
     is_record = (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & (F.get(parsed, 1)["title"] == _END)
     status = (
         F.when(line.isNull() | line.rlike(_BLANK), F.lit("blank"))
@@ -70,14 +72,16 @@ def parse_line(line: Column) -> Column:
     first = F.get(parsed, 0)
     return F.struct(
         status.alias("status"),
-        *[F.when(status == "record", _unmarked(first[f])).alias(f) for f in SCRAPE_FIELDS],
+        *[F.when(status == "record", _exact(wrapped, f, first[f])).alias(f) for f in SCRAPE_FIELDS],
     )
 
 
-def _unmarked(value: Column) -> Column:
+def _exact(wrapped: Column, field: str, value: Column) -> Column:
+    quoted = F.regexp_replace(wrapped, _NEXT_NUMBER, f'$1"{_NUMBER}$2"')
+    marked = F.get(F.from_json(quoted, _WRAPPED, JSON_OPTIONS), 0)[field]
     # A field that is a number itself has no quotes; numbers inside an object or array have.
-    inside = F.regexp_replace(value, f'"{_NUMBER}([^"]*)"', "$1")
-    return F.when(value.contains(_NUMBER), F.regexp_replace(inside, f"^{_NUMBER}", "")).otherwise(value)
+    inside = F.regexp_replace(marked, f'"{_NUMBER}([^"]*)"', "$1")
+    return F.when(value.rlike(_REWRITTEN), F.regexp_replace(inside, f"^{_NUMBER}", "")).otherwise(value)
 
 
 def parse_feed(feed: DataFrame, line_col: str = "line") -> DataFrame:

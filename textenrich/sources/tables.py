@@ -67,9 +67,14 @@ def shown_table(spark: SparkSession, name: str) -> str:
     return properties.get(_SHOWN, name)
 
 
-def publish_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> str | None:
+def publish_table(
+    df: DataFrame, name: str, partition_by: tuple[str, ...] = (), bucket_by: tuple[str, int] | None = None
+) -> str | None:
     """Make ``df`` the rows of the published table ``name``.
 
+    ``bucket_by`` names a column and a number of buckets; grouping and joining by that
+    column then needs no shuffle.
+
     ``df`` may read the table itself.  Returns the table with the former rows, if
     any; running readers may still need it, so the caller decides when to drop it.
     A plain table of that name is renamed and becomes published, for which it has
@@ -78,7 +83,11 @@ def publish_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ())
     spark = df.sparkSession
     fresh = f"{name}_{os.urandom(4).hex()}"
     location = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), fresh)
-    write_table(df, TableSpec("table", fresh, {"path": location}), "errorifexists", partition_by)
+    if bucket_by:
+        # One file for each bucket of a partition.
+        column, buckets = bucket_by
+        df = df.repartition(buckets, column)
+    write_table(df, TableSpec("table", fresh, {"path": location}), "errorifexists", partition_by, bucket_by)
     former = shown_table(spark, name) if spark.catalog.tableExists(name) else None
     if former == name:
         former = f"{fresh}_replaced"
@@ -115,12 +124,24 @@ def write_table(
     spec: TableSpec,
     mode: str = "append",
     partition_by: tuple[str, ...] = (),
+    bucket_by: tuple[str, int] | None = None,
 ) -> None:
-    """Write a table to its format and location, appending by default."""
+    """Write a table to its format and location, appending by default.
+
+    Only catalog tables can have buckets.  An existing catalog table keeps its own
+    partitions and buckets.
+    """
+    if spec.fmt == "table" and mode == "append" and df.sparkSession.catalog.tableExists(spec.location):
+        name = shown_table(df.sparkSession, spec.location)
+        # Columns are inserted by position.
+        df.select(*df.sparkSession.table(name).columns).write.insertInto(name)
+        return
     writer = df.write.mode(mode).options(**spec.options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        writer = writer.bucketBy(bucket_by[1], bucket_by[0]).sortBy(bucket_by[0])
     if spec.fmt == "table":
-        writer.format("parquet").saveAsTable(shown_table(df.sparkSession, spec.location))
+        writer.format("parquet").saveAsTable(spec.location)
     else:
         writer.format(spec.fmt).save(spec.location)
