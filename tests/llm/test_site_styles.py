@@ -1,5 +1,11 @@
 """Main texts of pages; all pages are made up for the test."""
 
+import random
+import time
+
+from samples import prose
+
+from textenrich.llm import site_styles
 from textenrich.llm.site_styles import main_texts
 
 PAGE = """<html><head><title>t</title><style>p {{}}</style></head><body>
@@ -51,5 +57,58 @@ def test_copied_pages_keep_their_story(spark):
     assert got == {i: f"Story number {i // 2}." for i in range(8)}
 
 
+def test_names_alone_never_hide_the_story(spark):
+    story = "<h1>Title {0}</h1><p>Story number {0}.</p>"
+    pages = [
+        "<div class='content with-sidebar'>" + story + "</div>",
+        "<div class='site has-sidebar'><article>" + story + "</article></div>",
+        "<div class='sidebar-left'><div><main>" + story + "</main><div class='comments'><article>Nice {0}</article></div></div></div>",
+        "<article><div class='entry-header'><h1>Title {0}</h1></div><p class='social'>Story number {0}.</p></article>",
+        "<div class='entry-header'><h1>Title {0}</h1></div><div>Story number {0}.</div>",
+    ]
+    for alone in (True, False):
+        hosts = ["{}{}.example".format(i, "" if alone else "many") for i in range(len(pages))]
+        rows = [(f"http://{h}/{n}", p.format(n)) for h, p in zip(hosts, pages) for n in range(1 if alone else 4)]
+        assert texts(spark, rows) == {i: "Title {0}\n\nStory number {0}.".format(u[-1]) for i, (u, _) in enumerate(rows)}
+
+
+def test_numbers_in_names_do_not_part_the_pages_of_a_site(spark):
+    page = "<article id='post-{0}'><div class='x{0}'>We use cookies.</div><p>Story number {0}.</p></article>"
+    got = texts(spark, [(f"http://h.example/{i}", page.format(i)) for i in range(5)])
+    assert got == {i: f"Story number {i}." for i in range(5)}
+
+
+def test_a_site_with_known_texts(spark):
+    rng = random.Random(9)
+    rows, want = [], {}
+    for i in range(60):
+        story = [" ".join(prose(rng, rng.randrange(5, 40))) for _ in range(rng.randrange(1, 6))]
+        aside, seen = (" ".join(prose(rng, 8)) for _ in range(2))
+        body = "".join(f"<p>{p}</p>" for p in story)
+        rows.append((f"http://i{i % 3}.example/{i}", (
+            f"<nav>{aside}</nav><div class='top'>Daily news</div><div class='advert-{i}'>{seen}</div><div id='story-{i}'>{body}"
+            f"<div class='tools'>Print this</div></div><div id='comments'><div>{aside}</div></div><p>All rights reserved</p>"
+        )))
+        want[i] = "\n\n".join(story)
+    assert texts(spark, rows) == want
+
+
+def test_columns_of_the_pages_stay(spark):
+    row = ("own", "own", 1, "http://a.example", "<p>x</p>")
+    frame = spark.createDataFrame([row], "frame string, host string, text int, url string, html string")
+    assert main_texts(frame).first().asDict() == {"frame": "own", "host": "own", "url": "http://a.example", "text": "x"}
+
+
+def test_deep_nesting_takes_linear_time():
+    def seconds(depth):
+        start = time.process_time()
+        page = site_styles.read_page("<div>x" * depth + "</b>" * depth, record=True)
+        assert len(page.blocks) == depth
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 30 * seconds(4_000) + 0.5
+
+
 def test_empty_table(spark):
     assert texts(spark, []) == {}
