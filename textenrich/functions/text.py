@@ -99,13 +99,3 @@ def render_parts(parts: Column) -> Column:
         ),
         "",
     )
-
-
-def shape_label(text: Column) -> Column:
-    """The shape labeller as an expression: NUMBER for a leading digit 0-9, MISC
-    for a leading upper-case letter, else O."""
-    return (
-        F.when(text.rlike(r"^[0-9]"), F.lit("NUMBER"))
-        .when(text.rlike(r"^\p{Lu}"), F.lit("MISC"))
-        .otherwise(F.lit("O"))
-    )

@@ -107,11 +107,12 @@ def load_scrapes_content_keys(
     already stored with the same value are not written again, so a rerun
     appends nothing."""
     version = common.write_version(spark, base, version)
-    new = record_cells(assign_content_keys(spark, base), store, version).distinct()
-    stored = cells_of(common.cells(spark, base), store, ORIG).select(
-        "store", "row_key", "family", "qualifier", "value"
-    )
-    out = new.join(stored, ["store", "row_key", "family", "qualifier", "value"], "left_anti").select(*CELL_COLUMNS)
+    # The key stands for the whole record, and a digest for a stored value, so no texts are compared.
+    digest = F.sha2("value", 256).alias("digest")
+    records = assign_content_keys(spark, base).dropDuplicates(["row_key"])
+    new = record_cells(records, store, version).select("*", digest)
+    stored = cells_of(common.cells(spark, base), store, ORIG).select("row_key", "qualifier", digest)
+    out = new.join(stored, ["row_key", "qualifier", "digest"], "left_anti").select(*CELL_COLUMNS)
     if target is not None:
         append_cells(out, target)
     return out

@@ -92,9 +92,9 @@ def merge_entity_maps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def entity_cells(spark: SparkSession, base: str, store: str = ARTICLES, version: int | None = None) -> DataFrame:
-    """Empty-valued entity cells of the merged maps."""
+    """Empty-valued cells of the entities that any newest tagging has."""
     version = common.write_version(spark, base, version)
-    return ent.entity_cells(merge_entity_maps(spark, base), store, version)
+    return ent.cells_of_entities(distinct_entities(spark, base), store, version)
 
 
 def keep_declared_families(

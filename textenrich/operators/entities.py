@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textenrich.schemas import CELL_COLUMNS
-
 
 def entity_map(entities: DataFrame, documents: DataFrame, keys: tuple[str, ...] = ("row_key",)) -> DataFrame:
     """One row per document of ``documents``: each label of its entities maps
@@ -46,12 +44,15 @@ def merge_entity_maps(maps: DataFrame, key: str = "row_key") -> DataFrame:
 
 
 def entity_cells(maps: DataFrame, store: str, version: int) -> DataFrame:
-    """One empty-valued cell per (row_key, label, mention) of the maps: the
-    label is the family and the mention the qualifier."""
-    flat = maps.select("row_key", F.explode("entities").alias("label", "mentions")).select(
-        "row_key", "label", F.explode("mentions").alias("mention")
-    )
-    return flat.select(
+    """One empty-valued cell per (row_key, label, mention) of the maps."""
+    flat = maps.select("row_key", F.explode("entities").alias("label", "mentions"))
+    return cells_of_entities(flat.select("row_key", "label", F.explode("mentions").alias("mention")), store, version)
+
+
+def cells_of_entities(entities: DataFrame, store: str, version: int) -> DataFrame:
+    """One empty-valued cell per distinct (row_key, label, mention): the label is the
+    family and the mention the qualifier."""
+    return entities.select(
         F.lit(store).alias("store"),
         "row_key",
         F.col("label").alias("family"),
@@ -71,7 +72,3 @@ def dropped_entity_labels(cells: DataFrame, column_families: DataFrame, store: s
         .groupBy("family")
         .agg(F.count("*").alias("cells"), F.countDistinct("row_key").alias("documents"))
     )
-
-
-def entity_cell_columns(df: DataFrame) -> DataFrame:
-    return df.select(*CELL_COLUMNS)
