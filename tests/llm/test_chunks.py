@@ -3,14 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from samples import documents, prose, texts
 
 from textenrich.llm import chunks, words
 
 
 def test_chunks_cover_each_text_and_survive_insertions():
-    import pyarrow as pa
-
     rng = random.Random(1)
     text = " ".join(prose(rng, 2000))
     shifted = "inserted words " + text
@@ -26,20 +25,26 @@ def test_chunks_cover_each_text_and_survive_insertions():
     assert np.diff(firsts).tolist()[1:3] == [0, 0]
 
 
-def test_only_text_that_an_earlier_document_holds_goes(spark):
-    rows = list(enumerate(texts(), 1))
+def test_every_chunk_seen_before_goes(spark):
+    rng = random.Random(5)
+    passage = " ".join(prose(rng, 150))
+    # Repeats within one document count like those of earlier ones.
+    rows = list(enumerate([*texts(), passage + " and again " + passage, "a b " * 400, passage], 1))
     got = {r["doc_id"]: r for r in chunks.drop_repeated_chunks(documents(spark, rows)).collect()}
-    seen = []
+    seen = set()
     for i, text in rows:
-        raw = (text or "").encode()
-        assert got[i]["n_bytes"] == len(raw)
-        assert got[i]["n_removed"] == len(raw) - len(got[i]["kept"])
-        if len(raw) > 500 and raw in seen:
-            # A copy keeps its last chunk at most.
-            assert len(got[i]["kept"]) < chunks.SHORTEST
-        if not any(raw[at : at + chunks.SHORTEST] in s for s in seen for at in range(len(raw) - chunks.SHORTEST + 1)):
-            assert got[i]["n_removed"] == 0
-        seen.append(raw)
+        data, offsets = words.utf8(pa.array([text], pa.string()))
+        ends, _ = chunks.cut(data, offsets)
+        pieces = [bytes(data[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
+        kept = b""
+        for n, piece in enumerate(pieces):
+            # A short end is compared together with the chunk before it.
+            compared = pieces[n - 1] + piece if n and len(piece) < chunks.SHORTEST else piece
+            kept += piece if compared not in seen else b""
+            seen.add(compared)
+        assert got[i]["kept"] == kept, i
+        assert (got[i]["n_bytes"], got[i]["n_removed"]) == (len(data), len(data) - len(kept))
+    assert got[len(rows)]["kept"] == b"" and got[len(rows) - 2]["n_removed"] > len(passage) / 2
 
 
 def test_copies_leave_nothing_and_a_short_end_alone_stays(spark):

@@ -3,7 +3,8 @@
 A gear hash rolls over the bytes of each text, and a chunk ends where the hash
 of the last bytes has a certain pattern.  So the same passage is cut at the same
 places wherever it stands, and an insertion only changes the chunks around it.
-Chunks are compared by a 128-bit digest, and only the first document keeps them.
+Chunks are compared by a 128-bit digest, and only the first of equal ones stays, by
+document and by place within it.
 """
 
 from __future__ import annotations
@@ -95,7 +96,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Chunks of each document that also stand in a document with a smaller id.
+    """Chunks that also stand in a document with a smaller id, or earlier in their own.
 
     A last chunk under ``SHORTEST`` bytes counts if the chunk before it stands
     there too, or if it is the whole text in both.
@@ -108,13 +109,14 @@ def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     chunks = texts.mapInArrow(_chunks, "id long, number int, start int, size int, digest_a long, digest_b long")
     digest = ["digest_a", "digest_b"]
-    first = chunks.groupBy(*digest).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    place = F.struct("id", "number")
+    first = chunks.groupBy(*digest).agg(F.min(place).alias("first"), F.max(place).alias("last"))
     first = scratch.table(first.where("first < last").select(*digest, "first"))
-    return chunks.join(first.hint("merge"), digest).where("first < id").select("id", "number", "start", "size")
+    return chunks.join(first.hint("merge"), digest).where(F.col("first") < place).select("id", "number", "start", "size")
 
 
 def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Cut out of each text the chunks that an earlier document holds.
+    """Cut out of each text the chunks that an earlier document or place holds.
 
     The other columns stay; ``n_bytes``, ``n_removed`` and ``kept`` give the
     text's bytes, how many were removed and the remaining bytes.  A null text
@@ -154,7 +156,7 @@ def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column
 
 
 def documents_without_repeated_chunks(spark: SparkSession, base: str) -> DataFrame:
-    """What remains of each document without the chunks of earlier ones."""
+    """What remains of each document without repeated chunks."""
     docs = load_table(spark, base, "documents").select("doc_id", "text")
     return drop_repeated_chunks(docs).select(
         "doc_id", "n_bytes", "n_removed", (F.col("n_removed") > 0).alias("repeats"), F.decode("kept", "UTF-8").alias("text")
