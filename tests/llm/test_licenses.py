@@ -33,6 +33,12 @@ def test_own_notice_then_nearest_directory(spark):
     assert file_licenses(frame.where("id < 0")).count() == 0
 
 
+def test_columns_of_the_files_stay(spark):
+    frame = spark.createDataFrame([("a/one.py", "x", 1, 2, 3), ("a/LICENSE", FILES[0][1], 1, 2, 3)], "path string, text string, directory int, grant int, above int")
+    got = {r["path"]: (r["license"], r["directory"], r["grant"], r["above"]) for r in file_licenses(frame).collect()}
+    assert got == {"a/one.py": ("MIT", 1, 2, 3), "a/LICENSE": ("MIT", 1, 2, 3)}
+
+
 def test_plan_has_no_python(spark):
     frame = spark.createDataFrame([(p, t) for p, t in FILES], "path string, text string")
     plan = file_licenses(frame)._jdf.queryExecution().toString()

@@ -123,19 +123,20 @@ def file_licenses(files: DataFrame, notices: dict[str, str] = NOTICES) -> DataFr
         above.join(granted, "above")
         .groupBy("directory")
         .agg(F.max(F.struct("depth", "grant")).alias("nearest"))
-        .select("directory", F.col("nearest.grant").alias("grant"))
+        .select(F.col("directory").alias("own directory"), F.col("nearest.grant").alias("nearest grant"))
     )
     rest = [c for c in files.columns if c not in ("text", "license", "score", "origin", "license_path")]
     found = own.select(F.col("path").alias("own path"), F.col("license").alias("own license"), F.col("score").alias("own score"))
     joined = (
         files.select(*rest)
         .join(found, F.col("path") == F.col("own path"), "left")
-        .join(inherited, _parent(F.col("path")) == F.col("directory"), "left")
+        .join(inherited, _parent(F.col("path")) == F.col("own directory"), "left")
     )
+    grant = F.col("nearest grant")
     return joined.select(
         *rest,
-        F.coalesce("own license", "grant.license").alias("license"),
-        F.coalesce("own score", "grant.score").alias("score"),
-        F.when(F.col("own license").isNotNull(), "notice").when(F.col("grant").isNotNull(), "directory").alias("origin"),
-        F.when(F.col("own license").isNull(), F.col("grant.path")).alias("license_path"),
+        F.coalesce("own license", grant["license"]).alias("license"),
+        F.coalesce("own score", grant["score"]).alias("score"),
+        F.when(F.col("own license").isNotNull(), "notice").when(grant.isNotNull(), "directory").alias("origin"),
+        F.when(F.col("own license").isNull(), grant["path"]).alias("license_path"),
     )
