@@ -52,14 +52,16 @@ def labelled_words() -> Column:
 
 
 def stored_sentences(tagged: DataFrame, key: str = "row_key") -> DataFrame:
-    """Sentence rows (see ``sentence_rows``) of stored ``tokens`` instead of texts.
+    """Sentence rows (see ``sentence_rows``) of stored ``tokens`` instead of texts, with
+    their ``labels``; a null label is read as ``O``.
 
     Tokens are numbered anew in the order of their positions.
     """
     tokens = tagged.select(key, F.posexplode(F.array_sort("tokens")).alias("at", "t"))
-    words = F.sort_array(F.collect_list(F.struct("at", F.coalesce("t.text", F.lit("")).alias("text"))))
+    text, label = F.coalesce("t.text", F.lit("")).alias("text"), F.coalesce("t.label", F.lit(OUTSIDE)).alias("label")
+    words = F.sort_array(F.collect_list(F.struct("at", text, label)))
     return tokens.groupBy(key, F.col("t.sent").alias("sent")).agg(F.min("at").alias("start"), words.alias("words")).select(
-        key, "sent", "start", F.col("words.text").alias("words")
+        key, "sent", "start", F.col("words.text").alias("words"), F.col("words.label").alias("labels")
     )
 
 
