@@ -43,3 +43,63 @@ def test_plan_has_no_python(spark):
     frame = spark.createDataFrame([(p, t) for p, t in FILES], "path string, text string")
     plan = file_licenses(frame)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+MIT_TEXT = """Copyright (c) 2020 Some One
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+GPL_HEADER = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+#
+import sys
+"""
+APACHE_HEAD = """                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+"""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+"""
+BSD_ENDORSEMENT = """
+3. Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without
+specific prior written permission.
+"""
+
+
+def test_whole_licence_texts_and_headers_are_known(spark):
+    files = {
+        "mit/LICENSE": (MIT_TEXT, "MIT"),
+        "mit/src/a.py": ("code", "MIT"),
+        "gpl/two.py": (GPL_HEADER.format(2), "GPL-2.0"),
+        "gpl/three.py": (GPL_HEADER.format(3), "GPL-3.0"),
+        "apache/LICENSE.txt": (APACHE_HEAD, "Apache-2.0"),
+        "apache/b.py": (None, "Apache-2.0"),
+        "bsd2/LICENSE": (BSD_TEXT, "BSD-2-Clause"),
+        "bsd3/LICENSE": (BSD_TEXT + BSD_ENDORSEMENT, "BSD-3-Clause"),
+        "none/LICENSE": ("You may use the software\nif the conditions of the owner are met.", None),
+    }
+    frame = spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string")
+    assert {r["path"]: r["license"] for r in file_licenses(frame).collect()} == {p: name for p, (_, name) in files.items()}
+
+
+def test_of_two_licences_with_equal_scores_the_first_name_counts(spark):
+    text = "Released under the MIT License.\nLicensed under CC BY 4.0"
+    rows = [("a.txt", text), ("a.txt", text), ("b.txt", text)]
+    got = [r["license"] for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()]
+    assert got == ["CC-BY-4.0"] * 3

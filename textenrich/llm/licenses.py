@@ -1,13 +1,14 @@
 """Licences of files, from notices in their text and from licence files above.
 
-Every sentence of a file is compared with short licence notices by the cosine of
-their TF-IDF weights.  A term's weight comes from the number of sentences that
-hold it in all files, so that the common words of a notice count little.  A file
-without a notice takes the licence of the nearest directory above it that has a
+Every sentence and every paragraph of a file is compared with passages of known
+licences by the cosine of their TF-IDF weights: one-line notices, the usual headers of
+source files, and the telling paragraphs of licence files.  A term's weight comes from
+the number of passages that hold it in all files, so that common words count little.  A
+file without a notice takes the licence of the nearest directory above it that has a
 licence file.
 
-Only Spark's own functions are used.  The notices are a short parameter list, so
-their terms are constants of the plan and no sentence is shuffled to be scored.
+Only Spark's own functions are used.  The passages are a short parameter list, so
+their terms are constants of the plan and no text is shuffled to be scored.
 """
 
 from __future__ import annotations
@@ -19,19 +20,65 @@ from pyspark.sql import functions as F
 
 from textenrich.llm.scratch import Scratch
 
-# Usual notices by SPDX identifier.
+_FREE_SOFTWARE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "License as published by the Free Software Foundation, either version {} of the License, or (at your option) "
+    "any later version."
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met:"
+)
+# Usual notices, headers and paragraphs of licence texts by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-2-Clause": "Licensed under the BSD 2-Clause Simplified License",
-    "BSD-3-Clause": "Licensed under the BSD 3-Clause License",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause Simplified License", _BSD),
+    "BSD-3-Clause": (
+        "Licensed under the BSD 3-Clause License",
+        _BSD,
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ),
+    "CC-BY-4.0": ("Licensed under CC BY 4.0",),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0",),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+        _FREE_SOFTWARE.format("General Public", 2),
+    ),
+    "GPL-3.0": (
+        "This work is licensed under the GNU General Public License, version 3",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        _FREE_SOFTWARE.format("General Public", 3),
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        _FREE_SOFTWARE.format("Lesser General Public", 3),
+    ),
+    "MIT": (
+        "Released under the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the Software), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
+        "and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    ),
+    "MPL-2.0": (
+        "Subject to the terms of the Mozilla Public License, version 2.0",
+        "Mozilla Public License Version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
 }
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 LEAST_SIMILARITY = 0.7
@@ -41,25 +88,43 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
 
 
-def _sentences(files: DataFrame, vocabulary: list[str]) -> DataFrame:
-    # Terms of the sentences that hold any term of the notices.
-    cut = F.explode(F.split("text", r"\n|(?<=[.!?;]) +")).alias("sentence")
-    sentences = files.select("path", cut).select("path", _terms(F.col("sentence")).alias("terms"))
-    return sentences.where(F.arrays_overlap("terms", F.array(*map(F.lit, vocabulary))))
+# Ends of sentences and lines, and lines that are empty but for comment signs.
+_SENTENCE_END = r"\n|(?<=[.!?;]) +"
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*(?=\n)"
 
 
-def notice_scores(files: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
-    """Best matching notice of each file (path, text) that has one.
+def _passages(files: DataFrame, vocabulary: list[str]) -> DataFrame:
+    # Terms of the sentences, and of the paragraphs of several lines, that hold any of the given terms.
+    paragraphs = F.filter(F.split("text", _PARAGRAPH_END), lambda p: F.trim(p, F.lit("\n")).contains("\n"))
+    cut = F.explode(F.concat(F.split("text", _SENTENCE_END), paragraphs)).alias("passage")
+    passages = files.select("path", cut).select("path", _terms(F.col("passage")).alias("terms"))
+    return passages.where(F.arrays_overlap("terms", F.array(*map(F.lit, vocabulary))))
 
-    Returns (path, license, score).  Equal scores go to the name that sorts first.
+
+def _telling(terms: list[str], weight: dict[str, float]) -> list[str]:
+    """The heaviest terms, without any of which a passage can't reach the similarity."""
+    rest, found = sum(weight[t] for t in terms), []
+    least = rest * LEAST_SIMILARITY**2
+    for term in sorted(terms, key=lambda t: (-weight[t], t)):
+        if rest < least:
+            break
+        found.append(term)
+        rest -= weight[term]
+    return found
+
+
+def notice_scores(files: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES) -> DataFrame:
+    """Best matching licence of each file (path, text) that has a notice.
+
+    Returns (path, license, score).  Of equal scores the licence with more matching
+    passages counts, then the name that sorts first.
     """
     spark = files.sparkSession
-    rows = spark.createDataFrame(list(notices.items()), "license string, notice string")
-    terms = {r["license"]: r["terms"] for r in rows.select("license", _terms(F.col("notice")).alias("terms")).collect()}
-    vocabulary = sorted(set().union(*terms.values()))
-    held = _sentences(files, vocabulary).select(
-        F.explode(F.array_intersect("terms", F.array(*map(F.lit, vocabulary)))).alias("term")
-    )
+    rows = spark.createDataFrame([(name, n) for name, ns in notices.items() for n in ns], "license string, notice string")
+    known_terms = [(r["license"], r["terms"]) for r in rows.select("license", _terms(F.col("notice")).alias("terms")).collect()]
+    vocabulary = sorted({t for _, terms in known_terms for t in terms})
+    known = F.array_intersect("terms", F.array(*map(F.lit, vocabulary)))
+    held = _passages(files, vocabulary).select(F.explode(known).alias("term"))
     # One row for each term of the notices.
     counts = {r["term"]: r["n"] for r in held.groupBy("term").agg(F.count("*").alias("n")).collect()}
     total = 1 + max(counts.values(), default=0)
@@ -71,32 +136,30 @@ def notice_scores(files: DataFrame, notices: dict[str, str] = NOTICES) -> DataFr
     def sum_of(found: Column) -> Column:
         return F.aggregate(found, F.lit(0.0), lambda total, term: total + F.element_at(weights, term))
 
-    # A sentence without any telling term of a notice can't reach the similarity.
-    telling = sorted({max(t, key=lambda term: (weight[term], term)) for t in terms.values()} | {"license", "licensed", "licence"})
-    likely = _sentences(files, telling)
-    known = F.array_intersect("terms", F.array(*map(F.lit, vocabulary)))
-    likely = likely.withColumn("known", known).withColumn(
-        "size", sum_of(F.col("known")) + other * (F.size("terms") - F.size("known"))
-    )
+    telling = sorted({t for _, terms in known_terms for t in _telling(terms, weight)})
+    likely = _passages(files, telling).withColumn("known", known).withColumn("shared", sum_of(F.col("known")))
+    likely = likely.withColumn("size", F.col("shared") + other * (F.size("terms") - F.size("known")))
+    # The cosine is at most the root of the share that any notice knows.
+    likely = likely.where(F.col("shared") >= F.col("size") * LEAST_SIMILARITY**2 * (1 - 1e-9))
     scores = [
         F.struct(
-            (sum_of(F.array_intersect("known", F.array(*map(F.lit, words)))) / F.sqrt(F.col("size") * sum(weight[t] for t in words))).alias("score"),
+            (sum_of(F.array_intersect("known", F.array(*map(F.lit, terms)))) / F.sqrt(F.col("size") * sum(weight[t] for t in terms))).alias("score"),
             F.lit(name).alias("license"),
+            F.lit(i).alias("notice"),
         )
-        for name, words in sorted(terms.items(), reverse=True)
+        for i, (name, terms) in enumerate(known_terms)
     ]
-    best = likely.select("path", F.explode(F.array(*scores)).alias("match")).where(F.col("match.score") >= LEAST_SIMILARITY)
-    top = best.groupBy("path").agg(F.max("match.score").alias("score"), F.collect_set("match").alias("all"))
-    return top.select(
-        "path", F.array_min(F.transform(F.filter("all", lambda m: m["score"] == F.col("score")), lambda m: m["license"])).alias("license"), "score"
-    )
+    matches = likely.select("path", F.explode(F.array(*scores)).alias("match")).where(F.col("match.score") >= LEAST_SIMILARITY)
+    found = matches.groupBy("path", "match.license").agg(F.max("match.score").alias("score"), F.countDistinct("match.notice").alias("n"))
+    best = F.min(F.struct((-F.col("score")).alias("score"), -F.col("n"), "license")).alias("best")
+    return found.groupBy("path").agg(best).select("path", "best.license", (-F.col("best.score")).alias("score"))
 
 
 def _parent(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
-def file_licenses(files: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
+def file_licenses(files: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES) -> DataFrame:
     """Licence of every file (path, text), or null.
 
     ``origin`` is 'notice' for one in the file itself and 'directory' for one
