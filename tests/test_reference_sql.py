@@ -3,7 +3,7 @@
 import pytest
 
 from comparison import data_dir, diff, duck, rows_of_spark, rows_of_sql
-from textenrich.jobs import crawls, enrichment, export, extraction, feed, reports, store, tagged
+from textenrich.jobs import crawls, enrichment, export, extraction, feed, related, reports, store, tagged, takedown
 from textenrich.streaming import jobs as streaming
 
 CASES = [
@@ -63,6 +63,9 @@ CASES = [
     (tagged.suggest_gazetteer_entries, tagged.SUGGEST_GAZETTEER_ENTRIES_SQL),
     (crawls.entities_per_crawl, crawls.ENTITIES_PER_CRAWL_SQL),
     (crawls.trending_entities, crawls.TRENDING_ENTITIES_SQL),
+    (extraction.entity_evidence, extraction.ENTITY_EVIDENCE_SQL),
+    (related.related_documents, related.RELATED_DOCUMENTS_SQL),
+    (takedown.remove_site, takedown.REMOVE_SITE_SQL),
 ]
 
 STREAM_CASES = [

@@ -25,6 +25,9 @@ TOKEN_PATTERN = (
     r"|[^\p{Z}\t\n\r\f\x0B]"
 )
 
+# A character that no token holds.
+BETWEEN_TOKENS = r"[\p{Z}\t\n\r\f\x0B]"
+
 # Tokens that end a sentence when the next token is not one of them.
 SENTENCE_END = (".", "!", "?")
 
@@ -34,6 +37,15 @@ def tokens_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 
+def spaced_tokens_of(text: Column) -> Column:
+    """The tokens of ``text`` as in ``tokens_of``, each with the white space after it.
+
+    Only white space lies between tokens, so joined they give the text from its first
+    token on.
+    """
+    return F.regexp_extract_all(text, F.lit(f"(?:{TOKEN_PATTERN}){BETWEEN_TOKENS}*"), 0)
+
+
 def sentence_starts(tokens: Column) -> Column:
     """0-based indexes where sentences start: 0, then every token that follows
     a sentence-end token and is not one itself.

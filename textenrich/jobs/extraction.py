@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textenrich.functions.html import article_text
-from textenrich.functions.text import TOKEN_PATTERN
+from textenrich.functions.text import BETWEEN_TOKENS, TOKEN_PATTERN
 from textenrich.jobs import common
 from textenrich.jobs import store as store_sql
 from textenrich.operators import rules
@@ -86,6 +86,13 @@ def extract_entities(spark: SparkSession, base: str, store: str = ARTICLES) -> D
     return plan.extract_entities(_docs(spark, base, store), common.gazetteer(spark, base))
 
 
+def entity_evidence(spark: SparkSession, base: str, store: str = ARTICLES) -> DataFrame:
+    """The sentences behind each gazetteer entity of each stored document, so that a
+    reader can check why it was found."""
+    docs = common.text_documents(spark, base, store).select("row_key", "cleaned_text")
+    return plan.entity_evidence(docs, common.gazetteer(spark, base))
+
+
 def extract_entities_all_labels(spark: SparkSession, base: str, store: str = ARTICLES) -> DataFrame:
     """Distinct entities of each stored document with every label."""
     return plan.extract_entities_all_labels(_docs(spark, base, store), common.gazetteer(spark, base))
@@ -242,6 +249,39 @@ FROM spans WHERE label <> 'O' GROUP BY row_key, label, mention
 
 EXTRACT_ENTITIES_SQL = entities_sql(names_sql(_ARTICLE_DOCS_SQL))
 
+# Mentions by sentence, and each sentence as the text between two counts of characters
+# that aren't white space.
+ENTITY_EVIDENCE_SQL = names_sql(_ARTICLE_DOCS_SQL) + """
+, starts AS (
+    SELECT *, CASE WHEN lag(label) OVER w IS NULL OR lag(label) OVER w <> label THEN 1 ELSE 0 END AS s
+    FROM named WINDOW w AS (PARTITION BY row_key, sent ORDER BY pos)
+)
+, numbered AS (SELECT *, sum(s) OVER (PARTITION BY row_key, sent ORDER BY pos) AS span FROM starts)
+, spans AS (
+    SELECT row_key, sent, min(label) AS label,
+           string_agg(CASE WHEN pos = first_pos OR text = ',' THEN text ELSE ' ' || text END, '' ORDER BY pos)
+               AS mention
+    FROM (SELECT *, min(pos) OVER (PARTITION BY row_key, sent, span) AS first_pos FROM numbered)
+    GROUP BY row_key, sent, span
+)
+, ends AS (
+    SELECT row_key, sent, min(upto) - min_by(length(text), pos) AS first, max(upto) AS last
+    FROM (SELECT *, sum(length(text)) OVER (PARTITION BY row_key ORDER BY pos) AS upto FROM toks)
+    GROUP BY row_key, sent
+)
+, places AS (
+    SELECT row_key, list(place ORDER BY place) AS places FROM (
+        SELECT row_key, cleaned_text, unnest(generate_series(1, length(cleaned_text))) AS place FROM docs
+    ) WHERE NOT regexp_full_match(substr(cleaned_text, place, 1), """ + _sql_literal(BETWEEN_TOKENS) + """)
+    GROUP BY row_key
+)
+SELECT s.row_key, s.label, s.mention, s.sent, count(*) AS spans,
+       any_value(substr(d.cleaned_text, p.places[CAST(e.first + 1 AS BIGINT)], p.places[CAST(e.last AS BIGINT)] - p.places[CAST(e.first + 1 AS BIGINT)] + 1)) AS sentence
+FROM spans s JOIN ends e ON e.row_key = s.row_key AND e.sent = s.sent
+JOIN docs d ON d.row_key = s.row_key JOIN places p ON p.row_key = s.row_key
+WHERE s.label <> 'O' GROUP BY s.row_key, s.label, s.mention, s.sent
+"""
+
 TAG_WITH_MODEL_SQL = shapes_sql(_ARTICLE_DOCS_SQL) + """
 SELECT row_key, pos, sent, text, label FROM named
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textenrich.functions.text import sentence_starts, sentences, token_structs, tokens_of
+from textenrich.functions.text import BETWEEN_TOKENS, sentence_starts, sentences, spaced_tokens_of, token_structs, tokens_of
 from textenrich.schemas import OUTSIDE, TEXT_QUALIFIER
 
 
@@ -37,6 +37,15 @@ def sentence_rows(docs: DataFrame, text_col: str = TEXT_QUALIFIER, key: str = "r
     return arrays.select(key, F.inline_outer("sentences")).where(F.col("start").isNotNull())
 
 
+def raw_sentences(docs: DataFrame, text_col: str = TEXT_QUALIFIER, key: str = "row_key") -> DataFrame:
+    """One row per document with ``sentences``, an array of its sentences as they stand
+    in the text, without the white space around them."""
+    toks = docs.select(key, tokens_of(F.col(text_col)).alias("_toks"), spaced_tokens_of(F.col(text_col)).alias("_spaced"))
+    starts = toks.select(key, "_spaced", sentence_starts(F.col("_toks")).alias("_starts"))
+    stretch = lambda s: F.regexp_replace(F.array_join(s["words"], ""), BETWEEN_TOKENS + "+$", "")
+    return starts.select(key, F.transform(sentences(F.col("_spaced"), F.col("_starts")), stretch).alias("sentences"))
+
+
 def labelled_words() -> Column:
     """Tokens ``array<struct<pos, sent, text, label>>`` of a sentence row with
     ``labels``, one for each word."""

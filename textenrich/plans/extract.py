@@ -20,13 +20,13 @@ from textenrich.operators.inference import Model, tag_sentences
 from textenrich.operators.rules import rule_labels
 from textenrich.operators.spans import distinct_entities, drop_outside, merge_spans, render_mentions
 from textenrich.operators.tagging import PhraseStarts, name_matches, named_sentences, phrase_table, possible_starts
-from textenrich.operators.tokens import labelled_words, sentence_rows
+from textenrich.operators.tokens import labelled_words, raw_sentences, sentence_rows
 from textenrich.schemas import OUTSIDE, TEXT_QUALIFIER
 
 
-def entities_from_labelled(labelled: DataFrame, key: str = "row_key") -> DataFrame:
-    """Distinct entities from the non-``O`` tokens ``key, pos, sent, text,
-    label`` of documents.
+def mentions_from_labelled(labelled: DataFrame, key: str = "row_key") -> DataFrame:
+    """Mentions ``key, sent, pos, label, mention`` from the non-``O`` tokens ``key,
+    pos, sent, text, label`` of documents.
 
     Consecutive positions of one label within a sentence form a span (gaps
     and islands: ``pos - row_number`` is constant along a run); since only
@@ -39,10 +39,14 @@ def entities_from_labelled(labelled: DataFrame, key: str = "row_key") -> DataFra
         F.min("pos").alias("pos"),
         F.array_sort(F.collect_list(F.struct("pos", "text"))).alias("_parts"),
     )
-    mentions = spans.select(
-        key, "pos", "label", render_parts(F.transform("_parts", lambda p: p["text"])).alias("mention")
+    return spans.select(
+        key, "sent", "pos", "label", render_parts(F.transform("_parts", lambda p: p["text"])).alias("mention")
     )
-    return distinct_entities(mentions, (key,))
+
+
+def entities_from_labelled(labelled: DataFrame, key: str = "row_key") -> DataFrame:
+    """Distinct entities from the non-``O`` tokens of documents."""
+    return distinct_entities(mentions_from_labelled(labelled, key), (key,))
 
 
 def name_labelled(docs: DataFrame, gazetteer: DataFrame, text_col: str, key: str) -> DataFrame:
@@ -60,6 +64,22 @@ def extract_entities(
     return entities_from_labelled(name_labelled(docs, gazetteer, text_col, key), key)
 
 
+def entity_evidence(
+    docs: DataFrame, gazetteer: DataFrame, text_col: str = TEXT_QUALIFIER, key: str = "row_key"
+) -> DataFrame:
+    """The sentences behind each entity: ``key, label, mention, sent, spans, sentence``.
+
+    ``spans`` counts the mentions in the sentence, which is cut unchanged from the text.
+    A document's entities meet its text by key, which both are already grouped by.
+    """
+    mentions = mentions_from_labelled(name_labelled(docs, gazetteer, text_col, key), key)
+    counted = mentions.groupBy(key, "label", "mention", "sent").agg(F.count("*").alias("spans"))
+    per_document = counted.groupBy(key).agg(F.collect_list(F.struct("label", "mention", "sent", "spans")).alias("found"))
+    cut = raw_sentences(docs, text_col, key).join(per_document, key)
+    rows = cut.select(key, "sentences", F.explode("found").alias("f"))
+    return rows.select(key, "f.*", F.get("sentences", F.col("f.sent")).alias("sentence"))
+
+
 def name_tokens(sents: DataFrame, gazetteer: DataFrame, key: str = "row_key") -> DataFrame:
     """Every token of sentence rows with its gazetteer label or ``O``."""
     named = named_sentences(sents, gazetteer, key)

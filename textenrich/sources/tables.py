@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 FILE_FORMATS = ("parquet", "orc", "json")
 FORMATS = FILE_FORMATS + ("table",)
 
-# Property of a published view: the table that it shows.
-_SHOWN = "textenrich.table"
+# Property of a published view: the ending of the table that it shows.  Spark hides
+# values that look like secrets, such as a name with "token" in it, so the whole name
+# could not be read back.
+_SHOWN = "textenrich.ending"
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ def shown_table(spark: SparkSession, name: str) -> str:
     if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "VIEW":
         return name
     properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    return properties.get(_SHOWN, name)
+    return f"{name}_{properties[_SHOWN]}" if _SHOWN in properties else name
 
 
 def publish_table(
@@ -81,7 +83,8 @@ def publish_table(
     no name for a moment; later calls leave no such gap.
     """
     spark = df.sparkSession
-    fresh = f"{name}_{os.urandom(4).hex()}"
+    ending = os.urandom(4).hex()
+    fresh = f"{name}_{ending}"
     location = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), fresh)
     if bucket_by:
         # One file for each bucket of a partition.
@@ -93,7 +96,7 @@ def publish_table(
         former = f"{fresh}_replaced"
         spark.sql(f"ALTER TABLE {name} RENAME TO {former}")
     columns = ", ".join(f"`{c}`" for c in df.columns)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_SHOWN}' = '{fresh}') AS SELECT {columns} FROM {fresh}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_SHOWN}' = '{ending}') AS SELECT {columns} FROM {fresh}")
     return former
 
 
