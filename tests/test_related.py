@@ -3,6 +3,7 @@
 import math
 import random
 
+from textenrich.jobs import related
 from textenrich.jobs.related import related_by_entities
 
 
@@ -46,3 +47,17 @@ def test_what_all_documents_have_relates_none(spark):
     check(spark, {"a": {"P1"}, "b": {"P1"}, "c": {"P1", "P2"}}, 2)
     check(spark, {"a": {"P1"}}, 2)
     check(spark, {}, 2)
+
+
+def test_classes_in_many_blocks(spark, monkeypatch):
+    # Each task hands on only the best of its block, though all documents share an entity with half of the others.
+    monkeypatch.setattr(related, "BLOCK_ENTITIES", 100)
+    monkeypatch.setattr(related, "PARTS", 2)
+    draw = random.Random(8)
+    held = {f"d{i:03}": {f"P{i % 2}", *(f"L{draw.randrange(60)}" for _ in range(3))} for i in range(120)}
+    handed = []
+    best = related._best_classes
+    monkeypatch.setattr(related, "_best_classes", lambda classes, k: handed.append((classes.count(), k, best(classes, k))) or handed[-1][2])
+    check(spark, held, 2)
+    (classes, k, found), = handed
+    assert found.count() <= classes * k
