@@ -129,3 +129,13 @@ def test_streams_do_not_depend_on_the_order_of_files(spark, tmp_path):
     for job in (jobs.stream_feed_volume, jobs.stream_load_scrapes, jobs.stream_extract_feed_entities, jobs.stream_enrich_table):
         one, many = (sorted(map(repr, job(spark, folder).collect())) for folder in (source, base))
         assert one == many, job.__name__
+
+
+def test_tokens_do_not_carry_their_text(spark, tmp_path, monkeypatch):
+    keys = []
+    find = jobs.extract_entities
+    monkeypatch.setattr(jobs, "extract_entities", lambda docs, names, key: keys.append(docs.schema[key].dataType) or find(docs, names, key=key))
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    cells, names, families = (load_table(spark, base, t) for t in ("cells", "gazetteer", "column_families"))
+    jobs.enrich_batch(cells, names, families, str(tmp_path / "sink"), "articles")
+    assert "value" not in keys[0].names

@@ -199,8 +199,10 @@ def enrich_batch(batch: DataFrame, gazetteer: DataFrame, column_families: DataFr
             & (F.col("qualifier") == F.lit(TEXT_QUALIFIER))
             & F.col("value").isNotNull()
         )
-        .select(F.struct("row_key", "version", "value").alias("doc"), F.col("value").alias(TEXT_QUALIFIER))
-        .distinct()
+        # Every token carries its document's key, so a digest stands for the text there.
+        .select(F.struct("row_key", "version", F.sha2("value", 256).alias("digest")).alias("doc"), F.col("value").alias(TEXT_QUALIFIER))
+        .groupBy("doc")
+        .agg(F.any_value(TEXT_QUALIFIER).alias(TEXT_QUALIFIER))
     )
     found = extract_entities(texts, gazetteer, key="doc")
     families = declared_families(column_families, store)
