@@ -131,6 +131,19 @@ def test_streams_do_not_depend_on_the_order_of_files(spark, tmp_path):
         assert one == many, job.__name__
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    for i, rows in enumerate(BATCHES):
+        _write(landing, i, rows)
+    for start in (jobs.start_feed_volume,):
+        sink, ckpt = (str(tmp_path / f"{start.__name__}-{n}") for n in ("sink", "ckpt"))
+        query = start(jobs.stream_table(spark, landing, FEED_SCHEMA), sink, ckpt)
+        query.processAllAvailable()
+        query.stop()
+        assert len([f for f in os.listdir(f"{ckpt}/commits") if f.isdigit()]) == 1
+
+
 def test_tokens_do_not_carry_their_text(spark, tmp_path, monkeypatch):
     keys = []
     find = jobs.extract_entities

@@ -33,6 +33,8 @@ from textenrich.sources.feed import parse_feed
 from textenrich.sources.tables import load_table
 
 WINDOW = "1 hour"
+# Files of this size together make one micro-batch.
+BATCH_BYTES = 1 << 30
 VOLUME_SCHEMA = "window_start timestamp, site string, lines bigint, records bigint, batch_id bigint"
 
 
@@ -47,15 +49,18 @@ def as_glob(path: str) -> str:
     return f"{head}[{last}]"
 
 
-def stream_table(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read the Parquet files at ``path`` (one file or a folder that files are
-    appended to) as a stream, ``max_files`` files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(as_glob(path))
+    appended to) as a stream, files of ``max_bytes`` together per micro-batch.
+
+    The cost of a batch hardly depends on its files, so many small ones share it.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(as_glob(path))
 
 
-def _stream_of(spark: SparkSession, base: str, name: str, max_files: int = 1) -> DataFrame:
+def _stream_of(spark: SparkSession, base: str, name: str) -> DataFrame:
     schema = load_table(spark, base, name).schema
-    return stream_table(spark, f"{base.rstrip('/')}/{name}.parquet", schema, max_files)
+    return stream_table(spark, f"{base.rstrip('/')}/{name}.parquet", schema)
 
 
 # ---------------------------------------------------------------- feed volume
