@@ -136,7 +136,7 @@ def test_small_files_share_a_batch(spark, tmp_path):
     os.makedirs(landing)
     for i, rows in enumerate(BATCHES):
         _write(landing, i, rows)
-    for start in (jobs.start_feed_volume,):
+    for start in (jobs.start_load_scrapes, jobs.start_feed_volume):
         sink, ckpt = (str(tmp_path / f"{start.__name__}-{n}") for n in ("sink", "ckpt"))
         query = start(jobs.stream_table(spark, landing, FEED_SCHEMA), sink, ckpt)
         query.processAllAvailable()
