@@ -168,8 +168,9 @@ def upsert_cells(cells: DataFrame, batch: DataFrame, store: str | None = None) -
     only null).  Nothing is deleted or changed."""
     batch = batch.select(*CELL_COLUMNS).distinct()
     # Other families, and with them the stored texts, stay out of the comparison.
+    # Families are few; a shuffle by family would put all texts into one task.
     families = batch.select(F.col("family").alias("_family")).distinct()
-    same = cells_of(cells, store).join(families, F.col("family") == F.col("_family"), "left_semi")
+    same = cells_of(cells, store).join(F.broadcast(families), F.col("family") == F.col("_family"), "left_semi")
     current = newest_cells(same).select(
         *CELL_KEY, F.col("value").alias("_cur"), F.lit(True).alias("_has")
     )
