@@ -81,6 +81,17 @@ def test_texts_and_token_arrays_are_not_shuffled_where_unused(spark):
     assert re.search("Join.*LeftSemi", _physical(spark, upsert_cells(cells, batch, "articles")))
 
 
+def test_stored_texts_are_not_shuffled_by_family(spark):
+    cells = common.cells(spark, data_dir("sf0.001"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _physical(spark, upsert_cells(cells, cells.where("family = 'PERSON'"), "articles"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan) and not re.search(r"hashpartitioning\(family#\d+, \d+\)", plan)
+
+
 def _exchanged(spark, df) -> str:
     """The columns that each aggregation hands to an exchange."""
     lines = _physical(spark, df).split("\n")
