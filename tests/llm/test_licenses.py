@@ -1,5 +1,6 @@
 """Licence notices in files, and licences inherited from directories."""
 
+from textenrich.llm import licenses
 from textenrich.llm.licenses import file_licenses
 
 FILES = [
@@ -103,3 +104,12 @@ def test_of_two_licences_with_equal_scores_the_first_name_counts(spark):
     rows = [("a.txt", text), ("a.txt", text), ("b.txt", text)]
     got = [r["license"] for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()]
     assert got == ["CC-BY-4.0"] * 3
+
+
+def test_each_text_is_cut_into_terms_once(spark):
+    frame = spark.createDataFrame([("a.txt", "One two. Three\nfour\n\nfive"), ("b.txt", "")], "path string, text string")
+    passages = licenses._passages(frame)
+    got = sorted(r["terms"] for r in passages.where("path = 'a.txt' and size(terms) > 0").collect())
+    assert got == [["five"], ["four"], ["one", "two"], ["one", "two", "three", "four"], ["three"]]
+    plan = passages._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1 and plan.count(licenses._SENTENCE_END[2:]) == 1

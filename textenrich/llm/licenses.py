@@ -93,12 +93,17 @@ _SENTENCE_END = r"\n|(?<=[.!?;]) +"
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*(?=\n)"
 
 
-def _passages(files: DataFrame, vocabulary: list[str]) -> DataFrame:
-    # Terms of the sentences, and of the paragraphs of several lines, that hold any of the given terms.
-    paragraphs = F.filter(F.split("text", _PARAGRAPH_END), lambda p: F.trim(p, F.lit("\n")).contains("\n"))
-    cut = F.explode(F.concat(F.split("text", _SENTENCE_END), paragraphs)).alias("passage")
-    passages = files.select("path", cut).select("path", _terms(F.col("passage")).alias("terms"))
-    return passages.where(F.arrays_overlap("terms", F.array(*map(F.lit, vocabulary))))
+def _passages(files: DataFrame) -> DataFrame:
+    """Terms of every sentence, and of every paragraph of several lines.
+
+    A paragraph's terms are those of its sentences, so each text is cut into terms once.
+    Outer generators are used, as Spark evaluates the array of a plain one twice.
+    """
+    paragraphs = files.select("path", F.explode_outer(F.split("text", _PARAGRAPH_END)).alias("paragraph"))
+    sentences = F.transform(F.split("paragraph", _SENTENCE_END), _terms).alias("sentences")
+    cut = paragraphs.select("path", F.trim("paragraph", F.lit("\n")).contains("\n").alias("long"), sentences)
+    whole = F.when(F.col("long"), F.array(F.array_distinct(F.flatten("sentences")))).otherwise(F.array())
+    return cut.select("path", F.explode_outer(F.concat("sentences", whole)).alias("terms"))
 
 
 def _telling(terms: list[str], weight: dict[str, float]) -> list[str]:
@@ -123,8 +128,8 @@ def notice_scores(files: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICE
     rows = spark.createDataFrame([(name, n) for name, ns in notices.items() for n in ns], "license string, notice string")
     known_terms = [(r["license"], r["terms"]) for r in rows.select("license", _terms(F.col("notice")).alias("terms")).collect()]
     vocabulary = sorted({t for _, terms in known_terms for t in terms})
-    known = F.array_intersect("terms", F.array(*map(F.lit, vocabulary)))
-    held = _passages(files, vocabulary).select(F.explode(known).alias("term"))
+    known = F.filter("terms", lambda term: term.isin(vocabulary))
+    held = _passages(files).select(F.explode_outer(known).alias("term")).where("term is not null")
     # One row for each term of the notices.
     counts = {r["term"]: r["n"] for r in held.groupBy("term").agg(F.count("*").alias("n")).collect()}
     total = 1 + max(counts.values(), default=0)
@@ -137,7 +142,10 @@ def notice_scores(files: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICE
         return F.aggregate(found, F.lit(0.0), lambda total, term: total + F.element_at(weights, term))
 
     telling = sorted({t for _, terms in known_terms for t in _telling(terms, weight)})
-    likely = _passages(files, telling).withColumn("known", known).withColumn("shared", sum_of(F.col("known")))
+    likely = _passages(files).where(F.exists("terms", lambda term: term.isin(telling))).withColumn("known", known)
+    # No term weighs more than an unknown one, so too few known terms can't reach the similarity.
+    likely = likely.where(F.size("known") >= F.size("terms") * LEAST_SIMILARITY**2 * (1 - 1e-9))
+    likely = likely.withColumn("shared", sum_of(F.col("known")))
     likely = likely.withColumn("size", F.col("shared") + other * (F.size("terms") - F.size("known")))
     # The cosine is at most the root of the share that any notice knows.
     likely = likely.where(F.col("shared") >= F.col("size") * LEAST_SIMILARITY**2 * (1 - 1e-9))
