@@ -2,6 +2,7 @@
 
 from comparison import data_dir
 from textenrich.jobs import extraction, training
+from textenrich.operators import learned
 from textenrich.operators.learned import decision_list, feature_counts, list_tagger, token_features, word_shape
 
 
@@ -25,6 +26,26 @@ def test_unseen_names_are_found_by_their_neighbours(spark):
     assert list_tagger(decisions, 0.5)()([]) == []
 
 
+def test_all_settings_are_tried_in_one_pass(spark):
+    # Sentences made up for the test.
+    seen = sentences(spark, [("Dr. Arla spoke", "O PERSON O")] * 3 + [("Dr. who", "O O"), ("Arla town", "LOCATION O")])
+    tuning = sentences(spark, [("Dr. Bento spoke", "O PERSON O"), ("Arla town", "LOCATION O"), ("Dr. who", "O O")])
+    decisions = decision_list(feature_counts(seen))
+    doubts = (None, 0.1, 100.0)
+    together = learned.list_taggers(decisions, doubts)()
+    for words in (r["words"] for r in tuning.collect()):
+        assert together(words) == [list_tagger(decisions, doubt)()(words) for doubt in doubts]
+    assert training.best_doubt(tuning, decisions, doubts) == 0.1
+
+
+def test_a_long_decision_list_is_not_cut_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(learned, "ENTRIES", 3)
+    counts = spark.createDataFrame([(f, "O", n) for f, n in (("a", 1), ("b", 5), ("c", 2), ("d", 2), ("e", 2))], "feature string, label string, n long")
+    cut = decision_list(counts)
+    assert sorted((r["feature"], r["total"]) for r in cut.collect()) == [("b", 5), ("c", 2), ("d", 2)]
+    assert "TakeOrdered" not in cut._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quality_is_no_worse_than_a_lookup_and_the_model_loads(spark, tmp_path):
     base, folder = data_dir("sf0.01"), str(tmp_path / "model")
     rows = training.train_tagger(spark, base, folder=folder).collect()

@@ -12,14 +12,17 @@ model.  The choice between settings is made on a part of the others.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from textenrich.jobs.tagged import taggings
 from textenrich.operators.inference import Model, model_labels
-from textenrich.operators.learned import decision_list, feature_counts, list_tagger
+from textenrich.operators.learned import decision_list, feature_counts, list_tagger, list_taggers
 from textenrich.operators.tokens import stored_sentences
 from textenrich.schemas import OUTSIDE
 from textenrich.session import kept, scratch_path
@@ -49,9 +52,28 @@ def _compare(sents: DataFrame, load_model: Callable[[], Model]) -> DataFrame:
     )
 
 
-def _agreement(sents: DataFrame, load_model: Callable[[], Model]) -> float:
-    total = _compare(sents, load_model).agg(F.sum("matched"), F.sum(F.col("expected") + F.col("found"))).first()
-    return 2 * total[0] / total[1] if total[1] else 0.0
+def best_doubt(sents: DataFrame, decisions: DataFrame, doubts: tuple[float | None, ...] = DOUBTS) -> float | None:
+    """The setting whose labels agree best with those of the sentences, the first of equal ones.
+
+    One pass over the sentences tries them all.
+    """
+    load = list_taggers(decisions, doubts)
+
+    @pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
+    def labels_of_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        label = load()
+        for words in batches:
+            yield words.map(lambda w: label(list(w)))
+
+    tried = sents.select("labels", F.posexplode(labels_of_all("words")).alias("setting", "found"))
+    tokens = tried.select("setting", F.explode(F.arrays_zip("labels", "found")).alias("t")).select("setting", "t.*")
+    expected, found = F.col("labels") != OUTSIDE, F.col("found") != OUTSIDE
+    counts = tokens.groupBy("setting").agg(
+        F.count_if(expected & (F.col("labels") == F.col("found"))).alias("matched"),
+        (F.count_if(expected) + F.count_if(found)).alias("all"),
+    )
+    agreement = {r["setting"]: 2 * r["matched"] / r["all"] if r["all"] else 0.0 for r in counts.collect()}
+    return doubts[max(range(len(doubts)), key=lambda i: agreement.get(i, 0.0))]
 
 
 def load_tagger(spark: SparkSession, folder: str) -> Callable[[], Model]:
@@ -73,8 +95,7 @@ def train_tagger(spark: SparkSession, base: str, tagger: str = "ner-std-3", fold
     counts = kept(feature_counts(sents.where("part <> 'held out'"), "part"))
 
     tuning = sents.where("part = 'tuning'")
-    first = kept(decision_list(counts.where("part = 'training'").drop("part")))
-    doubt = max(DOUBTS, key=lambda d: _agreement(tuning, list_tagger(first, d)))
+    doubt = best_doubt(tuning, decision_list(counts.where("part = 'training'").drop("part")))
 
     both = counts.groupBy("feature", "label").agg(F.sum("n").alias("n"))
     decision_list(both).write.parquet(f"{folder}/decisions")

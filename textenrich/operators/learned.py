@@ -11,18 +11,21 @@ the tasks as a broadcast, so its size doesn't grow with the training data.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
+from textenrich.functions.ordering import global_rank
 from textenrich.operators.inference import Model
 from textenrich.schemas import OUTSIDE
+from textenrich.session import kept
 
 ENTRIES = 1 << 20
 
@@ -56,16 +59,28 @@ def token_features(words: list[str]) -> list[list[str]]:
     ]
 
 
-@pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
-def _features(words: pd.Series) -> pd.Series:
-    return words.map(lambda w: token_features(list(w)))
+def feature_counts(sents: DataFrame, *keys: str) -> DataFrame:
+    """How often each feature goes with each label in sentence rows with ``labels``.
 
+    The features of a batch are counted before they leave the Python worker.
+    """
+    rows = sents.select(*keys, "labels", "words")
+    schema = T.StructType([*rows.schema.fields[: len(keys)], T.StructField("label", T.StringType()), T.StructField("feature", T.StringType()), T.StructField("n", T.LongType())])
 
-def feature_counts(sents: DataFrame, *keys: str) -> DataFrame:
-    """How often each feature goes with each label in sentence rows with ``labels``."""
-    tokens = sents.select(*keys, F.explode(F.arrays_zip("labels", _features("words").alias("features"))).alias("t"))
-    pairs = tokens.select(*keys, F.col("t.labels").alias("label"), F.explode("t.features").alias("feature"))
-    return pairs.groupBy(*keys, "feature", "label").agg(F.count("*").alias("n"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[tuple, Counter] = defaultdict(Counter)
+            for *group, labels, words in zip(*[column.to_pylist() for column in batch.columns]):
+                for label, features in zip(labels, token_features(words)):
+                    found[(*group, label)].update(features)
+            for group, features in found.items():
+                same = [pa.array([value] * len(features), batch.schema.types[i]) for i, value in enumerate(group[:-1])]
+                label = pa.array([group[-1]] * len(features), pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [*same, label, pa.array(features.keys(), pa.string()), pa.array(features.values(), pa.int64())], names=schema.names
+                )
+
+    return rows.mapInArrow(count, schema).groupBy(*keys, "feature", "label").agg(F.sum("n").alias("n"))
 
 
 def decision_list(counts: DataFrame) -> DataFrame:
@@ -74,9 +89,10 @@ def decision_list(counts: DataFrame) -> DataFrame:
     Equal counts go to the label that sorts first.
     """
     best = F.min(F.struct((-F.col("n")).alias("fewer"), "label"))
-    rows = counts.groupBy("feature").agg(best.alias("best"), F.sum("n").alias("total"))
-    kept = rows.orderBy(F.desc("total"), "feature").limit(ENTRIES)
-    return kept.select("feature", F.col("best.label").alias("label"), (-F.col("best.fewer")).alias("n"), "total")
+    rows = kept(counts.groupBy("feature").agg(best.alias("best"), F.sum("n").alias("total")))
+    if rows.count() > ENTRIES:
+        rows = global_rank(rows.sparkSession, rows, [F.desc("total"), F.col("feature")]).where(F.col("rank") <= ENTRIES)
+    return rows.select("feature", F.col("best.label").alias("label"), (-F.col("best.fewer")).alias("n"), "total")
 
 
 def list_tagger(decisions: DataFrame, doubt: float | None) -> Callable[[], Model]:
@@ -85,18 +101,35 @@ def list_tagger(decisions: DataFrame, doubt: float | None) -> Callable[[], Model
     A feature's reliability is ``n / (total + doubt)``, so rare ones count less the
     higher ``doubt`` is.  With None only the words themselves decide.
     """
-    rows = decisions if doubt is not None else decisions.where(F.col("feature").startswith("word "))
-    score = F.col("n") / (F.col("total") + F.lit(doubt or 0.0))
-    table = rows.select("feature", score.alias("score"), "label").toPandas()
-    shared = decisions.sparkSession.sparkContext.broadcast(dict(zip(table["feature"], zip(table["score"], table["label"]))))
-    unknown = (0.0, OUTSIDE)
+    load_all = list_taggers(decisions if doubt is not None else decisions.where(F.col("feature").startswith("word ")), (doubt,))
 
     def load() -> Model:
+        label = load_all()
+        return lambda words: label(words)[0]
+
+    return load
+
+
+def list_taggers(decisions: DataFrame, doubts: tuple[float | None, ...]) -> Callable[[], Callable[[list[str]], list[list[str]]]]:
+    """Like ``list_tagger`` for several doubts at once: the labels under each of them.
+
+    The features of a sentence are made and looked up once for all.
+    """
+    scores = [(F.col("n") / (F.col("total") + F.lit(doubt or 0.0))).alias(f"score {i}") for i, doubt in enumerate(doubts)]
+    table = decisions.select("feature", "label", *scores).toPandas()
+    entries = zip(table["label"], *[table[f"score {i}"] for i in range(len(doubts))])
+    shared = decisions.sparkSession.sparkContext.broadcast(dict(zip(table["feature"], entries)))
+    unknown = (OUTSIDE, *[0.0] * len(doubts))
+    # Features to look at; the first is the word itself.
+    sizes = [1 if doubt is None else None for doubt in doubts]
+
+    def load() -> Callable[[list[str]], list[list[str]]]:
         known = shared.value
 
-        def label(words: list[str]) -> list[str]:
+        def label(words: list[str]) -> list[list[str]]:
+            found = [[known.get(f, unknown) for f in features] for features in token_features(words)]
             # The first of equally reliable features counts.
-            return [max((known.get(f, unknown) for f in found), key=lambda x: x[0])[1] for found in token_features(words)]
+            return [[max(hits[:size], key=itemgetter(i))[0] for hits in found] for i, size in enumerate(sizes, 1)]
 
         return label
 
