@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from samples import documents, texts
 
@@ -52,3 +53,26 @@ def test_empty_table_and_missing_ids(spark):
     assert sorted((r["doc_id"] or 0, r["n_removed"], r["score"], r["gone"]) for r in got) == [
         (0, 0, "own", 7), (1, 0, "own", 7), (2, len(text), "own", 7)
     ]
+
+
+def test_windows_in_a_row_make_one_span():
+    passage, other = bytes(range(120)), bytes(range(120, 200))
+    group = pa.table({"id": [1, 2, 3], "start": pa.array([0, 7, 5], pa.int32()), "run": [passage, passage[:60] + other + passage[60:], other]})
+    # The second document has both halves of the first one's passage, the third has what stands between them.
+    got = suffixes._repeats(group).to_pylist()
+    assert got == [{"id": 2, "start": 7, "end": 67}, {"id": 2, "start": 147, "end": 207}, {"id": 3, "start": 5, "end": 85}]
+    assert suffixes._repeats(group.slice(0, 1)).num_rows == 0
+
+
+def test_spans_are_grouped_by_the_shuffle_that_joins_them_to_the_texts(spark):
+    plan = suffixes.drop_repeats(documents(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_texts_that_share_an_id_lose_the_same_places(spark):
+    text = "made up for the test, and more than fifty bytes long"
+    other = "0123456789" * 6
+    got = suffixes.drop_repeats(documents(spark, [(1, text), (2, text), (2, other), (2, None), (3, "")])).collect()
+    assert sorted((r["doc_id"], r["n_bytes"], r["n_removed"], bytes(r["kept"]).decode()) for r in got) == [
+        (1, 52, 0, text), (2, 0, 0, ""), (2, 52, 52, ""), (2, 60, 52, other[52:]), (3, 0, 0, "")
+    ]

@@ -161,15 +161,18 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeats(group: pa.Table) -> pa.Table:
-    """Windows of a group of runs that also stand in a run of an earlier document."""
+    """Spans of a group of runs whose windows also stand in a run of an earlier document."""
     ids, starts = (group.column(c).to_numpy() for c in ("id", "start"))
     found = first_holders(group.column("run").to_pylist(), ids)
     run = np.repeat(np.arange(len(ids)), [len(f) for f in found])
     window = np.concatenate([np.arange(len(f)) for f in found])
     taken = np.concatenate(found) < ids[run]
     run, window = run[taken], window[taken]
-    start = (starts[run] + window).astype(np.int32)
-    return pa.table({"id": ids[run], "start": start, "end": start + np.int32(WINDOW)})
+    # Windows that follow one another in a run make one span.
+    fresh = (np.diff(run, prepend=-1) != 0) | (np.diff(window, prepend=-1) != 1)
+    last = np.append(fresh[1:], True)[: len(fresh)]
+    run, first, end = run[fresh], window[fresh], window[last] + WINDOW
+    return pa.table({"id": ids[run], "start": (starts[run] + first).astype(np.int32), "end": (starts[run] + end).astype(np.int32)})
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,12 +220,9 @@ def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
     windows = scratch.table(cut.where("common").mapInArrow(_windows, "id long, start int, a long, b long"))
     lowest = scratch.table(windows.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"))
     common = windows.join(lowest, ["a", "b"]).where("first < id")
-    return (
-        settled.where("copied")
-        .select("id", "start", "end")
-        .union(rare)
-        .union(common.select("id", "start", (F.col("start") + WINDOW).alias("end")))
-    )
+    compared = scratch.table(rare.union(common.select("id", "start", (F.col("start") + WINDOW).alias("end"))))
+    scratch.drop(cut, windows, lowest)
+    return settled.where("copied").select("id", "start", "end").union(compared)
 
 
 def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -238,18 +238,20 @@ def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     scratch = Scratch(docs.sparkSession, "repeats")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     found = repeated_spans(texts.where("id is not null and text is not null"), scratch)
-    gone = scratch.table(found.groupBy(F.col("id").alias("id of text")).agg(F.collect_list(F.struct("start", "end")).alias("spans of text")))
+    # Starts and ends are only counted, so they need not stay in pairs.  Grouped by document,
+    # they meet the texts without another shuffle.
+    gone = found.groupBy(F.col("id").alias("id of text")).agg(F.collect_list("start").alias("starts of text"), F.collect_list("end").alias("ends of text"))
     rest = [c for c in docs.columns if c not in (text_column, "n_bytes", "n_removed", "n_spans", "kept")]
     joined = docs.join(gone.hint("merge"), F.col(id_column).cast("long") == F.col("id of text"), "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.slices(batches, text_column):
             data, offsets = words.utf8(part.column(text_column))
-            spans = part.column("spans of text")
-            text = np.repeat(np.arange(part.num_rows), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             edges = np.zeros(len(data) + 1, np.int64)
-            for side, step in (("start", 1), ("end", -1)):
-                place = offsets[text] + spans.flatten().field(side).to_numpy()
+            for side, step in (("starts of text", 1), ("ends of text", -1)):
+                places = part.column(side)
+                text = np.repeat(np.arange(part.num_rows), places.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+                place = offsets[text] + places.flatten().to_numpy()
                 edges += step * np.bincount(np.minimum(place, offsets[text + 1]), minlength=len(edges))
             gone = np.cumsum(edges[:-1]) > 0
             left = np.concatenate(([0], np.cumsum(~gone)))[offsets]
@@ -265,7 +267,7 @@ def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     zero = F.lit(0).cast("long")
     schema = docs.select(*rest, zero.alias("n_bytes"), zero.alias("n_removed"), zero.alias("n_spans"), F.lit(b"").alias("kept")).schema
-    return joined.select(*rest, text_column, "spans of text").mapInArrow(remove, schema)
+    return joined.select(*rest, text_column, "starts of text", "ends of text").mapInArrow(remove, schema)
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
