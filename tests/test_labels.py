@@ -3,6 +3,7 @@
 import pytest
 
 from textenrich.jobs import tagged
+from textenrich.operators.tokens import sentence_rows
 from textenrich.plans import extract as plan
 
 EXAMPLES = {
@@ -40,6 +41,15 @@ def test_names_overlap_and_stay_in_their_sentence(spark):
     assert labels == {"1": ["X", "W", "W", "W", "Z", "N", "O", "O", "Z"], "2": ["O"] * 5, "3": ["X", "X"]}
 
 
+def test_names_of_missing_keys_and_texts_and_of_repeated_rows(spark):
+    docs = spark.createDataFrame([(None, "x a b"), ("n", None), ("e", ""), ("r", "a b. x"), ("r", "a b. x")], "row_key string, cleaned_text string")
+    got = plan.name_tokens(sentence_rows(docs), _gazetteer(spark, [("a b", "X"), ("a b", "X")])).collect()
+    assert sorted((r["row_key"] or "", r["pos"], r["sent"], r["text"], r["label"]) for r in got) == [
+        ("", 0, 0, "x", "O"), ("", 1, 0, "a", "X"), ("", 2, 0, "b", "X"),
+        ("r", 0, 0, "a", "X"), ("r", 1, 0, "b", "X"), ("r", 2, 0, ".", "O"), ("r", 3, 1, "x", "O"),
+    ]
+
+
 @pytest.fixture
 def quality(spark, tmp_path):
     def run(taggings, names):

@@ -32,6 +32,12 @@ def test_each_text_is_tokenized_once(spark):
         assert _tokenizer_passes(query(spark, base)) == 1, query.__name__
 
 
+def test_names_of_a_sentence_are_worked_out_once_for_all_its_words(spark):
+    for query in (extraction.tag_names, extraction.label_tokens):
+        plan = _optimized(query(spark, data_dir("sf0.001")))
+        assert "flatten(transform(winners" in plan and "coalesce(flatten" not in plan, query.__name__
+
+
 def test_gazetteer_extraction_shuffles_only_the_store(spark):
     plan = _physical(spark, extraction.extract_entities(spark, data_dir("sf0.001")))
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)

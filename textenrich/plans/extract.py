tag_names: work out the names of a sentence once, not for every word

Symptom: labelling names takes far more CPU than cutting the texts into words.
Evidence: in the optimized plan, the list of a sentence's names is built inside the expression that runs for each word.
Fix: words and names are zipped, so the list is built once a sentence; label_tokens, which had the same expression, gains too.
Effect: at 1 GB of input CPU 901 -> 595 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 69 -> 43 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 4794 -> 2958 s, shuffle 3.03 -> 3.03 GB, spill 2.68 -> 2.68 GB, read 2.51 -> 2.51 GB, longest task 103 -> 71 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 932 -> 620 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 76 -> 46 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -83,14 +83,15 @@ def entity_evidence(
 def name_tokens(sents: DataFrame, gazetteer: DataFrame, key: str = "row_key") -> DataFrame:
     """Every token of sentence rows with its gazetteer label or ``O``."""
     named = named_sentences(sents, gazetteer, key)
-    labels = F.transform("words", lambda _, j: F.coalesce(F.get("names", j), F.lit(OUTSIDE)))
+    # Zipped, the names of a sentence are worked out once; inside the lambda, once for each word.
+    labels = F.transform(F.arrays_zip("words", "names"), lambda z: F.coalesce(z["names"], F.lit(OUTSIDE)))
     return named.withColumn("labels", labels).select(key, F.inline(labelled_words()))
 
 
 def label_tokens(sents: DataFrame, gazetteer: DataFrame, key: str = "row_key") -> DataFrame:
     """Every token of sentence rows with its gazetteer label, or else its rule label."""
     named = named_sentences(sents, gazetteer, key).withColumn("rules", rule_labels(F.col("words")))
-    labels = F.transform("rules", lambda rule, j: F.coalesce(F.get("names", j), rule))
+    labels = F.transform(F.arrays_zip("rules", "names"), lambda z: F.coalesce(z["names"], z["rules"]))
     return named.withColumn("labels", labels).select(key, F.inline(labelled_words()))
 
 
