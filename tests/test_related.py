@@ -3,6 +3,8 @@
 import math
 import random
 
+import pyarrow as pa
+
 from textenrich.jobs import related
 from textenrich.jobs.related import related_by_entities
 
@@ -61,3 +63,19 @@ def test_classes_in_many_blocks(spark, monkeypatch):
     check(spark, held, 2)
     (classes, k, found), = handed
     assert found.count() <= classes * k
+
+
+def test_classes_that_cannot_reach_the_best_are_not_scored():
+    sizes = [4.0, 4.0, 16.0, 4.0, 4.0]
+    rows = pa.table({"node": range(5), "size": sizes, "entities": [[i] for i in range(5)], "squares": [[s] for s in sizes]})
+    block = related._Block(related._Vectors(rows))
+    block.sums[:] = [4, 3, 3, 0.1, 0]
+    # Of a vector of size 10, 2 is left.  The third class is too long and the fourth shares too little.
+    assert block._within_reach(2.0, 10.0, 0.0, 1).tolist() == [0, 1]
+    assert block._within_reach(2.0, 10.0, 0.0, 4).tolist() == [0, 1, 2, 3]
+
+
+def test_entities_without_a_key_or_name_relate_none(spark):
+    rows = [("a", "P", "x"), ("b", "P", "x"), (None, "P", "x"), ("c", "P", "y"), ("d", "P", None), ("e", "P", None)]
+    found = related_by_entities(spark.createDataFrame(rows, "row_key string, family string, qualifier string"), 2)
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 1, "b", 1, 1.0), ("b", 1, "a", 1, 1.0)]

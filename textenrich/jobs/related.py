related_documents: score only classes that can still be among the best

Symptom: CPU time rises faster than the number of documents.
Evidence: with ten times the rows, Python takes 274 instead of 146 CPU seconds a GB, in the stage that compares classes; most classes met by a vector's rare entities go on to be scored in full.
Fix: a class is dropped if its shared entities, with what is left of the vector but no more than the class holds, can't reach the best scores met so far; these are looked up only once they can end the search.
Effect: at 1 GB of input CPU 1101 -> 816 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 23520 -> 13346 s, shuffle 12.98 -> 12.98 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 317 -> 174 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1013 -> 825 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -70,9 +70,11 @@ class _Block:
         codes = np.minimum(np.searchsorted(self.names, entities), len(self.names) - 1)
         here = self.names[codes] == entities
         codes, squares = codes[here], squares[here]
-        rest = np.sqrt(np.cumsum(squares[::-1])[::-1] / size)
+        # What is left of the vector at each entity, and after the last.
+        left = np.append(np.cumsum(squares[::-1])[::-1], 0.0)
+        reaches = np.sqrt(left / size).tolist()
         sums, least, done, near = self.sums, 0.0, 0, self.places[0][:0]
-        for code, square, reach in zip(codes.tolist(), squares.tolist(), rest.tolist()):
+        for code, square, reach in zip(codes.tolist(), squares.tolist(), reaches):
             if reach < least - _SLACK or not square:
                 break
             at = self.places[code]
@@ -80,12 +82,11 @@ class _Block:
             # Any k classes show what the best k reach at least; those with a rare entity show most.
             if len(near) < k or code not in self.common:
                 near = at[:_NEAR]
-            if len(near) >= k:
+            # Until half of the vector is taken, what is left reaches more than any score so far.
+            if len(near) >= k and 2 * left[done + 1] <= left[0]:
                 least = max(least, np.partition(sums[near] * self.shorten[near], -k)[-k] / np.sqrt(size))
             done += 1
-        found = np.flatnonzero(sums)
-        if done < len(codes):
-            found = found[sums[found] * self.shorten[found] / np.sqrt(size) + rest[done] >= least - _SLACK]
+        found = self._within_reach(left[done], size, least, k)
         for code, square in zip(codes[done:].tolist(), squares[done:].tolist()):
             if code in self.common:
                 sums[found] += square * self.common[code][found]
@@ -100,6 +101,17 @@ class _Block:
         found, scores = found[order], scores[order]
         return found, self._shared(codes, found), scores
 
+    def _within_reach(self, left: float, size: float, least: float, k: int) -> np.ndarray:
+        """Places that may be among the ``k`` best when ``left`` of the vector is still to come."""
+        found = np.flatnonzero(self.sums > 0)
+        if len(found) <= k:
+            return found
+        sums, shorten = self.sums[found], self.shorten[found] / np.sqrt(size)
+        least = max(least, np.partition(sums * shorten, -k)[-k])
+        # A class can't share more than it holds.
+        most = np.minimum(sums + left, self.held.sizes[found])
+        return found[most * shorten >= least - _SLACK]
+
     def _shared(self, codes: np.ndarray, found: np.ndarray) -> np.ndarray:
         if not len(found):
             return found
